@@ -58,6 +58,7 @@ def window_sums(df: DataFrame, keys: list[str], ts: str, value: str, size: int,
 
 
 def interval_sessions(df: DataFrame, keys: list[str], ts: str, end: Column, *,
+                      dedup_on: list[str] | None = None,
                       rows_per_block: int | None = None) -> DataFrame:
     """Label rows with ``session_start``: each row opens ``[ts, end)`` and
     overlapping or touching intervals of one key merge.
@@ -68,7 +69,7 @@ def interval_sessions(df: DataFrame, keys: list[str], ts: str, end: Column, *,
     scans, so a key with most of the rows is still spread over many tasks.
     """
     d = df.withColumn("_end", end.cast("long"))
-    b = prefix.block(d, keys, [ts, "seq"], rows_per_block=rows_per_block)
+    b = prefix.block(d, keys, [ts, "seq"], dedup_on=dedup_on, rows_per_block=rows_per_block)
     b = prefix.scan(b, {"_prev_end": prefix.fold_max("_end")}, inclusive=False)
     starts = F.col("_prev_end").isNull() | (F.col(ts) > F.col("_prev_end"))
     b.df = b.df.withColumn("_start", F.when(starts, F.col(ts)))
@@ -77,9 +78,11 @@ def interval_sessions(df: DataFrame, keys: list[str], ts: str, end: Column, *,
 
 
 def session_totals(df: DataFrame, keys: list[str], ts: str, end: Column,
-                   value: str = "vc", *, rows_per_block: int | None = None) -> DataFrame:
+                   value: str = "vc", *, dedup_on: list[str] | None = None,
+                   rows_per_block: int | None = None) -> DataFrame:
     """One row per session: start, end (largest interval end), n, BIGINT sum."""
-    labelled = interval_sessions(df, keys, ts, end, rows_per_block=rows_per_block)
+    labelled = interval_sessions(df, keys, ts, end, dedup_on=dedup_on,
+                                 rows_per_block=rows_per_block)
     return (labelled.groupBy(*keys, "session_start")
             .agg(F.max("_end").alias("session_end"), F.count(F.lit(1)).alias("n"),
                  F.sum(F.col(value).cast("long")).alias(f"sum_{value}")))
