@@ -11,7 +11,6 @@
   large or skewed groups.
 """
 
-from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
