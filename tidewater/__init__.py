@@ -18,3 +18,11 @@ Packages:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python workers receive the functions of this package by value, so jobs run
+# on executors that do not have the package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tidewater.functions import render
 from tidewater.operators import routing
 from tidewater.plans._common import distinct_flows, distinct_readings
+from tidewater.session import scratch_path
+from tidewater.sinks.writers import JsonLinesWriter, write_partitions
 from tidewater.sources import tables
 
 
@@ -211,3 +213,21 @@ FROM (SELECT DISTINCT seq, id, ts, vc FROM sensor_readings
       WHERE id IS NOT NULL AND vc IS NOT NULL)
 GROUP BY 1, 2
 """
+
+
+def partition_writer_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings written through a user sink with one connection (here a file)
+    per task that writes each row, then closes; returns what was written.
+
+    The files go below the shared checkpoint folder, so every executor writes
+    to the same store.
+    """
+    out = scratch_path(spark, "partition-writer")
+    if out.startswith("/"):
+        out = "file://" + out
+    r = distinct_readings(spark, data_dir, ["seq", "id", "ts", "vc"])
+    write_partitions(r, lambda: JsonLinesWriter(out))
+    return spark.read.schema("seq bigint, id string, ts bigint, vc int").json(out)
+
+
+PARTITION_WRITER_SINK_SQL = "SELECT DISTINCT seq, id, ts, vc FROM sensor_readings"
