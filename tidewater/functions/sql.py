@@ -2,8 +2,10 @@
 
 * ``jvm_hash(s)``         -- the 32-bit JVM string hash, a SQL function whose
   body is native (inlined into the plan, no Python).
-* ``split_words(s)``      -- table function: ``(pos, word, len)`` per token of a
-  line under the job's split rule; use with ``LATERAL``.
+* ``word_tokens(s)``      -- ``array<struct<pos, word, len>>`` of the tokens of
+  a line under the job's split rule, for ``LATERAL VIEW [OUTER] inline(...)``.
+  A generator keeps the lateral join inside one scan; a SQL *table* function
+  in ``LATERAL`` would be decorrelated into a join on the line text.
 * ``weighted_avg(x, w)``  -- aggregate ``sum(x * w) / sum(w)``.  PySpark can
   only register grouped aggregates as Arrow pandas functions, which receive a
   whole group at once; use it for bounded groups and prefer
@@ -16,13 +18,13 @@ from pyspark.sql import SparkSession
 
 from tidewater.functions.hashing import JVM_STRING_HASH_SQL
 
-SPLIT_WORDS_SQL = (
-    "CREATE OR REPLACE TEMPORARY FUNCTION split_words(s STRING) "
-    "RETURNS TABLE(pos INT, word STRING, len INT) RETURN "
-    "SELECT CAST(p + 1 AS INT), w, char_length(w) FROM (SELECT posexplode("
-    "CASE WHEN s IS NULL THEN NULL "
-    "WHEN rtrim(s) = '' AND s <> '' THEN array() "
-    "ELSE split(rtrim(s), ' ', -1) END) AS (p, w))"
+WORD_TOKENS_SQL = (
+    "CREATE OR REPLACE TEMPORARY FUNCTION word_tokens(s STRING) "
+    "RETURNS ARRAY<STRUCT<pos: INT, word: STRING, len: INT>> RETURN "
+    "transform(CASE WHEN s IS NULL THEN NULL "
+    "WHEN rtrim(s) = '' AND s <> '' THEN CAST(array() AS ARRAY<STRING>) "
+    "ELSE split(rtrim(s), ' ', -1) END, "
+    "(w, i) -> named_struct('pos', i + 1, 'word', w, 'len', char_length(w)))"
 )
 
 
@@ -33,9 +35,9 @@ def register_jvm_hash(spark: SparkSession, name: str = "jvm_hash") -> str:
     return name
 
 
-def register_split_words(spark: SparkSession) -> str:
-    spark.sql(SPLIT_WORDS_SQL)
-    return "split_words"
+def register_word_tokens(spark: SparkSession) -> str:
+    spark.sql(WORD_TOKENS_SQL)
+    return "word_tokens"
 
 
 def register_weighted_avg(spark: SparkSession, name: str = "weighted_avg") -> str:
@@ -56,5 +58,5 @@ def register_weighted_avg(spark: SparkSession, name: str = "weighted_avg") -> st
 
 def register_all(spark: SparkSession) -> None:
     register_jvm_hash(spark)
-    register_split_words(spark)
+    register_word_tokens(spark)
     register_weighted_avg(spark)

@@ -63,25 +63,27 @@ SELECT line_id, pos, word, count(*) OVER (PARTITION BY word ORDER BY line_id, po
 
 
 def split_lateral_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines joined laterally with the SQL table function ``split_words``;
-    lines without words drop out."""
-    sqlfn.register_split_words(spark)
+    """Lines joined laterally with their words through the SQL function
+    ``word_tokens``; lines without words drop out."""
+    fn = sqlfn.register_word_tokens(spark)
     lines = tables.text_lines(spark, data_dir).select("line_id", "value")
-    return spark.sql("SELECT l.line_id, w.pos, w.word, w.len "
-                     "FROM {lines} l, LATERAL split_words(l.value) w", lines=lines)
+    return spark.sql(f"SELECT line_id, w.pos, w.word, w.len FROM (SELECT line_id, {fn}(value) "
+                     "AS tokens FROM {lines}) LATERAL VIEW inline(tokens) w AS pos, word, len",
+                     lines=lines)
 
 
 SPLIT_LATERAL_WORDS_SQL = f"SELECT line_id, pos, word, CAST(length(word) AS INT) AS len FROM {_TOKENS_SQL}"
 
 
 def split_left_lateral_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Left lateral join with ``split_words``: a line without words stays,
+    """Outer lateral join with ``word_tokens``: a line without words stays,
     with nulls."""
-    sqlfn.register_split_words(spark)
+    fn = sqlfn.register_word_tokens(spark)
     lines = tables.text_lines(spark, data_dir).select("line_id", "value")
-    return spark.sql("SELECT l.line_id, t.new_pos AS pos, t.new_word, t.new_length "
-                     "FROM {lines} l LEFT JOIN LATERAL split_words(l.value) "
-                     "AS t(new_pos, new_word, new_length) ON true", lines=lines)
+    return spark.sql(f"SELECT line_id, t.pos, t.new_word, t.new_length FROM (SELECT line_id, "
+                     f"{fn}(value) AS tokens FROM {{lines}}) "
+                     "LATERAL VIEW OUTER inline(tokens) t AS pos, new_word, new_length",
+                     lines=lines)
 
 
 SPLIT_LEFT_LATERAL_WORDS_SQL = f"""
