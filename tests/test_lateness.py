@@ -10,7 +10,7 @@ CASES = [
     (lateness.window_late_output, lateness.WINDOW_LATE_OUTPUT_SQL),
     (lateness.window_allowed_lateness, lateness.WINDOW_ALLOWED_LATENESS_SQL),
     (lateness.event_time_deadline_alerts, lateness.EVENT_TIME_DEADLINE_ALERTS_SQL),
-    (lateness.streaming_topn_levels, lateness.STREAMING_TOPN_LEVELS_SQL),
+    (lateness.watermarked_topn_levels, lateness.WATERMARKED_TOPN_LEVELS_SQL),
     (lateness.idle_source_report, lateness.IDLE_SOURCE_REPORT_SQL),
 ]
 

@@ -93,3 +93,26 @@ def test_stream_ingest_matches_batch(spark, data_dir):
     total = con.execute('SELECT count(DISTINCT "offset") FROM sensor_feed').fetchone()[0]
     assert good.count() + bad.count() == total
     assert bad.where("reason IS NULL").count() == 0
+
+
+def test_stateful_streams_equal_batch_over_restarts(spark, data_dir, tmp_path):
+    from tidewater.plans import lateness, running
+    src = tmp_path / "readings"
+    _chunks(f"{data_dir}/sensor_readings.parquet", src, 4, "seq")
+    out = scratch_path(spark, "test-jump")
+    for files in (1, None):
+        alerts = jobs.jump_alerts_live(spark, stream_path(spark, str(src), READINGS_SCHEMA, files), out)
+    assert rows_of_spark(alerts) == rows_of_spark(running.jump_alerts(spark, data_dir))
+
+    out = scratch_path(spark, "test-topn")
+    for files, flush in ((1, False), (None, True)):
+        ranks = jobs.streaming_topn(spark, stream_path(spark, str(src), READINGS_SCHEMA, files),
+                                    out, flush)
+    assert rows_of_spark(ranks) == rows_of_spark(lateness.watermarked_topn_levels(spark, data_dir))
+
+    feed_src = tmp_path / "feed"
+    _chunks(f"{data_dir}/sensor_feed.parquet", feed_src, 3, "offset")
+    out = scratch_path(spark, "test-shard")
+    for files in (1, None):
+        counts = jobs.shard_counts(spark, stream_path(spark, str(feed_src), FEED_SCHEMA, files), out)
+    assert rows_of_spark(counts) == rows_of_spark(running.shard_running_count(spark, data_dir))

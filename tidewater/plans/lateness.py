@@ -179,8 +179,8 @@ FROM d
 """
 
 
-def streaming_topn_levels(spark: SparkSession, data_dir: str, size: int = 10, slide: int = 5,
-                          delay: int = DELAY) -> DataFrame:
+def watermarked_topn_levels(spark: SparkSession, data_dir: str, size: int = 10, slide: int = 5,
+                            delay: int = DELAY) -> DataFrame:
     """Top-2 levels per sliding window with the watermark of a live stream:
     a reading counts in a window only if the window had not yet fired when it
     arrived; all windows close at the end of input."""
@@ -195,7 +195,7 @@ def streaming_topn_levels(spark: SparkSession, data_dir: str, size: int = 10, sl
     return rank_levels(counts)
 
 
-STREAMING_TOPN_LEVELS_SQL = f"""
+WATERMARKED_TOPN_LEVELS_SQL = f"""
 WITH r AS (SELECT * FROM {_PRIOR_SQL} WHERE vc IS NOT NULL),
 w AS (SELECT vc, ts - ((ts % 5) + 5) % 5 - 5 * k + 10 AS window_end, m FROM r, range(2) t(k)),
 c AS (SELECT window_end, vc, count(*) AS n FROM w WHERE m IS NULL OR m < window_end + 3 GROUP BY 1, 2),

@@ -239,3 +239,42 @@ SELECT DISTINCT "offset" AS source_offset, "partition", key, encode(value) AS va
 BUCKETED_FILE_SINK_SQL = """
 SELECT DISTINCT "offset", strftime(ingest_time, '%Y-%m-%d--%H') AS bucket, value AS line FROM sensor_feed
 """
+
+
+# -- stateful operators on live streams ------------------------------------------------
+
+def streaming_topn(spark: SparkSession, stream: DataFrame, out: str, flush: bool = True) -> DataFrame:
+    """Run the windowed top-2 ranker over ``stream`` (see :mod:`streaming.topn`)."""
+    from tidewater.streaming.topn import WindowRanker
+    ranker = WindowRanker(f"{out}/state", f"{out}/ranks")
+    deduped = once_per_key(stream, "seq", "arrival_time")
+    run_available(deduped.writeStream.foreachBatch(ranker), f"{out}/checkpoint")
+    if flush:
+        ranker.flush(spark)
+    return ranker.read(spark)
+
+
+def streaming_topn_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings read as a stream; sliding-window top-2 levels ranked as the
+    watermark (3 s behind the largest event time) releases each window, and
+    the windows still open at the end of the input released last."""
+    return streaming_topn(spark, stream_table(spark, data_dir, "sensor_readings"),
+                          scratch_path(spark, "stream-topn"))
+
+
+def shard_counts(spark: SparkSession, topic: DataFrame, out: str) -> DataFrame:
+    """Per-partition running counts of a topic stream, kept across restarts."""
+    from tidewater.streaming.stateful import shard_running_count_stream
+    writer = (shard_running_count_stream(topic).writeStream.outputMode("append")
+              .format("parquet").option("path", f"{out}/data"))
+    run_available(writer, f"{out}/checkpoint")
+    return spark.read.schema("offset long, partition int, n long").parquet(f"{out}/data")
+
+
+def jump_alerts_live(spark: SparkSession, stream: DataFrame, out: str) -> DataFrame:
+    """Jump alerts with per-sensor value state over a stream."""
+    from tidewater.streaming.stateful import jump_alerts_stream
+    writer = (jump_alerts_stream(stream).writeStream.outputMode("append")
+              .format("parquet").option("path", f"{out}/data"))
+    run_available(writer, f"{out}/checkpoint")
+    return spark.read.schema("seq long, id string, prev_vc int, vc int").parquet(f"{out}/data")
