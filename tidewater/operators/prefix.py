@@ -14,9 +14,14 @@ prefix-folded over blocks and joined back as the *carry* of all earlier blocks.
 Every fold is associative (sum, min or max; "last value" is the max of a
 ``struct(order, value)``), so ``combine(carry, local)`` is exact.
 
-The summary table has at most one row per non-empty ``(key, block)`` and is
-computed by a map-side-combined aggregate; for a global order it has ``B`` rows
-and is broadcast (its size is the block count, known before the job runs).
+Only *hot* keys are split: a Bernoulli sample of the keys (about 16 rows per
+block's worth of data) estimates each key's size, and keys estimated above
+half a block get ``ceil(size / block)`` blocks.  The hot-key table is capped
+at :data:`MAX_HOT_KEYS` rows and broadcast; every other key keeps one block
+and needs no carry, so the summary table holds only the hot keys' blocks.
+Whether a key is split never changes results, only how the work is spread.
+For a global order (no key) the carry table has ``B`` rows and is broadcast
+(its size is the block count, known before the job runs).
 """
 
 from __future__ import annotations
@@ -33,8 +38,13 @@ from pyspark.sql import functions as F
 DEFAULT_ROWS_PER_BLOCK = 1 << 20
 #: Largest carry table (global scans) that is broadcast instead of shuffled.
 MAX_BROADCAST_BLOCKS = 200_000
+#: Most keys split into several blocks (the broadcast hot-key table's bound).
+MAX_HOT_KEYS = 100_000
+#: Sampled rows per block's worth of data when looking for hot keys.
+SAMPLES_PER_BLOCK = 16
 
 BLOCK = "_blk"
+SPLIT = "_split"
 
 
 @dataclass(frozen=True)
@@ -95,7 +105,7 @@ class Blocked:
     nblocks: int
 
     def to_df(self) -> DataFrame:
-        return self.df.drop(BLOCK)
+        return self.df.drop(BLOCK, SPLIT)
 
 
 def _rows_per_block(df: DataFrame, rows_per_block: int | None) -> int:
@@ -108,11 +118,12 @@ def _rows_per_block(df: DataFrame, rows_per_block: int | None) -> int:
 def block(df: DataFrame, keys: list[str], order: list[str], *,
           dedup_on: list[str] | None = None,
           rows_per_block: int | None = None,
-          min_blocks: int | None = None) -> Blocked:
+          min_blocks: int | None = None,
+          seed: int = 17) -> Blocked:
     """Assign order blocks and shuffle rows by ``(keys, block)``.
 
     ``order[0]`` must be numeric; blocks are equal-width ranges of it, so the
-    block number never decreases along the order.  Keys must be non-null.
+    block number never decreases along a key's order.  Keys must be non-null.
     ``dedup_on`` removes repeated rows (identical copies sharing those columns)
     inside the same shuffle.  One small job reads count, min and max of
     ``order[0]`` to size the blocks.
@@ -120,25 +131,48 @@ def block(df: DataFrame, keys: list[str], order: list[str], *,
     first = order[0]
     stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(first).alias("lo"),
                    F.max(first).alias("hi")).first()
-    n, lo, hi = stats["n"], stats["lo"], stats["hi"]
+    n, lo, hi = stats["n"] or 0, stats["lo"], stats["hi"]
     per = _rows_per_block(df, rows_per_block)
-    if min_blocks is None:
-        min_blocks = 1 if keys else df.sparkSession.sparkContext.defaultParallelism
-    nblocks = max(1, math.ceil((n or 0) / per), min_blocks)
-    if lo is None or hi is None or hi == lo:
+    span = None if lo is None or hi is None else hi - lo + 1
+    if not keys:
+        if min_blocks is None:
+            min_blocks = df.sparkSession.sparkContext.defaultParallelism
+        nblocks = max(1, math.ceil(n / per), min_blocks)
+        if span is None or span <= 1:
+            nblocks = 1
+        nblocks = int(min(nblocks, span or 1))
+        out = df.withColumn(BLOCK, _block_of(first, lo, span, F.lit(nblocks)))
+    elif n <= per or span is None or span <= 1:
         nblocks = 1
-        blk = F.lit(0).cast("long")
+        out = df.withColumn(BLOCK, F.lit(0).cast("long"))
     else:
-        nblocks = int(min(nblocks, hi - lo + 1))
-        width = float(hi - lo) / nblocks
-        blk = F.least(F.floor((F.col(first) - F.lit(lo)) / F.lit(width)),
-                      F.lit(nblocks - 1)).cast("long")
-    out = df.withColumn(BLOCK, blk).repartition(*[F.col(k) for k in keys], F.col(BLOCK))
+        nblocks = int(min(math.ceil(n / per), span))
+        fraction = min(1.0, SAMPLES_PER_BLOCK / per)
+        threshold = max(per / 2.0, n / MAX_HOT_KEYS)
+        hot = (df.select(*keys).sample(fraction=fraction, seed=seed)
+               .groupBy(*keys).agg((F.count(F.lit(1)) / F.lit(fraction)).alias("_est"))
+               .where(F.col("_est") >= threshold)
+               .orderBy(F.col("_est").desc()).limit(MAX_HOT_KEYS)
+               .select(*keys, F.least(F.ceil(F.col("_est") / per), F.lit(nblocks))
+                       .cast("long").alias("_kb")))
+        out = df.join(F.broadcast(hot), on=keys, how="left")
+        kb = F.coalesce(F.col("_kb"), F.lit(1).cast("long"))
+        out = (out.withColumn(BLOCK, _block_of(first, lo, span, kb))
+               .withColumn(SPLIT, F.col("_kb") > 1).drop("_kb"))
+    out = out.repartition(*[F.col(k) for k in keys], F.col(BLOCK))
     if dedup_on:
         out = out.dropDuplicates(keys + [BLOCK] + list(dedup_on))
     return Blocked(out, list(keys), list(order), nblocks)
 
 
+def _block_of(first: str, lo, span, count: Column) -> Column:
+    """Block number in ``[0, count)`` of ``first`` over ``[lo, lo + span)``."""
+    if lo is None:
+        return F.lit(0).cast("long")
+    pos = (F.col(first) - F.lit(lo)).cast("double") / F.lit(float(span))
+    return F.least(F.floor(pos * count), count - 1).cast("long")
+
+
 def scan(b: Blocked, folds: dict[str, Fold], *, inclusive: bool = True) -> Blocked:
     """Add one column per fold: its value over the key's rows up to the current
     row (``inclusive``) or strictly before it."""
@@ -152,7 +186,9 @@ def scan(b: Blocked, folds: dict[str, Fold], *, inclusive: bool = True) -> Block
     local = df.select("*", *[_AGG[folds[nm].kind](f"_v_{nm}").over(w).alias(f"_l_{nm}")
                              for nm in names])
     if b.nblocks > 1:
-        summary = df.groupBy(*b.keys, BLOCK).agg(
+        # keys kept in one block need no carry: summarise the split keys only
+        split = df.where(F.col(SPLIT)) if SPLIT in df.columns else df
+        summary = split.groupBy(*b.keys, BLOCK).agg(
             *[_AGG[folds[nm].kind](f"_v_{nm}").alias(f"_s_{nm}") for nm in names])
         wc = (Window.partitionBy(*b.keys).orderBy(BLOCK)
               .rowsBetween(Window.unboundedPreceding, -1))

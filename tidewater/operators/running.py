@@ -26,7 +26,8 @@ def running_top_k(b: prefix.Blocked, value: str, k: int = 3, out: str = "top") -
     """
     keys, order = b.keys, b.order
     blk = prefix.BLOCK
-    best = (b.df.withColumn("_r", F.row_number().over(
+    split = b.df.where(F.col(prefix.SPLIT)) if prefix.SPLIT in b.df.columns else b.df
+    best = (split.withColumn("_r", F.row_number().over(
         Window.partitionBy(*keys, blk).orderBy(F.col(value).desc())))
         .where(F.col("_r") <= k)
         .groupBy(*keys, blk).agg(F.collect_list(value).alias("_best")))
@@ -74,4 +75,4 @@ def running_top_k(b: prefix.Blocked, value: str, k: int = 3, out: str = "top") -
         res[out] = outs
         return res
 
-    return rows.groupBy(*keys, blk).applyInPandas(insert, out_schema).drop(blk)
+    return rows.groupBy(*keys, blk).applyInPandas(insert, out_schema).drop(blk, prefix.SPLIT)
