@@ -164,13 +164,14 @@ def write_buckets(out: str) -> callable:
     plus an index of the offsets each batch wrote."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("batch", F.lit(batch_id))
+        rows = batch.withColumn("batch", F.lit(batch_id)).persist()
         (rows.select(F.col("value"), "bucket", "batch").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "batch")
          .text(f"{out}/lines"))
         (rows.select("offset", "bucket", "batch", F.col("value").alias("line"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(f"{out}/index"))
+        rows.unpersist()
 
     return write
 
@@ -209,9 +210,11 @@ def ingest_stream(spark: SparkSession, topic: DataFrame, out: str):
     records = once_per_key(topic, "offset", "ingest_time")
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         good, bad = split_parsed(batch)
         good.write.mode("overwrite").parquet(f"{out}/readings/batch={batch_id}")
         bad.write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
+        batch.unpersist()
 
     run_available(records.writeStream.foreachBatch(write), f"{out}/checkpoint")
     good = spark.read.schema("offset bigint, partition int, id string, ts bigint, vc int, "

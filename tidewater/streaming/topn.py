@@ -34,9 +34,15 @@ class WindowRanker:
         return counts, (m["m"] if m else None)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        rows = batch.select("seq", "ts", "vc").persist()
+        try:
+            self._step(rows, batch_id)
+        finally:
+            rows.unpersist()
+
+    def _step(self, rows: DataFrame, batch_id: int) -> None:
+        spark = rows.sparkSession
         counts, carried = self._previous(spark, batch_id)
-        rows = batch.select("seq", "ts", "vc")
         scanned = prefix.running(rows, [], ["seq"], {"_p": prefix.fold_max("ts")},
                                  inclusive=False)
         prior = F.greatest(F.col("_p"), F.lit(carried).cast("long"))
@@ -48,7 +54,7 @@ class WindowRanker:
         w = w.where(F.col("_prior").isNull() | (F.col("_prior") < F.col("window_end") + self.delay))
         fresh = w.groupBy("window_end", "vc").agg(F.count(F.lit(1)).alias("n"))
         merged = counts.unionByName(fresh).groupBy("window_end", "vc").agg(F.sum("n").alias("n"))
-        top = batch.agg(F.max("ts").alias("m")).first()["m"]
+        top = rows.agg(F.max("ts").alias("m")).first()["m"]
         new_m = max(x for x in (carried, top) if x is not None) if (carried, top) != (None, None) else None
         closed = F.lit(False) if new_m is None else F.col("window_end") + self.delay <= F.lit(new_m)
         # written once so that the two outputs below do not recompute the batch
