@@ -6,8 +6,9 @@ seen so far).  The direct form, ``Window.partitionBy(key).orderBy(seq)``, puts a
 whole key into one task; a hot key holding a third of all rows then becomes a
 single straggler, and a global order (no key) runs on one core.
 
-Here the order is cut into ``B`` contiguous *blocks* by range of its first
-column.  Rows are shuffled once by ``(key, block)``, so even the hottest key is
+Here the order is cut into ``B`` contiguous *blocks* of about equal size
+(quantile ranges of its first column, so outlying values cannot pull the rows
+into one block).  Rows are shuffled once by ``(key, block)``, so even the hottest key is
 spread over ``B`` tasks.  Each block computes its local running fold with an
 ordinary window; a tiny table with one summary per ``(key, block)`` is
 prefix-folded over blocks and joined back as the *carry* of all earlier blocks.
@@ -42,6 +43,8 @@ MAX_BROADCAST_BLOCKS = 200_000
 MAX_HOT_KEYS = 100_000
 #: Sampled rows per block's worth of data when looking for hot keys.
 SAMPLES_PER_BLOCK = 16
+#: Quantiles of the order read together with the row count.
+QUANTILE_GRID = 1024
 
 BLOCK = "_blk"
 SPLIT = "_split"
@@ -122,55 +125,74 @@ def block(df: DataFrame, keys: list[str], order: list[str], *,
           seed: int = 17) -> Blocked:
     """Assign order blocks and shuffle rows by ``(keys, block)``.
 
-    ``order[0]`` must be numeric; blocks are equal-width ranges of it, so the
+    Blocks are equi-depth ranges of ``order[0]`` (numeric), cut at approximate
+    quantiles, so outlying values do not pull the rows into one block; the
     block number never decreases along a key's order.  Keys must be non-null.
     ``dedup_on`` removes repeated rows (identical copies sharing those columns)
-    inside the same shuffle.  One small job reads count, min and max of
-    ``order[0]`` to size the blocks.
+    inside the same shuffle.  Two small jobs size the blocks: count, min and
+    max of ``order[0]``, then its quantiles (a mergeable sketch; the driver
+    receives one boundary per block).
     """
     first = order[0]
+    grid = [i / QUANTILE_GRID for i in range(1, QUANTILE_GRID)]
     stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(first).alias("lo"),
-                   F.max(first).alias("hi")).first()
+                   F.max(first).alias("hi"),
+                   F.percentile_approx(first, grid, 10 * QUANTILE_GRID).alias("q")).first()
     n, lo, hi = stats["n"] or 0, stats["lo"], stats["hi"]
     per = _rows_per_block(df, rows_per_block)
-    span = None if lo is None or hi is None else hi - lo + 1
     if not keys:
         if min_blocks is None:
             min_blocks = df.sparkSession.sparkContext.defaultParallelism
-        nblocks = max(1, math.ceil(n / per), min_blocks)
-        if span is None or span <= 1:
-            nblocks = 1
-        nblocks = int(min(nblocks, span or 1))
-        out = df.withColumn(BLOCK, _block_of(first, lo, span, F.lit(nblocks)))
-    elif n <= per or span is None or span <= 1:
-        nblocks = 1
+        wanted = max(1, math.ceil(n / per), min_blocks)
+    else:
+        wanted = max(1, math.ceil(n / per))
+    if lo is None or hi is None or hi == lo or n <= 1:
+        wanted = 1
+    if wanted == 1:
         out = df.withColumn(BLOCK, F.lit(0).cast("long"))
+        nblocks = 1
     else:
-        nblocks = int(min(math.ceil(n / per), span))
-        fraction = min(1.0, SAMPLES_PER_BLOCK / per)
-        threshold = max(per / 2.0, n / MAX_HOT_KEYS)
-        hot = (df.select(*keys).sample(fraction=fraction, seed=seed)
-               .groupBy(*keys).agg((F.count(F.lit(1)) / F.lit(fraction)).alias("_est"))
-               .where(F.col("_est") >= threshold)
-               .orderBy(F.col("_est").desc()).limit(MAX_HOT_KEYS)
-               .select(*keys, F.least(F.ceil(F.col("_est") / per), F.lit(nblocks))
-                       .cast("long").alias("_kb")))
-        out = df.join(F.broadcast(hot), on=keys, how="left")
-        kb = F.coalesce(F.col("_kb"), F.lit(1).cast("long"))
-        out = (out.withColumn(BLOCK, _block_of(first, lo, span, kb))
-               .withColumn(SPLIT, F.col("_kb") > 1).drop("_kb"))
+        out, nblocks = _with_ranks(df, first, wanted, stats["q"])
+        if keys:
+            fraction = min(1.0, SAMPLES_PER_BLOCK / per)
+            threshold = max(per / 2.0, n / MAX_HOT_KEYS)
+            hot = (df.select(*keys).sample(fraction=fraction, seed=seed)
+                   .groupBy(*keys).agg((F.count(F.lit(1)) / F.lit(fraction)).alias("_est"))
+                   .where(F.col("_est") >= threshold)
+                   .orderBy(F.col("_est").desc()).limit(MAX_HOT_KEYS)
+                   .select(*keys, F.least(F.ceil(F.col("_est") / per), F.lit(nblocks))
+                           .cast("long").alias("_kb")))
+            out = out.join(F.broadcast(hot), on=keys, how="left")
+            kb = F.coalesce(F.col("_kb"), F.lit(1).cast("long"))
+            out = (out.withColumn(BLOCK, F.floor(F.col(BLOCK) * kb / F.lit(nblocks)).cast("long"))
+                   .withColumn(SPLIT, F.col("_kb") > 1).drop("_kb"))
     out = out.repartition(*[F.col(k) for k in keys], F.col(BLOCK))
     if dedup_on:
         out = out.dropDuplicates(keys + [BLOCK] + list(dedup_on))
     return Blocked(out, list(keys), list(order), nblocks)
 
 
-def _block_of(first: str, lo, span, count: Column) -> Column:
-    """Block number in ``[0, count)`` of ``first`` over ``[lo, lo + span)``."""
-    if lo is None:
-        return F.lit(0).cast("long")
-    pos = (F.col(first) - F.lit(lo)).cast("double") / F.lit(float(span))
-    return F.least(F.floor(pos * count), count - 1).cast("long")
+def _with_ranks(df: DataFrame, first: str, wanted: int, grid: list | None):
+    """Add ``BLOCK``: the equi-depth range of ``first`` among ``wanted``.
+
+    Up to :data:`QUANTILE_GRID` blocks the boundaries come from the quantile
+    grid read with the row count; more blocks need one more quantile job.
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    if grid and wanted <= QUANTILE_GRID:
+        step = QUANTILE_GRID / wanted
+        picked = [grid[min(len(grid) - 1, int(round(k * step)) - 1)] for k in range(1, wanted)]
+    else:
+        probs = [i / wanted for i in range(1, wanted)]
+        picked = df.approxQuantile(first, probs, max(1.0 / (4 * wanted), 1e-6))
+    bounds = sorted(set(float(b) for b in picked if b is not None))
+    splits = [-math.inf] + [float(b) for b in bounds] + [math.inf]
+    tmp = "_order_value"
+    ranked = Bucketizer(splits=splits, inputCol=tmp, outputCol=BLOCK, handleInvalid="keep") \
+        .transform(df.withColumn(tmp, F.col(first).cast("double")))
+    ranked = ranked.withColumn(BLOCK, F.col(BLOCK).cast("long")).drop(tmp)
+    return ranked, len(splits) - 1
 
 
 def scan(b: Blocked, folds: dict[str, Fold], *, inclusive: bool = True) -> Blocked:
