@@ -44,7 +44,7 @@ MAX_HOT_KEYS = 100_000
 #: Sampled rows per block's worth of data when looking for hot keys.
 SAMPLES_PER_BLOCK = 16
 #: Quantiles of the order read together with the row count.
-QUANTILE_GRID = 1024
+QUANTILE_GRID = 64
 
 BLOCK = "_blk"
 SPLIT = "_split"
@@ -137,7 +137,7 @@ def block(df: DataFrame, keys: list[str], order: list[str], *,
     grid = [i / QUANTILE_GRID for i in range(1, QUANTILE_GRID)]
     stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(first).alias("lo"),
                    F.max(first).alias("hi"),
-                   F.percentile_approx(first, grid, 10 * QUANTILE_GRID).alias("q")).first()
+                   F.percentile_approx(first, grid, 16 * QUANTILE_GRID).alias("q")).first()
     n, lo, hi = stats["n"] or 0, stats["lo"], stats["hi"]
     per = _rows_per_block(df, rows_per_block)
     if not keys:
