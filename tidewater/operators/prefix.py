@@ -107,6 +107,12 @@ class Blocked:
     order: list[str]
     nblocks: int
 
+    @property
+    def part_cols(self) -> list[str]:
+        """Partitioning columns; a single block adds nothing to the keys (a
+        constant column would be folded away and break partitioning reuse)."""
+        return self.keys + [BLOCK] if self.nblocks > 1 else list(self.keys)
+
     def to_df(self) -> DataFrame:
         return self.df.drop(BLOCK, SPLIT)
 
@@ -166,10 +172,13 @@ def block(df: DataFrame, keys: list[str], order: list[str], *,
             kb = F.coalesce(F.col("_kb"), F.lit(1).cast("long"))
             out = (out.withColumn(BLOCK, F.floor(F.col(BLOCK) * kb / F.lit(nblocks)).cast("long"))
                    .withColumn(SPLIT, F.col("_kb") > 1).drop("_kb"))
-    out = out.repartition(*[F.col(k) for k in keys], F.col(BLOCK))
+    b = Blocked(out, list(keys), list(order), nblocks)
+    if b.part_cols:
+        out = out.repartition(*[F.col(c) for c in b.part_cols])
     if dedup_on:
-        out = out.dropDuplicates(keys + [BLOCK] + list(dedup_on))
-    return Blocked(out, list(keys), list(order), nblocks)
+        out = out.dropDuplicates(b.part_cols + list(dedup_on))
+    b.df = out
+    return b
 
 
 def _with_ranks(df: DataFrame, first: str, wanted: int, grid: list | None):
@@ -203,7 +212,7 @@ def scan(b: Blocked, folds: dict[str, Fold], *, inclusive: bool = True) -> Block
     for name in names:
         df = df.withColumn(f"_v_{name}", folds[name].value)
     frame_end = Window.currentRow if inclusive else -1
-    w = (Window.partitionBy(*b.keys, BLOCK).orderBy(*b.order)
+    w = (Window.partitionBy(*b.part_cols).orderBy(*b.order)
          .rowsBetween(Window.unboundedPreceding, frame_end))
     local = df.select("*", *[_AGG[folds[nm].kind](f"_v_{nm}").over(w).alias(f"_l_{nm}")
                              for nm in names])

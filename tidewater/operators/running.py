@@ -28,7 +28,7 @@ def running_top_k(b: prefix.Blocked, value: str, k: int = 3, out: str = "top") -
     blk = prefix.BLOCK
     split = b.df.where(F.col(prefix.SPLIT)) if prefix.SPLIT in b.df.columns else b.df
     best = (split.withColumn("_r", F.row_number().over(
-        Window.partitionBy(*keys, blk).orderBy(F.col(value).desc())))
+        Window.partitionBy(*b.part_cols).orderBy(F.col(value).desc())))
         .where(F.col("_r") <= k)
         .groupBy(*keys, blk).agg(F.collect_list(value).alias("_best")))
     key_types = {f.name: f.dataType.simpleString() for f in b.df.schema.fields}
@@ -75,4 +75,4 @@ def running_top_k(b: prefix.Blocked, value: str, k: int = 3, out: str = "top") -
         res[out] = outs
         return res
 
-    return rows.groupBy(*keys, blk).applyInPandas(insert, out_schema).drop(blk, prefix.SPLIT)
+    return rows.groupBy(*b.part_cols).applyInPandas(insert, out_schema).drop(blk, prefix.SPLIT)
