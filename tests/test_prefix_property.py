@@ -59,3 +59,21 @@ def test_global_scan_equals_fold(spark, rows, per):
                          rows_per_block=per)
     got = {r.seq: r.m for r in out.collect()}
     assert got == {k: v[1] for k, v in brute(data, False).items()}
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(values=st.lists(st.tuples(st.sampled_from(["hot", "hot", "a", "b"]), st.integers(-5, 20)),
+                       min_size=1, max_size=100),
+       per=st.integers(2, 12))
+def test_running_top3_equals_brute_force(spark, values, per):
+    from tidewater.operators.running import running_top_k
+    data = [(i * 3 + 1, k, v) for i, (k, v) in enumerate(values)]
+    df = spark.createDataFrame(data + data[:2], "seq long, id string, vc int")
+    b = prefix.block(df, ["id"], ["seq"], dedup_on=["seq"], rows_per_block=per)
+    got = {r.seq: list(r.top) for r in running_top_k(b, "vc", 3, "top").collect()}
+    seen = defaultdict(list)
+    want = {}
+    for seq, key, v in data:
+        seen[key].append(v)
+        want[seq] = sorted(seen[key], reverse=True)[:3]
+    assert got == want

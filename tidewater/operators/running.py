@@ -8,6 +8,7 @@ is spread over many tasks and no key is ever sorted in a single task.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,19 +61,32 @@ def running_top_k(b: prefix.Blocked, value: str, k: int = 3, out: str = "top") -
     def insert(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(order_cols, kind="stable")
         seed = pdf["_carry"].iloc[0]
-        state = [] if seed is None else [int(x) for x in seed]
-        outs = []
-        for v in pdf[value].to_numpy():
-            v = int(v)
-            if len(state) < k:
-                state.append(v)
-                state.sort(reverse=True)
-            elif v > state[-1]:
-                state[-1] = v
-                state.sort(reverse=True)
-            outs.append(list(state))
+        state = [] if seed is None else sorted((int(x) for x in seed), reverse=True)[:k]
+        v = pdf[value].to_numpy(dtype="int64")
+        n = len(v)
+        change_at, states = [], []
+        if state:
+            change_at.append(-1)
+            states.append(list(state))
+        i = 0
+        while len(state) < k and i < n:
+            state.append(int(v[i]))
+            state.sort(reverse=True)
+            change_at.append(i)
+            states.append(list(state))
+            i += 1
+        if i < n and state:
+            # the k-th value only grows, so rows at or below it now never enter
+            for j in np.nonzero(v[i:] > state[-1])[0] + i:
+                x = int(v[j])
+                if x > state[-1]:
+                    state[-1] = x
+                    state.sort(reverse=True)
+                    change_at.append(int(j))
+                    states.append(list(state))
+        pick = np.searchsorted(np.asarray(change_at), np.arange(n), side="right") - 1
         res = pdf.drop(columns=["_carry"])
-        res[out] = outs
+        res[out] = [states[t] for t in pick]
         return res
 
     return rows.groupBy(*b.part_cols).applyInPandas(insert, out_schema).drop(blk, prefix.SPLIT)

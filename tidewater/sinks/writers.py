@@ -18,8 +18,10 @@ from pyspark.sql import DataFrame
 class JsonLinesWriter:
     """Writes each row as one JSON line to a file of its own per task and
     epoch under ``folder`` (any URI Arrow's file systems open: local, HDFS,
-    object stores); a file gets its final name only once the task has closed
-    it without error, so readers never see a partial file."""
+    object stores).  A file gets its final name only once the task has closed
+    it without error, so readers never see a partial file, and the final name
+    depends only on epoch and partition, so a retried task replaces the file
+    of an earlier attempt instead of adding a second copy."""
 
     def __init__(self, folder: str):
         self.folder = folder
@@ -32,9 +34,9 @@ class JsonLinesWriter:
         from pyarrow import fs as pafs
         self._fs, root = pafs.FileSystem.from_uri(self.folder)
         self._fs.create_dir(root, recursive=True)
-        name = f"part-{epoch_id:06d}-{partition_id:06d}-{uuid.uuid4().hex[:8]}.json"
+        name = f"part-{epoch_id:06d}-{partition_id:06d}.json"
         self._final = f"{root}/{name}"
-        self._tmp = f"{root}/.{name}.inprogress"
+        self._tmp = f"{root}/.{name}.{uuid.uuid4().hex[:8]}.inprogress"
         self._out = self._fs.open_output_stream(self._tmp)
         return True
 
