@@ -116,3 +116,13 @@ def test_stateful_streams_equal_batch_over_restarts(spark, data_dir, tmp_path):
     for files in (1, None):
         counts = jobs.shard_counts(spark, stream_path(spark, str(feed_src), FEED_SCHEMA, files), out)
     assert rows_of_spark(counts) == rows_of_spark(running.shard_running_count(spark, data_dir))
+
+
+def test_changelog_stream_equals_batch(spark, data_dir, tmp_path):
+    from tidewater.plans import running
+    src = tmp_path / "readings"
+    _chunks(f"{data_dir}/sensor_readings.parquet", src, 3, "seq")
+    out = scratch_path(spark, "test-changelog")
+    for files in (1, None):
+        log = jobs.sum_changelog_live(spark, stream_path(spark, str(src), READINGS_SCHEMA, files), out)
+    assert rows_of_spark(log) == rows_of_spark(running.sum_changelog(spark, data_dir))

@@ -281,3 +281,12 @@ def jump_alerts_live(spark: SparkSession, stream: DataFrame, out: str) -> DataFr
               .format("parquet").option("path", f"{out}/data"))
     run_available(writer, f"{out}/checkpoint")
     return spark.read.schema("seq long, id string, prev_vc int, vc int").parquet(f"{out}/data")
+
+
+def sum_changelog_live(spark: SparkSession, stream: DataFrame, out: str) -> DataFrame:
+    """The per-sensor total's changelog written by a checkpointed stream."""
+    from tidewater.streaming.stateful import sum_changelog_stream
+    writer = (sum_changelog_stream(stream).writeStream.outputMode("append")
+              .format("parquet").option("path", f"{out}/data"))
+    run_available(writer, f"{out}/checkpoint")
+    return spark.read.schema("seq long, op string, id string, total long").parquet(f"{out}/data")

@@ -65,3 +65,37 @@ def shard_running_count_stream(stream: DataFrame) -> DataFrame:
 
     return rows.groupBy("partition").applyInPandasWithState(
         step, COUNT_OUT, "n long, last_offset long", "append", GroupStateTimeout.NoTimeout)
+
+
+CHANGELOG_OUT = "seq long, op string, id string, total long"
+
+
+def sum_changelog_stream(stream: DataFrame) -> DataFrame:
+    """Changelog of the per-sensor level total on a live stream: ``+I`` for a
+    sensor's first reading, then ``-U`` old / ``+U`` new for each change; the
+    state is the running total and the last ``seq`` applied."""
+    kept = stream.where("id IS NOT NULL AND vc IS NOT NULL").select("seq", "id", "vc")
+
+    def step(key, batches, state):
+        total = state.get[0] if state.exists else None
+        last = state.get[1] if state.exists else None
+        pdf = pd.concat(list(batches)).drop_duplicates("seq").sort_values("seq")
+        if last is not None:
+            pdf = pdf[pdf["seq"] > last]
+        out = []
+        for seq, vc in zip(pdf["seq"].to_numpy(), pdf["vc"].to_numpy()):
+            seq, vc = int(seq), int(vc)
+            if total is None:
+                total = vc
+                out.append((seq, "+I", key[0], total))
+            elif vc != 0:
+                out.append((seq, "-U", key[0], total))
+                total += vc
+                out.append((seq, "+U", key[0], total))
+            last = seq
+        if last is not None:
+            state.update((total, last))
+        yield pd.DataFrame(out, columns=["seq", "op", "id", "total"])
+
+    return kept.groupBy("id").applyInPandasWithState(
+        step, CHANGELOG_OUT, "total long, last_seq long", "append", GroupStateTimeout.NoTimeout)

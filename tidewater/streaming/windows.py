@@ -39,3 +39,14 @@ def session_sums(stream: DataFrame, keys: list[str], gap: str | None = None,
             .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(value).cast("long")).alias(f"sum_{value}"))
             .select(*keys, F.unix_seconds("session.start").alias("session_start"),
                     F.unix_seconds("session.end").alias("session_end"), "n", f"sum_{value}"))
+
+
+def window_sums_with_lateness(stream: DataFrame, keys: list[str], size: str,
+                              delay_and_lateness: str = "5 seconds", value: str = "vc") -> DataFrame:
+    """Per key windows in update mode: a window's row is re-emitted whenever a
+    reading arrives before the watermark (delay plus allowed lateness) has
+    passed its end, each time with the corrected totals."""
+    s = with_event_time(stream).withWatermark("event_time", delay_and_lateness)
+    return (s.groupBy(*keys, F.window("event_time", size).alias("window"))
+            .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(value).cast("long")).alias(f"sum_{value}"))
+            .select(*keys, F.unix_seconds("window.start").alias("window_start"), "n", f"sum_{value}"))
