@@ -12,6 +12,7 @@ CASES = [
     (lateness.event_time_deadline_alerts, lateness.EVENT_TIME_DEADLINE_ALERTS_SQL),
     (lateness.watermarked_topn_levels, lateness.WATERMARKED_TOPN_LEVELS_SQL),
     (lateness.idle_source_report, lateness.IDLE_SOURCE_REPORT_SQL),
+    (lateness.late_readings_per_hour, lateness.LATE_READINGS_PER_HOUR_SQL),
 ]
 
 

@@ -23,11 +23,9 @@ JVM_STRING_HASH_SQL = (
 )
 
 
-def jvm_string_hash(value: Column | str) -> Column:
-    """32-bit JVM ``String.hashCode`` of ``value`` (null stays null)."""
-    v = value if isinstance(value, str) else None
-    if v is None:
-        raise TypeError("pass the column name; the expression is built in SQL")
-    body = JVM_STRING_HASH_SQL.format(s=f"`{v}`")
-    return F.when(F.col(v).isNull(), F.lit(None).cast("int")).when(
-        F.col(v) == F.lit(""), F.lit(0)).otherwise(F.expr(body))
+def jvm_string_hash(column: str) -> Column:
+    """32-bit JVM ``String.hashCode`` of the string column named ``column``
+    (null stays null, the empty string hashes to 0)."""
+    body = JVM_STRING_HASH_SQL.format(s=f"`{column}`")
+    return F.when(F.col(column).isNull(), F.lit(None).cast("int")).when(
+        F.col(column) == F.lit(""), F.lit(0)).otherwise(F.expr(body))

@@ -225,3 +225,21 @@ SELECT "partition", p AS silent_from, ingest_time AS silent_to,
        epoch_us(ingest_time) - epoch_us(p) AS gap_us
 FROM l WHERE epoch_us(ingest_time) - epoch_us(p) >= 5000000
 """
+
+
+def late_readings_per_hour(spark: SparkSession, data_dir: str, delay: int = DELAY) -> DataFrame:
+    """Hourly data-quality view of event-time progress: per event hour, the
+    readings, how many arrived out of order and how many were late for a
+    watermark ``delay`` seconds behind."""
+    audited = lateness_audit(spark, data_dir, delay)
+    return (audited.groupBy((F.col("ts") - F.pmod("ts", F.lit(3600))).alias("hour_start"))
+            .agg(F.count(F.lit(1)).alias("readings"),
+                 F.count(F.when(F.col("out_of_order"), 1)).alias("out_of_order"),
+                 F.count(F.when(F.col("late"), 1)).alias("late")))
+
+
+LATE_READINGS_PER_HOUR_SQL = f"""
+SELECT ts - ((ts % 3600) + 3600) % 3600 AS hour_start, count(*) AS readings,
+       count(*) FILTER (WHERE ts < m) AS out_of_order, count(*) FILTER (WHERE ts < m - 3) AS late
+FROM {_PRIOR_SQL} GROUP BY 1
+"""
