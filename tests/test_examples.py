@@ -153,13 +153,13 @@ def test_top2_examples(spark, tmp_path):
 
 
 def test_word_examples(spark, tmp_path):
-    lines = ["hello flink", "hello world hi", "hello java", " ", ""]
+    lines = ["hello spark", "hello world hi", "hello java", " ", ""]
     t = pa.table({"line_id": pa.array(range(len(lines)), pa.int64()), "file": ["f"] * len(lines),
                   "line_no": pa.array(range(1, len(lines) + 1), pa.int32()), "value": lines})
     pq.write_table(t, tmp_path / "text_lines.parquet")
     d = str(tmp_path)
     counts = dict(rows(words.word_count_batch(spark, d), "word", "n"))
-    assert counts == {"hello": 3, "flink": 1, "world": 1, "hi": 1, "java": 1, "": 1}
+    assert counts == {"hello": 3, "spark": 1, "world": 1, "hi": 1, "java": 1, "": 1}
     lateral = words.split_lateral_words(spark, d).where("line_id < 3").orderBy("line_id", "pos")
     assert [r.len for r in lateral.collect()] == [5, 5, 5, 5, 2, 5, 4]
     left = rows(words.split_left_lateral_words(spark, d).where("line_id >= 3"), "line_id", "pos",
