@@ -14,7 +14,7 @@ def test_read_lines_and_stream_lines(spark, tmp_path):
     folder.mkdir()
     (folder / "a.txt").write_text("hello spark\nhello world\nhello java\n")
     lines = files.read_lines(spark, str(folder))
-    assert sorted(r.value for r in lines.collect()) == ["hello spark", "hello java", "hello world"]
+    assert sorted(r.value for r in lines.collect()) == ["hello java", "hello spark", "hello world"]
     out = scratch_path(spark, "test-lines")
     writer = files.stream_lines(spark, str(folder)).writeStream.format("parquet").option(
         "path", f"{out}/data")
