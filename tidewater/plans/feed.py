@@ -97,10 +97,14 @@ FROM {_FIELDS_SQL} WHERE len(f) >= 3 AND regexp_full_match(f[3], '[+-]?[0-9]+')
 
 
 def _publish(spark: SparkSession, data_dir: str, keyed: bool, name: str) -> DataFrame:
-    f = tables.feed(spark, data_dir).select("offset", "value")
-    path = scratch_path(spark, name)
-    topic_sink.to_log(topic_sink.value_records(f, keyed=keyed), path)
-    return spark.read.schema("offset bigint, key binary, value binary").parquet(path)
+    """Stream the feed into a topic log with a checkpoint, then read it back."""
+    from tidewater.streaming.runner import run_available, stream_table
+    out = scratch_path(spark, name)
+    feed = stream_table(spark, data_dir, "sensor_feed").select("offset", "value")
+    writer = (topic_sink.value_records(feed, keyed=keyed).writeStream.format("parquet")
+              .option("path", f"{out}/topic"))
+    run_available(writer, f"{out}/checkpoint")
+    return spark.read.schema("offset bigint, key binary, value binary").parquet(f"{out}/topic")
 
 
 def publish_feed_keyed(spark: SparkSession, data_dir: str) -> DataFrame:

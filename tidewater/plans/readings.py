@@ -9,6 +9,7 @@ from tidewater.functions import render
 from tidewater.operators import routing
 from tidewater.plans._common import distinct_flows, distinct_readings
 from tidewater.session import scratch_path
+from tidewater.sinks.files import write_table
 from tidewater.sinks.writers import JsonLinesWriter, write_partitions
 from tidewater.sources import tables
 
@@ -36,9 +37,11 @@ def route_readings(df: DataFrame) -> DataFrame:
 
 
 def route_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reading once, labelled with the one route it belongs to."""
+    """Every reading once, labelled with the one route it belongs to and
+    written in a single pass into one folder per route; returns the outputs."""
     r = distinct_readings(spark, data_dir, ["seq", "id", "ts", "vc"])
-    return route_readings(r).select("seq", "route", "id", "ts", "vc")
+    routed = route_readings(r).select("seq", "route", "id", "ts", "vc")
+    return write_table(routed, scratch_path(spark, "routes"), ["route"])
 
 
 ROUTE_BY_SENSOR_SQL = """
@@ -196,10 +199,11 @@ def hourly_summary(df: DataFrame, low: int = 0, high: int = 250) -> DataFrame:
 
 
 def sensor_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's level per event hour; values outside 0..250 are glitches."""
+    """Each sensor's level per event hour; values outside 0..250 are glitches.
+    The summary is written partitioned by hour and returned as written."""
     r = distinct_readings(spark, data_dir, ["seq", "id", "ts", "vc"],
                           F.col("id").isNotNull() & F.col("vc").isNotNull())
-    return hourly_summary(r)
+    return write_table(hourly_summary(r), scratch_path(spark, "hourly-summary"), ["hour_start"])
 
 
 SENSOR_HOURLY_SUMMARY_SQL = """

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tidewater.functions import sql as sqlfn
 from tidewater.functions.text import split_tokens
 from tidewater.operators import prefix
+from tidewater.session import scratch_path
+from tidewater.sinks.files import write_table
 from tidewater.sources import tables
 
 #: Theta sketch size (log2 of nominal entries): exact up to 2**14 distinct
@@ -40,8 +42,10 @@ def word_counts(lines: DataFrame) -> DataFrame:
 
 
 def word_count_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Occurrences of every word over all lines, as one final result."""
-    return word_counts(tables.text_lines(spark, data_dir).select("line_id", "value"))
+    """Occurrences of every word over all lines, as one final result, written
+    as a table and returned as written."""
+    counts = word_counts(tables.text_lines(spark, data_dir).select("line_id", "value"))
+    return write_table(counts, scratch_path(spark, "word-counts"))
 
 
 WORD_COUNT_BATCH_SQL = f"SELECT word, count(*) AS n FROM {_TOKENS_SQL} GROUP BY word"
@@ -100,7 +104,7 @@ def approx_top_words(spark: SparkSession, data_dir: str, k: int = TOP_WORDS) ->
     size is the vocabulary, not the text; the counts are then exact, which is
     within any count-error bound, and the top ``k`` is a partial top-k.
     """
-    counts = word_count_batch(spark, data_dir)
+    counts = word_counts(tables.text_lines(spark, data_dir).select("line_id", "value"))
     return (counts.orderBy(F.col("n").desc(), F.col("word")).limit(k)
             .select("word", F.col("n").cast("double").alias("n_est")))
 

@@ -290,3 +290,10 @@ def sum_changelog_live(spark: SparkSession, stream: DataFrame, out: str) -> Data
               .format("parquet").option("path", f"{out}/data"))
     run_available(writer, f"{out}/checkpoint")
     return spark.read.schema("seq long, op string, id string, total long").parquet(f"{out}/data")
+
+
+def ingest_sensor_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed read as a checkpointed stream and parsed into the readings
+    table, rejected lines into the quarantine; returns the readings table."""
+    return ingest_stream(spark, stream_table(spark, data_dir, "sensor_feed"),
+                         scratch_path(spark, "ingest"))[0]
