@@ -7,13 +7,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings every job relies on: UTC session time, adaptive execution with
-#: skew-join splitting, and Arrow for the few Python paths.
+#: skew-join splitting, Arrow for the few Python paths, and streaming state in
+#: RocksDB (spills to disk, changelog checkpoints) so deduplication and keyed
+#: state can outgrow executor memory.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
