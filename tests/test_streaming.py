@@ -126,3 +126,21 @@ def test_changelog_stream_equals_batch(spark, data_dir, tmp_path):
     for files in (1, None):
         log = jobs.sum_changelog_live(spark, stream_path(spark, str(src), READINGS_SCHEMA, files), out)
     assert rows_of_spark(log) == rows_of_spark(running.sum_changelog(spark, data_dir))
+
+
+def test_count_window_streams_equal_batch(spark, data_dir, tmp_path):
+    from tidewater.plans import windowed
+    from tidewater.streaming.stateful import count_windows_stream
+    from tidewater.streaming.runner import run_available
+    src = tmp_path / "readings"
+    _chunks(f"{data_dir}/sensor_readings.parquet", src, 3, "seq")
+    for slide, job in ((None, windowed.count_window_tumbling), (2, windowed.count_window_sliding)):
+        out = scratch_path(spark, "test-count-windows")
+        for files in (1, None):
+            stream = stream_path(spark, str(src), READINGS_SCHEMA, files)
+            writer = (count_windows_stream(stream, 5, slide).writeStream.outputMode("append")
+                      .format("parquet").option("path", f"{out}/data"))
+            run_available(writer, f"{out}/c")
+        got = spark.read.parquet(f"{out}/data")
+        want = job(spark, data_dir)
+        assert rows_of_spark(got.select(*want.columns)) == rows_of_spark(want)

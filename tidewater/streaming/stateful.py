@@ -99,3 +99,47 @@ def sum_changelog_stream(stream: DataFrame) -> DataFrame:
 
     return kept.groupBy("id").applyInPandasWithState(
         step, CHANGELOG_OUT, "total long, last_seq long", "append", GroupStateTimeout.NoTimeout)
+
+
+TUMBLING_OUT = "id string, window_no long, first_seq long, last_seq long, n long, sum_vc long"
+SLIDING_OUT = "id string, last_seq long, n long, sum_vc long"
+
+
+def count_windows_stream(stream: DataFrame, size: int = 5, slide: int | None = None) -> DataFrame:
+    """Count windows per sensor on a live stream: every ``size`` readings
+    (``slide`` None) or, at every ``slide``-th reading, the last ``size``.
+    State: the number of readings so far, the last ``seq`` counted and the
+    most recent ``size`` readings, so it never grows with the stream."""
+    kept = stream.where("id IS NOT NULL AND vc IS NOT NULL").select("seq", "id", "vc")
+    sliding = slide is not None
+
+    def step(key, batches, state):
+        if state.exists:
+            k, last, seqs, vals = state.get
+            seqs, vals = list(seqs), list(vals)
+        else:
+            k, last, seqs, vals = 0, None, [], []
+        pdf = pd.concat(list(batches)).drop_duplicates("seq").sort_values("seq")
+        if last is not None:
+            pdf = pdf[pdf["seq"] > last]
+        out = []
+        for seq, vc in zip(pdf["seq"].to_numpy(), pdf["vc"].to_numpy()):
+            k += 1
+            last = int(seq)
+            seqs.append(last)
+            vals.append(int(vc))
+            seqs, vals = seqs[-size:], vals[-size:]
+            if sliding and k % slide == 0:
+                out.append((key[0], last, len(vals), sum(vals)))
+            elif not sliding and k % size == 0:
+                out.append((key[0], k // size, seqs[0], last, size, sum(vals)))
+        if last is not None:
+            state.update((k, last, seqs, vals))
+        cols = (["id", "last_seq", "n", "sum_vc"] if sliding else
+                ["id", "window_no", "first_seq", "last_seq", "n", "sum_vc"])
+        yield pd.DataFrame(out, columns=cols)
+
+    return kept.groupBy("id").applyInPandasWithState(
+        step, SLIDING_OUT if sliding else TUMBLING_OUT,
+        "k long, last_seq long, seqs array<long>, vals array<int>", "append",
+        GroupStateTimeout.NoTimeout)
