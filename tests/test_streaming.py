@@ -144,3 +144,19 @@ def test_count_window_streams_equal_batch(spark, data_dir, tmp_path):
         got = spark.read.parquet(f"{out}/data")
         want = job(spark, data_dir)
         assert rows_of_spark(got.select(*want.columns)) == rows_of_spark(want)
+
+
+def test_ttl_stream_equals_batch(spark, data_dir, tmp_path):
+    from tidewater.plans import running
+    from tidewater.streaming.stateful import ttl_last_high_stream
+    from tidewater.streaming.runner import run_available
+    src = tmp_path / "readings"
+    _chunks(f"{data_dir}/sensor_readings.parquet", src, 3, "seq")
+    out = scratch_path(spark, "test-ttl")
+    for files in (1, None):
+        stream = stream_path(spark, str(src), READINGS_SCHEMA, files)
+        writer = (ttl_last_high_stream(stream).writeStream.outputMode("append")
+                  .format("parquet").option("path", f"{out}/data"))
+        run_available(writer, f"{out}/c")
+    got = spark.read.parquet(f"{out}/data")
+    assert rows_of_spark(got) == rows_of_spark(running.ttl_last_high_level(spark, data_dir))

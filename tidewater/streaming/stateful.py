@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 JUMP_OUT = "seq long, id string, prev_vc int, vc int"
@@ -143,3 +144,40 @@ def count_windows_stream(stream: DataFrame, size: int = 5, slide: int | None = N
         step, SLIDING_OUT if sliding else TUMBLING_OUT,
         "k long, last_seq long, seqs array<long>, vals array<int>", "append",
         GroupStateTimeout.NoTimeout)
+
+
+TTL_OUT = "seq long, id string, held int"
+
+
+def ttl_last_high_stream(stream: DataFrame, ttl_seconds: int = 5, high: int = 10) -> DataFrame:
+    """The last level above ``high`` held in per-sensor state with a
+    time-to-live refreshed by every reading (arrival time).  Each reading
+    first reports the held value (null once expired), then stores its level
+    if above ``high``."""
+    kept = stream.where("id IS NOT NULL AND vc IS NOT NULL").select(
+        "seq", "id", "vc", F.unix_micros("arrival_time").alias("arrival_us"))
+    ttl_us = ttl_seconds * 1_000_000
+
+    def step(key, batches, state):
+        held, touched, last = state.get if state.exists else (None, None, None)
+        pdf = pd.concat(list(batches)).drop_duplicates("seq").sort_values("seq")
+        if last is not None:
+            pdf = pdf[pdf["seq"] > last]
+        out = []
+        for seq, vc, at in zip(pdf["seq"].to_numpy(), pdf["vc"].to_numpy(),
+                               pdf["arrival_us"].to_numpy()):
+            seq, vc, at = int(seq), int(vc), int(at)
+            if touched is not None and at - touched >= ttl_us:
+                held = None
+            out.append((seq, key[0], held))
+            touched = at
+            if vc > high:
+                held = vc
+            last = seq
+        if last is not None:
+            state.update((held, touched, last))
+        yield pd.DataFrame(out, columns=["seq", "id", "held"]).astype({"held": "Int32"})
+
+    return kept.groupBy("id").applyInPandasWithState(
+        step, TTL_OUT, "held int, touched long, last_seq long", "append",
+        GroupStateTimeout.NoTimeout)
