@@ -160,3 +160,17 @@ def test_ttl_stream_equals_batch(spark, data_dir, tmp_path):
         run_available(writer, f"{out}/c")
     got = spark.read.parquet(f"{out}/data")
     assert rows_of_spark(got) == rows_of_spark(running.ttl_last_high_level(spark, data_dir))
+
+
+def test_watermark_windows_stream_equals_batch(spark, data_dir, tmp_path):
+    from pyspark.sql import functions as F
+    from tidewater.plans import lateness
+    src = tmp_path / "readings"
+    _chunks(f"{data_dir}/sensor_readings.parquet", src, 4, "seq")
+    out = scratch_path(spark, "test-watermark-stream")
+    for files, flush in ((1, False), (None, True)):
+        windows, dropped = jobs.watermark_windows_stream(
+            spark, stream_path(spark, str(src), READINGS_SCHEMA, files), out, 3, flush)
+    batch, batch_dropped = lateness.watermark_windows(spark, data_dir, 3)
+    assert rows_of_spark(windows) == rows_of_spark(batch)
+    assert dropped == batch_dropped.first()["dropped"]

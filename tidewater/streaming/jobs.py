@@ -297,3 +297,16 @@ def ingest_sensor_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     table, rejected lines into the quarantine; returns the readings table."""
     return ingest_stream(spark, stream_table(spark, data_dir, "sensor_feed"),
                          scratch_path(spark, "ingest"))[0]
+
+
+def watermark_windows_stream(spark: SparkSession, stream: DataFrame, out: str, delay: int = 3,
+                             flush: bool = True):
+    """``(windows, dropped)`` of per-sensor 10-second windows on a stream whose
+    watermark trails the largest event time by ``delay`` seconds."""
+    from tidewater.streaming.watermark import WatermarkWindows
+    job = WatermarkWindows(f"{out}/state", f"{out}/windows", 10, delay)
+    deduped = once_per_key(stream, "seq", "arrival_time")
+    run_available(deduped.writeStream.foreachBatch(job), f"{out}/checkpoint")
+    if flush:
+        job.flush(spark)
+    return job.read(spark), job.dropped(spark)
