@@ -8,6 +8,7 @@ CASES = [
     (joins.window_join_flow, joins.WINDOW_JOIN_FLOW_SQL),
     (joins.interval_join_flow, joins.INTERVAL_JOIN_FLOW_SQL),
     (joins.interval_join_with_late, joins.INTERVAL_JOIN_WITH_LATE_SQL),
+    (joins.sensor_registry_gaps, joins.SENSOR_REGISTRY_GAPS_SQL),
 ]
 
 

@@ -134,3 +134,32 @@ SELECT l.seq AS level_seq, f.seq AS flow_seq, l.id, l.ts AS level_ts, f.ts AS fl
 FROM k l JOIN k f ON l.side = 'L' AND f.side = 'R' AND l.id = f.id
  AND f.ts BETWEEN l.ts - 2 AND l.ts + 2
 """
+
+
+def sensor_registry_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensors seen on only one side: ids that report but have no
+    registration (``unregistered``) and registered ids that never report
+    (``silent``), with their reading and registration counts.  Both sides are
+    reduced to one row per id before the full outer join."""
+    seen = (distinct_readings(spark, data_dir, ["seq", "id"], F.col("id").isNotNull())
+            .groupBy("id").agg(F.count(F.lit(1)).alias("readings")))
+    registered = (tables.registry(spark, data_dir).groupBy("id")
+                  .agg(F.count(F.lit(1)).alias("registrations")))
+    both = seen.join(registered, "id", "full_outer")
+    status = F.when(F.col("registrations").isNull(), "unregistered").otherwise("silent")
+    return (both.where(F.col("readings").isNull() | F.col("registrations").isNull())
+            .select("id", status.alias("status"),
+                    F.coalesce("readings", F.lit(0)).alias("readings"),
+                    F.coalesce("registrations", F.lit(0)).alias("registrations")))
+
+
+SENSOR_REGISTRY_GAPS_SQL = """
+WITH s AS (SELECT id, count(*) AS readings FROM (SELECT DISTINCT seq, id FROM sensor_readings
+           WHERE id IS NOT NULL) GROUP BY id),
+g AS (SELECT id, count(*) AS registrations FROM sensor_registry GROUP BY id)
+SELECT coalesce(s.id, g.id) AS id,
+       CASE WHEN g.registrations IS NULL THEN 'unregistered' ELSE 'silent' END AS status,
+       coalesce(s.readings, 0) AS readings, coalesce(g.registrations, 0) AS registrations
+FROM s FULL OUTER JOIN g ON s.id = g.id
+WHERE s.readings IS NULL OR g.registrations IS NULL
+"""
