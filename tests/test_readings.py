@@ -74,3 +74,10 @@ def test_sql_and_fluent_forms_agree(spark, data_dir):
     r = distinct_readings(spark, data_dir, ["seq", "id", "vc"])
     assert rows_of_spark(sql_jobs.filter_group_sum_sql(spark, r)) == \
         rows_of_spark(sql_jobs.filter_group_sum_fluent(r))
+
+
+def test_side_alert_outputs(spark, data_dir):
+    main, warnings = readings.threshold_side_alerts_outputs(spark, data_dir)
+    con = duck(data_dir)
+    assert_same(main, con, readings.THRESHOLD_SIDE_ALERTS_SQL)
+    assert_same(warnings, con, f"SELECT * FROM ({readings.THRESHOLD_SIDE_ALERTS_SQL}) WHERE alert IS NOT NULL")

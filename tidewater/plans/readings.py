@@ -75,10 +75,24 @@ def level_alerts(df: DataFrame, limit: int = 10):
     return routing.with_side_output(df, F.when(F.col("vc") > limit, text))
 
 
-def threshold_side_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reading passes through; levels above 10 also carry a warning."""
+def threshold_side_alerts_outputs(spark: SparkSession, data_dir: str):
+    """``(main, warnings)`` written in one pass: rows are stored in two
+    folders by whether they carry a warning, so the main output is both
+    folders and the warnings output is one of them (read by partition)."""
     main, _ = level_alerts(distinct_readings(spark, data_dir, ["seq", "id", "vc"]))
-    return main.select("seq", "id", "vc", "alert")
+    flagged = main.select("seq", "id", "vc", "alert",
+                          F.col("alert").isNotNull().alias("warned"))
+    path = scratch_path(spark, "side-alerts")
+    flagged.write.mode("overwrite").partitionBy("warned").parquet(path)
+    stored = spark.read.schema(flagged.schema).parquet(path)
+    cols = ["seq", "id", "vc", "alert"]
+    return stored.select(*cols), stored.where(F.col("warned")).select(*cols)
+
+
+def threshold_side_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading passes through; levels above 10 also carry a warning,
+    delivered as a separate output (see :func:`threshold_side_alerts_outputs`)."""
+    return threshold_side_alerts_outputs(spark, data_dir)[0]
 
 
 THRESHOLD_SIDE_ALERTS_SQL = """
