@@ -57,7 +57,14 @@ def merge_batch(table: str, schema: str,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = read_latest(spark, table, schema, before=batch_id)
-        merge(previous, batch).write.mode("overwrite").parquet(version_path(table, batch_id))
+        batch = batch.persist()
+        try:
+            # an empty batch leaves the previous version as the newest one
+            if not batch.isEmpty():
+                previous = read_latest(spark, table, schema, before=batch_id)
+                merge(previous, batch).write.mode("overwrite").parquet(
+                    version_path(table, batch_id))
+        finally:
+            batch.unpersist()
 
     return write

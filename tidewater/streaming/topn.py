@@ -36,7 +36,9 @@ class WindowRanker:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("seq", "ts", "vc").persist()
         try:
-            self._step(rows, batch_id)
+            # an empty batch changes nothing: the previous state stays the latest
+            if not rows.isEmpty():
+                self._step(rows, batch_id)
         finally:
             rows.unpersist()
 
