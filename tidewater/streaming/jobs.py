@@ -165,6 +165,9 @@ def write_buckets(out: str) -> callable:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("batch", F.lit(batch_id)).persist()
+        if rows.isEmpty():
+            rows.unpersist()
+            return
         (rows.select(F.col("value"), "bucket", "batch").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "batch")
          .text(f"{out}/lines"))
@@ -211,6 +214,9 @@ def ingest_stream(spark: SparkSession, topic: DataFrame, out: str):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        if batch.isEmpty():
+            batch.unpersist()
+            return
         good, bad = split_parsed(batch)
         good.write.mode("overwrite").parquet(f"{out}/readings/batch={batch_id}")
         bad.write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
