@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tidewater.llm import bpe, decontamination, simhash, token_counts, toxicity, warc
 from tidewater.llm.embeddings import near_duplicate_vectors
+from tidewater.llm.language_model import score_texts
+from tidewater.llm.licences import find_licences
 from tidewater.session import ensure_checkpoint_dir, scratch_path
 from tidewater.sources.tables import read_table
 
@@ -79,3 +81,14 @@ def severity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxic
     """Model fitted on the labelled documents, whose grade is the label ``toxic``."""
     labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("grade"))
     return toxicity.fit_severity(docs, labels)
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document and licence whose notice or text it holds."""
+    return find_licences(read_table(spark, data_dir, "documents"))
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document; one in seven is held out, by a checksum of its id."""
+    return score_texts(read_table(spark, data_dir, "documents"),
+                       F.expr("crc32(cast(doc_id AS string)) % 7 <> 2"))
