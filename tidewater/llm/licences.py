@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,6 +60,23 @@ def word_bigrams(words: Column) -> Column:
     return F.array_distinct(F.filter(pairs, lambda p: p.isNotNull()))
 
 
+def anchor_words(templates: list[list[str]], share: float) -> list[str]:
+    """Words of which a passage has at least one if it has ``share`` of a template's bigrams.
+
+    For each template, its longest words are taken until too few bigrams are
+    left without any of them.
+    """
+    anchors = set()
+    for bigrams in templates:
+        left, allowed = set(bigrams), math.ceil(share * len(bigrams)) - 1
+        for word in sorted({w for b in bigrams for w in b.split(" ")}, key=lambda w: (-len(w), w)):
+            if len(left) <= allowed:
+                break
+            anchors.add(word)
+            left = {b for b in left if word not in b.split(" ")}
+    return sorted(anchors)
+
+
 def find_licences(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES,
                   least: float = 0.8) -> DataFrame:
     """Licences in ``docs(doc_id, text)``: ``(doc_id, licence, similarity)``, one row each.
@@ -64,8 +84,9 @@ def find_licences(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
     The whole text, each paragraph and each line are compared to every
     template by the Dice coefficient of their word bigrams; a licence gets the
     largest value, from ``least`` on.  A template needs no comparison where the
-    numbers of bigrams alone keep the coefficient below ``least``, and only
-    bigrams of templates are ever shuffled.  Null and empty texts hold no
+    numbers of bigrams alone keep the coefficient below ``least``.  Texts without
+    any of the words that a match needs are not taken apart, and only bigrams
+    of templates are ever shuffled.  Null and empty texts hold no
     licence; repeated rows repeat their result.
     """
     session = docs.sparkSession
@@ -74,12 +95,17 @@ def find_licences(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
     known = (session.range(1).select(F.inline(entries))
              .select("licence", "template", word_bigrams(normalised_words(F.col("text"))).alias("bigrams"))
              .select("licence", "template", F.size("bigrams").alias("template_size"), F.explode("bigrams").alias("bigram")))
-    sizes = known.agg(F.min("template_size"), F.max("template_size")).first()
     low, high = least / (2 - least), (2 - least) / least
+    bigrams = defaultdict(list)
+    for row in known.select("template", "bigram").collect():
+        bigrams[row.template].append(row.bigram)
+    sizes = min(map(len, bigrams.values())), max(map(len, bigrams.values()))
+    anchors = F.array(*map(F.lit, anchor_words(list(bigrams.values()), low)))
 
     # neither a line nor a paragraph is longer than the text, so each is taken once
     passages = F.array_distinct(F.concat(F.array("text"), F.split("text", r"\n\s*\n"), F.split("text", "\n")))
     found = (docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+             .where(F.arrays_overlap(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), anchors))
              .select("doc_id", "row", F.posexplode(passages).alias("passage", "text"))
              .select("doc_id", "row", "passage", normalised_words(F.col("text")).alias("words"))
              .where(F.size("words") > low * sizes[0])
