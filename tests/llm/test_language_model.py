@@ -58,7 +58,7 @@ def test_chances_add_up_to_one(spark):
     for context in range(known + 1):
         word = np.arange(known)
         at = np.full(known, context)
-        weights = model.weights[model.bucket(at)]
+        weights = model.weights[model.buckets[at]]
         chance = (weights[:, 0] * model.seen(at, word) / model.contexts[context]
                   + weights[:, 1] * model.counts[word] / model.tokens + weights[:, 2] * model.base(model.counts[word]))
         rest = weights[0, 2] * model.base(0)  # for one unknown word

@@ -69,6 +69,8 @@ class LanguageModel:
         self.keys = keys
         #: The last context is the start of a text; place -1 (rare words) finds 0 there.
         self.counts, self.contexts = np.r_[counts, 0], np.r_[counts, texts, 0]
+        #: Bucket of each context's frequency; rare words share the lowest.
+        self.buckets = np.frexp(self.contexts.astype(float))[1].astype(np.int64)
         self.pairs = self.pair_counts = np.empty(0, dtype=np.int64)
         self.weights = np.full((BUCKETS, 3), 1 / 3)
 
@@ -89,10 +91,6 @@ class LanguageModel:
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
         return np.where(self.pairs[at] == pair, self.pair_counts[at], 0)
 
-    def bucket(self, context: np.ndarray) -> np.ndarray:
-        """Bucket of the contexts' frequency; rare words share the lowest."""
-        return np.frexp(self.contexts[context].astype(float))[1]
-
     def base(self, count):
         """Add-one estimate for a word with this count."""
         return (count + 1) / (self.tokens + self.distinct + 1)
@@ -111,18 +109,20 @@ class LanguageModel:
             self.weights = total / total.sum(axis=1, keepdims=True)
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[list[bytes]]]:
-    """Tokens of some texts at a time."""
-    chunk, size = [], 0
+def _events(model: LanguageModel, batches: Iterator[pa.RecordBatch], size: int
+            ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of contexts and words, about ``size`` tokens at a time."""
+    known = _Places(model.keys)
+    chunk, held = [], 0
     for batch in batches:
         for text in batch["text"]:
-            chunk.append(text_tokens(text.as_py()))
-            size += len(chunk[-1])
-            if size >= CHUNK_TOKENS:
-                yield chunk
-                chunk, size = [], 0
+            chunk.append(model.places(known, text_tokens(text.as_py())))
+            held += len(chunk[-1][1])
+            if held >= size:
+                yield tuple(map(np.concatenate, zip(*chunk)))
+                chunk, held = [], 0
     if chunk:
-        yield chunk
+        yield tuple(map(np.concatenate, zip(*chunk)))
 
 
 def fit(texts: DataFrame) -> tuple[LanguageModel, DataFrame]:
@@ -130,12 +130,16 @@ def fit(texts: DataFrame) -> tuple[LanguageModel, DataFrame]:
     ensure_checkpoint_dir(texts.sparkSession)
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batches):
-            counts = Counter()
-            for words in chunk:
-                counts.update(words)
-            yield pa.RecordBatch.from_pydict({"word": pa.array(map(word_key, counts), pa.int64()),
-                                              "n": pa.array(counts.values(), pa.int64())})
+        counts = Counter()
+        rows = lambda: pa.RecordBatch.from_pydict({"word": pa.array(map(word_key, counts), pa.int64()),
+                                                   "n": pa.array(counts.values(), pa.int64())})
+        for batch in batches:
+            for text in batch["text"]:
+                counts.update(text_tokens(text.as_py()))
+                if len(counts) >= MEMORY // 2:
+                    yield rows()
+                    counts.clear()
+        yield rows()
 
     texts = texts.select("text")
     words = (texts.mapInArrow(count_words, "word long, n long")
@@ -148,9 +152,7 @@ def fit(texts: DataFrame) -> tuple[LanguageModel, DataFrame]:
                           frequent["word"].to_numpy(), frequent["n"].to_numpy())
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Places(model.keys)
-        for chunk in _chunks(batches):
-            context, word = (np.concatenate(x) for x in zip(*(model.places(known, t) for t in chunk)))
+        for context, word in _events(model, batches, CHUNK_TOKENS):
             both = (context >= 0) & (word >= 0)
             pairs = np.sort(model.pair(context[both], word[both]))
             first = np.flatnonzero(np.r_[True, pairs[1:] != pairs[:-1]][:len(pairs)])
@@ -161,17 +163,17 @@ def fit(texts: DataFrame) -> tuple[LanguageModel, DataFrame]:
     model.pairs, model.pair_counts = pairs["pair"].to_numpy(), pairs["n"].to_numpy()
     def delete_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Estimates for each token from all others, as rounded logarithms."""
-        known = _Places(model.keys)
-        for chunk in _chunks(batches):
-            context, word = (np.concatenate(x) for x in zip(*(model.places(known, t) for t in chunk)))
-            count = np.maximum(model.counts[word], 1)
-            base = model.base(count - 1)
-            second = np.maximum(model.seen(context, word) - 1, 0) / np.maximum(model.contexts[context] - 1, 1)
-            with np.errstate(divide="ignore"):
-                steps = [np.clip(np.round(4 * np.log2(x / base)), -200, 200).astype(np.int64) + 200
-                         for x in (second, (count - 1) / max(tokens - 1, 1))]
-            steps[1][word < 0] = 401
-            bins = np.bincount((model.bucket(context) * 402 + steps[0]) * 402 + steps[1])
+        steps = lambda ratio: np.clip(np.round(4 * np.log2(ratio)), -199, 200).astype(np.int64) + 200
+        count = np.maximum(model.counts, 1)
+        base = model.base(count - 1)
+        first = np.where(count > 1, steps(np.maximum(count - 1, 0.5) / max(tokens - 1, 1) / base), 0)
+        first[-1] = 401
+        for context, word in _events(model, batches, CHUNK_TOKENS // 4):
+            pair = model.seen(context, word)
+            second = np.zeros(len(word), dtype=np.int64)
+            kept = np.flatnonzero(pair > 1)
+            second[kept] = steps((pair[kept] - 1) / (model.contexts[context[kept]] - 1) / base[word[kept]])
+            bins = np.bincount((model.buckets[context] * 402 + second) * 402 + first[word])
             found = np.flatnonzero(bins)
             yield pa.RecordBatch.from_pydict({"bin": found, "n": bins[found]})
 
@@ -206,26 +208,33 @@ def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
                       ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64()),
                       ("rare", pa.list_(pa.int64())), ("buckets", pa.list_(pa.int64()))])
 
+    logs = np.log10(model.base(model.counts))
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _Places(model.keys)
         for batch in batches:
-            found = []
-            for text in batch["text"]:
-                tokens = text_tokens(text.as_py())
-                context, word = model.places(known, tokens)
-                bucket = model.bucket(context)
-                rare = np.flatnonzero(word < 0)
-                common = np.flatnonzero(word >= 0)
-                c, w, b = context[common], word[common], bucket[common]
-                count, weights = model.counts[w], model.weights[b]
-                base = model.base(count)
-                chance = (weights[:, 0] * model.seen(c, w) / np.maximum(model.contexts[c], 1)
-                          + weights[:, 1] * count / max(model.tokens, 1) + weights[:, 2] * base)
-                found.append((len(tokens), len(common), np.log10(base).sum(), np.log10(chance).sum(),
-                              [word_key(tokens[i]) for i in rare], bucket[rare]))
-            yield pa.RecordBatch.from_arrays(
-                [batch["row"], batch["doc_id"], batch["held_out"],
-                 *(pa.array([f[k] for f in found], kind.field(k + 3).type) for k in range(6))], schema=kind)
+            for at in range(0, len(batch), 500):
+                part = batch.slice(at, 500)
+                yield pa.RecordBatch.from_arrays([*map(part.column, ("row", "doc_id", "held_out")),
+                                                  *scores(known, part["text"].to_pylist())], schema=kind)
+
+    def scores(known: _Places, texts: list[str | None]) -> Iterator[pa.Array]:
+        tokens = [text_tokens(t) for t in texts]
+        context, word = map(np.concatenate, zip(*(model.places(known, t) for t in tokens)))
+        starts = np.cumsum([0, *map(len, tokens[:-1])])
+        common, bucket = word >= 0, model.buckets[context]
+        count, weights = model.counts[word], model.weights[bucket]
+        chance = (weights[:, 0] * model.seen(context, word) / np.maximum(model.contexts[context], 1)
+                  + weights[:, 1] * count / max(model.tokens, 1) + weights[:, 2] * model.base(count))
+        yield pa.array(map(len, tokens), pa.int64())
+        yield pa.array(np.add.reduceat(common.astype(np.int64), starts))
+        for values in (logs[word], np.log10(chance)):
+            yield pa.array(np.add.reduceat(np.where(common, values, 0.0), starts))
+        rare = np.flatnonzero(~common)
+        ends = pa.array(np.searchsorted(rare, np.r_[starts, len(word)]).astype(np.int32))
+        flat = [w for t in tokens for w in t]
+        for values in ([word_key(flat[i]) for i in rare], bucket[rare]):
+            yield pa.ListArray.from_arrays(ends, pa.array(values, pa.int64()))
 
     scored = (rows.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text", "held_out")
               .mapInArrow(score, "row long, doc_id long, held_out boolean, n_tokens long, n_known long, "
