@@ -6,7 +6,7 @@ task does not leave a partial copy.  Rows carry the micro-batch id: before a
 batch is written its id's rows are deleted, so a batch replayed after a crash
 replaces itself instead of inserting twice.  Plain inserts otherwise: nothing
 is updated or merged.  Repeated deliveries are removed upstream
-(``streaming.jobs.once_per_key``).
+(``streaming.deliveries``).
 """
 
 from __future__ import annotations

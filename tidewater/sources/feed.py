@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.text import split_tokens
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+#: The whole field; ``$`` would also match before a line end.
+INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 
 
 def parse_columns(value: Column | str = "value") -> dict[str, Column]:

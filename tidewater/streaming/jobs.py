@@ -11,19 +11,9 @@ from tidewater.session import scratch_path
 from tidewater.sources import topics
 from tidewater.sources.feed import split_parsed
 from tidewater.streaming import tables as versioned
+from tidewater.streaming.deliveries import batch_files, first_deliveries, read_batches
 from tidewater.streaming.runner import run_available, stream_path, stream_table
 
-#: How far apart in arrival time repeated deliveries may be; bounds the
-#: deduplication state.
-DUPLICATE_HORIZON = "10 minutes"
-
-
-def once_per_key(stream: DataFrame, key: str, arrival: str,
-                 horizon: str = DUPLICATE_HORIZON) -> DataFrame:
-    """Drop repeated deliveries of ``key`` with state bounded by arrival time."""
-    return stream.withWatermark(arrival, horizon).dropDuplicatesWithinWatermark([key])
-
-
 # -- reading the topic ---------------------------------------------------------------
 
 def consume_topic(spark: SparkSession, topic: DataFrame, out: str) -> DataFrame:
@@ -52,11 +42,11 @@ def consume_committed_only(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- deduplication, SQL and upserts on the readings stream ---------------------------
 
 def dedup_stream(spark: SparkSession, stream: DataFrame, out: str) -> DataFrame:
-    deduped = once_per_key(stream, "seq", "arrival_time")
-    writer = deduped.writeStream.format("parquet").option("path", f"{out}/data")
-    run_available(writer, f"{out}/checkpoint")
-    return spark.read.schema(
-        "seq bigint, id string, ts bigint, vc int, arrival_time timestamp").parquet(f"{out}/data")
+    """Write each reading of ``stream`` once to ``{out}/data`` and return that table."""
+    write = first_deliveries(f"{out}/seen", "seq", "arrival_time", batch_files(f"{out}/data"))
+    run_available(stream.writeStream.foreachBatch(write), f"{out}/checkpoint")
+    return read_batches(spark, f"{out}/data",
+                        "seq bigint, id string, ts bigint, vc int, arrival_time timestamp")
 
 
 def dedup_readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,16 +56,19 @@ def dedup_readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                         scratch_path(spark, "dedup-readings"))
 
 
-def stream_sql_append(spark: SparkSession, data_dir: str, view: str = "readings_stream") -> DataFrame:
+def select_readings(spark: SparkSession, stream: DataFrame, out: str,
+                    view: str = "readings_stream") -> DataFrame:
+    """SQL over ``stream`` registered as ``view``: readings with ts above 2, each once."""
+    stream.createOrReplaceTempView(view)
+    selected = spark.sql(f"SELECT seq, id, ts, vc, arrival_time FROM {view} WHERE ts > 2")
+    return dedup_stream(spark, selected, out).drop("arrival_time")
+
+
+def stream_sql_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """SQL over the readings stream registered as a view: readings with ts
     above 2, appended as they arrive."""
-    stream_table(spark, data_dir, "sensor_readings").createOrReplaceTempView(view)
-    selected = spark.sql(f"SELECT seq, id, ts, vc, arrival_time FROM {view} WHERE ts > 2")
-    out = scratch_path(spark, "stream-sql")
-    writer = (once_per_key(selected, "seq", "arrival_time").drop("arrival_time")
-              .writeStream.outputMode("append").format("parquet").option("path", f"{out}/data"))
-    run_available(writer, f"{out}/checkpoint")
-    return spark.read.schema("seq bigint, id string, ts bigint, vc int").parquet(f"{out}/data")
+    return select_readings(spark, stream_table(spark, data_dir, "sensor_readings"),
+                           scratch_path(spark, "stream-sql"))
 
 
 TOTALS_SCHEMA = "id string, n bigint, total bigint, last_seq bigint"
@@ -92,10 +85,10 @@ def merge_totals(previous: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def upsert_totals(spark: SparkSession, stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
-    kept = (once_per_key(stream, "seq", "arrival_time")
-            .where(F.col("id").isNotNull() & F.col("vc").isNotNull()))
-    writer = kept.writeStream.foreachBatch(versioned.merge_batch(table, TOTALS_SCHEMA, merge_totals))
-    run_available(writer, checkpoint)
+    kept = stream.where(F.col("id").isNotNull() & F.col("vc").isNotNull())
+    merge = versioned.merge_batch(table, TOTALS_SCHEMA, merge_totals)
+    write = first_deliveries(f"{table}-seen", "seq", "arrival_time", merge)
+    run_available(kept.writeStream.foreachBatch(write), checkpoint)
     return versioned.read_latest(spark, table, TOTALS_SCHEMA)
 
 
@@ -142,15 +135,16 @@ def word_count_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relay(spark: SparkSession, topic: DataFrame, out: str) -> DataFrame:
     """Copy records to a target topic log once each, across restarts: source
-    progress is checkpointed, repeats are dropped by source offset and the
-    file sink commits each micro-batch atomically."""
-    records = once_per_key(topic, "offset", "ingest_time").select(
-        F.col("offset").alias("source_offset"), "partition", "key",
-        F.encode("value", "UTF-8").alias("value"))
-    writer = records.writeStream.format("parquet").option("path", f"{out}/topic")
-    run_available(writer, f"{out}/checkpoint")
-    return spark.read.schema("source_offset bigint, partition int, key binary, value binary") \
-        .parquet(f"{out}/topic")
+    progress is checkpointed, repeats are told by source offset, and a
+    micro-batch that runs again replaces what it wrote."""
+    records = topic.select(F.col("offset").alias("source_offset"), "partition", "key",
+                           F.encode("value", "UTF-8").alias("value"), "ingest_time")
+    target = batch_files(f"{out}/topic")
+    write = first_deliveries(f"{out}/seen", "source_offset", "ingest_time",
+                             lambda rows, batch_id: target(rows.drop("ingest_time"), batch_id))
+    run_available(records.writeStream.foreachBatch(write), f"{out}/checkpoint")
+    return read_batches(spark, f"{out}/topic",
+                        "source_offset bigint, partition int, key binary, value binary")
 
 
 def relay_feed_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,9 +159,6 @@ def write_buckets(out: str) -> callable:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("batch", F.lit(batch_id)).persist()
-        if rows.isEmpty():
-            rows.unpersist()
-            return
         (rows.select(F.col("value"), "bucket", "batch").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "batch")
          .text(f"{out}/lines"))
@@ -186,6 +177,8 @@ def read_buckets(spark: SparkSession, out: str) -> DataFrame:
     text in one batch and bucket are interchangeable, so the pairing is exact.
     """
     from pyspark.sql import Window
+    if not versioned.path_exists(spark, f"{out}/lines"):
+        return spark.createDataFrame([], "offset bigint, bucket string, line string")
     lines = (spark.read.text(f"{out}/lines").withColumnRenamed("value", "line")
              .withColumn("batch", F.col("batch").cast("long")))
     index = spark.read.parquet(f"{out}/index").withColumn("batch", F.col("batch").cast("long"))
@@ -195,14 +188,18 @@ def read_buckets(spark: SparkSession, out: str) -> DataFrame:
     return lines.join(index, grp + ["_k"]).select("offset", "bucket", "line")
 
 
+def bucket_stream(spark: SparkSession, topic: DataFrame, out: str) -> DataFrame:
+    """Write each line of ``topic`` once to a text file of its arrival hour."""
+    feed = topic.withColumn("bucket", utc_hour_bucket(F.unix_micros("ingest_time")))
+    write = first_deliveries(f"{out}/seen", "offset", "ingest_time", write_buckets(out))
+    run_available(feed.writeStream.foreachBatch(write), f"{out}/checkpoint")
+    return read_buckets(spark, out)
+
+
 def bucketed_file_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed lines written as UTF-8 text files into hourly folders by arrival
     hour, each record once; returns the files read back."""
-    out = scratch_path(spark, "buckets")
-    feed = once_per_key(stream_table(spark, data_dir, "sensor_feed"), "offset", "ingest_time")
-    feed = feed.withColumn("bucket", utc_hour_bucket(F.unix_micros("ingest_time")))
-    run_available(feed.writeStream.foreachBatch(write_buckets(out)), f"{out}/checkpoint")
-    return read_buckets(spark, out)
+    return bucket_stream(spark, stream_table(spark, data_dir, "sensor_feed"), scratch_path(spark, "buckets"))
 
 
 # -- ingest with quarantine --------------------------------------------------------------
@@ -210,24 +207,17 @@ def bucketed_file_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_stream(spark: SparkSession, topic: DataFrame, out: str):
     """Parse the topic into ``{out}/readings`` and ``{out}/quarantine``; both
     written per micro-batch (idempotent on replay), records once per offset."""
-    records = once_per_key(topic, "offset", "ingest_time")
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        if batch.isEmpty():
-            batch.unpersist()
-            return
         good, bad = split_parsed(batch)
-        good.write.mode("overwrite").parquet(f"{out}/readings/batch={batch_id}")
-        bad.write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
-        batch.unpersist()
+        batch_files(f"{out}/readings")(good, batch_id)
+        batch_files(f"{out}/quarantine")(bad, batch_id)
 
-    run_available(records.writeStream.foreachBatch(write), f"{out}/checkpoint")
-    good = spark.read.schema("offset bigint, partition int, id string, ts bigint, vc int, "
-                             "ingest_time timestamp").parquet(f"{out}/readings")
-    bad = spark.read.schema("offset bigint, partition int, value string, reason string, "
-                            "ingest_time timestamp").parquet(f"{out}/quarantine")
-    return good.drop("batch"), bad.drop("batch")
+    write = first_deliveries(f"{out}/seen", "offset", "ingest_time", write)
+    run_available(topic.writeStream.foreachBatch(write), f"{out}/checkpoint")
+    return (read_batches(spark, f"{out}/readings", "offset bigint, partition int, id string, ts bigint, "
+                                                   "vc int, ingest_time timestamp"),
+            read_batches(spark, f"{out}/quarantine", "offset bigint, partition int, value string, "
+                                                     "reason string, ingest_time timestamp"))
 
 
 # -- SQL statements of the same results, used as test references ---------------------
@@ -256,8 +246,8 @@ def streaming_topn(spark: SparkSession, stream: DataFrame, out: str, flush: bool
     """Run the windowed top-2 ranker over ``stream`` (see :mod:`streaming.topn`)."""
     from tidewater.streaming.topn import WindowRanker
     ranker = WindowRanker(f"{out}/state", f"{out}/ranks")
-    deduped = once_per_key(stream, "seq", "arrival_time")
-    run_available(deduped.writeStream.foreachBatch(ranker), f"{out}/checkpoint")
+    write = first_deliveries(f"{out}/seen", "seq", "arrival_time", ranker)
+    run_available(stream.writeStream.foreachBatch(write), f"{out}/checkpoint")
     if flush:
         ranker.flush(spark)
     return ranker.read(spark)
@@ -311,8 +301,8 @@ def watermark_windows_stream(spark: SparkSession, stream: DataFrame, out: str, d
     watermark trails the largest event time by ``delay`` seconds."""
     from tidewater.streaming.watermark import WatermarkWindows
     job = WatermarkWindows(f"{out}/state", f"{out}/windows", 10, delay)
-    deduped = once_per_key(stream, "seq", "arrival_time")
-    run_available(deduped.writeStream.foreachBatch(job), f"{out}/checkpoint")
+    write = first_deliveries(f"{out}/seen", "seq", "arrival_time", job)
+    run_available(stream.writeStream.foreachBatch(write), f"{out}/checkpoint")
     if flush:
         job.flush(spark)
     return job.read(spark), job.dropped(spark)

@@ -7,8 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidewater.sources.tables import SCHEMAS, table_path
 
-#: Seconds a run over the available input may take before it is stopped.
-RUN_TIMEOUT = 1800
+#: Input of one micro-batch at most, unless it is limited by files.
+BATCH_BYTES = 64 << 30
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
@@ -20,22 +20,20 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
 
 def stream_path(spark: SparkSession, path: str, schema: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files under ``path`` (a folder or a glob) read as a stream."""
+    """Parquet files under ``path`` (a folder or a glob) read as a stream.
+
+    A backlog is taken in micro-batches of :data:`BATCH_BYTES`, or of
+    ``max_files_per_trigger`` files.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+        return reader.option("maxFilesPerTrigger", str(max_files_per_trigger)).parquet(path)
+    return reader.option("maxBytesPerTrigger", str(BATCH_BYTES)).parquet(path)
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str,
-                  timeout: int = RUN_TIMEOUT) -> StreamingQuery:
-    """Process everything available now, then stop (an incremental run)."""
+def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    """Process everything available now, however long it takes, then stop."""
     query = (writer.option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
-    finished = query.awaitTermination(timeout)
-    if not finished:
-        query.stop()
-        raise TimeoutError(f"stream did not finish within {timeout} s")
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
+    query.awaitTermination()
     return query

@@ -22,7 +22,7 @@ def jump_alerts_stream(stream: DataFrame, limit: int = 10, initial: int = 0) ->
     """Alerts when a sensor's level moves by more than ``limit`` from its
     previous reading; the state is the previous level (``initial`` at first).
     Rows repeated across micro-batches must be removed before (see
-    ``streaming.jobs.once_per_key``)."""
+    ``streaming.deliveries``)."""
     kept = stream.where("id IS NOT NULL AND vc IS NOT NULL").select("seq", "id", "vc")
 
     def step(key, batches, state):

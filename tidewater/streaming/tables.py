@@ -23,6 +23,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever store holds it."""
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath)
+
+
 def versions(spark: SparkSession, table: str) -> list[int]:
     """Complete versions of ``table``, oldest first."""
     fs, root = _fs(spark, table)
