@@ -1,6 +1,7 @@
 import pytest
 
 from tests.helpers import assert_same, duck
+from tidewater.session import scratch_path
 from tidewater.plans import joins
 
 CASES = [
@@ -39,7 +40,8 @@ def test_late_rows_example(spark, tmp_path):
     flow["n"] = flow["n"].astype("int32")
     level.to_parquet(tmp_path / "sensor_readings.parquet")
     flow.to_parquet(tmp_path / "flow_readings.parquet")
-    pairs, late_l, late_f = joins.interval_join_with_late_outputs(spark, str(tmp_path))
+    pairs, late_l, late_f = joins.interval_join_with_late_outputs(
+        spark, str(tmp_path), scratch_path(spark, "late-rows"))
     assert sorted((r.level_ts, r.flow_ts) for r in pairs.collect()) == [(8, 7), (8, 10), (10, 10)]
     assert [r.ts for r in late_l.collect()] == [5]
     assert [r.ts for r in late_f.collect()] == [6]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import joins, prefix
 from tidewater.plans._common import distinct_readings
+from tidewater.session import scratch_path
 from tidewater.sources import tables
 
 _PAIR_COLUMNS = ["level_seq", "flow_seq", "id", "level_ts", "flow_ts", "vc", "n"]
@@ -95,30 +96,33 @@ def late_marked_sides(spark: SparkSession, data_dir: str, delay: int = 3) -> Dat
             .drop("_ml", "_mr"))
 
 
-def interval_join_with_late_outputs(spark: SparkSession, data_dir: str, lower: int = -2,
+def interval_join_with_late_outputs(spark: SparkSession, data_dir: str, out: str, lower: int = -2,
                                     upper: int = 2, delay: int = 3):
     """``(pairs, late_level, late_flow)``: the interval join of on-time rows
-    and the two side outputs of late rows (null ids are left out of all three)."""
-    marked = late_marked_sides(spark, data_dir, delay).where(F.col("id").isNotNull())
-    on_time = marked.where(~F.col("late"))
-    level = on_time.where(F.col("side") == "L").select(
-        F.col("seq").alias("level_seq"), "id", F.col("ts").alias("level_ts"),
-        F.col("value").alias("vc"))
-    flow = on_time.where(F.col("side") == "R").select(
-        F.col("seq").alias("flow_seq"), "id", F.col("ts").alias("flow_ts"),
-        F.col("value").alias("n"))
+    and the two side outputs of late rows (null ids are left out of all three).
+
+    The marked rows are written to ``out`` once, each side's late rows in a
+    folder of their own, and the join reads the rest from there.
+    """
+    (late_marked_sides(spark, data_dir, delay).where(F.col("id").isNotNull())
+     .select("seq", "id", "ts", "value", "watermark", "late", "side")
+     .write.partitionBy("late", "side").parquet(out))
+    marked = spark.read.schema("seq bigint, id string, ts bigint, value int, watermark bigint, "
+                               "late boolean, side string").parquet(out)
+    on_time, late = marked.where("NOT late"), marked.where("late")
+    level = on_time.where("side = 'L'").select(
+        F.col("seq").alias("level_seq"), "id", F.col("ts").alias("level_ts"), F.col("value").alias("vc"))
+    flow = on_time.where("side = 'R'").select(
+        F.col("seq").alias("flow_seq"), "id", F.col("ts").alias("flow_ts"), F.col("value").alias("n"))
     pairs = joins.interval_join(level, flow, "id", "level_ts", "flow_ts", lower, upper)
-    late = marked.where(F.col("late"))
-    late_level = late.where(F.col("side") == "L").select(
-        "seq", "id", "ts", F.col("value").alias("vc"), "watermark")
-    late_flow = late.where(F.col("side") == "R").select(
-        "seq", "id", "ts", F.col("value").alias("n"), "watermark")
+    late_level = late.where("side = 'L'").select("seq", "id", "ts", F.col("value").alias("vc"), "watermark")
+    late_flow = late.where("side = 'R'").select("seq", "id", "ts", F.col("value").alias("n"), "watermark")
     return pairs.select(*_PAIR_COLUMNS), late_level, late_flow
 
 
 def interval_join_with_late(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interval join of level and flow readings that diverts late rows."""
-    return interval_join_with_late_outputs(spark, data_dir)[0]
+    return interval_join_with_late_outputs(spark, data_dir, scratch_path(spark, "late-join"))[0]
 
 
 INTERVAL_JOIN_WITH_LATE_SQL = """

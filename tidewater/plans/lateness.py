@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import lateness, prefix
 from tidewater.plans.topn import rank_levels
+from tidewater.session import scratch_path
 from tidewater.sources import tables
 
 WINDOW = 10
@@ -52,10 +53,31 @@ def watermark_windows(spark: SparkSession, data_dir: str, delay: int, size: int
     return out, dropped
 
 
+def store_watermark_windows(spark: SparkSession, data_dir: str, out: str, delay: int = DELAY,
+                            size: int = WINDOW) -> DataFrame:
+    """Write each sensor's windows and their dropped readings to ``out`` in one pass.
+
+    Returns the stored table ``(id, window_start, window_end, n, sum_vc,
+    dropped)``.  ``dropped`` counts the readings that came after the window
+    had fired; a window may have nothing else.
+    """
+    s = lateness.window_status(_readings_with_prior(spark, data_dir), size, delay)
+    on_time = F.col("status") == "on_time"
+    level = F.when(on_time & F.col("id").isNotNull(), F.col("vc").cast("long"))
+    (s.groupBy("id", "window_start")
+     .agg(F.count(level).alias("n"), F.sum(level).alias("sum_vc"),
+          F.count(F.when(~on_time, 1)).alias("dropped"))
+     .withColumn("window_end", F.col("window_start") + size).write.parquet(out))
+    return spark.read.schema("id string, window_start bigint, window_end bigint, n bigint, "
+                             "sum_vc bigint, dropped bigint").parquet(out)
+
+
 def watermark_windows_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
     """10-second windows per sensor closed by a watermark 3 s behind the
-    largest event time; readings arriving after their window fired are dropped."""
-    return watermark_windows(spark, data_dir, DELAY)[0]
+    largest event time; readings arriving after their window fired are dropped
+    and counted (see :func:`store_watermark_windows`)."""
+    stored = store_watermark_windows(spark, data_dir, scratch_path(spark, "watermark-windows"))
+    return stored.where("n > 0").drop("dropped")
 
 
 def watermark_windows_monotonic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,22 +100,29 @@ WATERMARK_WINDOWS_BOUNDED_SQL = _watermark_sql(DELAY)
 WATERMARK_WINDOWS_MONOTONIC_SQL = _watermark_sql(0)
 
 
-def late_output_split(spark: SparkSession, data_dir: str, size: int = WINDOW,
-                      delay: int = DELAY, allowed: int = LATENESS):
-    """``(windows, late)``: window aggregates of the readings whose window was
-    still open, and the readings that arrived after it closed."""
-    s = lateness.window_status(_readings_with_prior(spark, data_dir), size, delay, allowed)
-    s = s.where(F.col("id").isNotNull() & F.col("vc").isNotNull())
-    late = s.where(F.col("status") == "closed").select("seq", "id", "ts", "vc", "window_start")
-    main = (s.where(F.col("status") != "closed").groupBy("id", "window_start")
-            .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("vc").cast("long")).alias("sum_vc")))
-    return main, late
+def store_late_output(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """Write the readings once, late and other ones apart, and the windows of the others.
+
+    Returns ``(windows, late)`` as stored in ``out``.
+    """
+    s = lateness.window_status(_readings_with_prior(spark, data_dir), WINDOW, DELAY, LATENESS)
+    (s.where(F.col("id").isNotNull() & F.col("vc").isNotNull())
+     .select("seq", "id", "ts", "vc", "window_start", (F.col("status") == "closed").alias("late"))
+     .write.partitionBy("late").parquet(f"{out}/readings"))
+    routed = spark.read.schema("seq bigint, id string, ts bigint, vc int, window_start bigint, "
+                               "late boolean").parquet(f"{out}/readings")
+    (routed.where("NOT late").groupBy("id", "window_start")
+     .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("vc").cast("long")).alias("sum_vc"))
+     .write.parquet(f"{out}/windows"))
+    windows = spark.read.schema("id string, window_start bigint, n bigint, sum_vc bigint").parquet(f"{out}/windows")
+    return windows, routed.where("late").drop("late")
 
 
 def window_late_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings that arrived after their 10-second window closed (3 s delay,
-    2 s allowed lateness), routed to their own output."""
-    return late_output_split(spark, data_dir)[1]
+    2 s allowed lateness), routed to their own output; the others are
+    aggregated into the main one."""
+    return store_late_output(spark, data_dir, scratch_path(spark, "late-output"))[1]
 
 
 WINDOW_LATE_OUTPUT_SQL = f"""
