@@ -176,7 +176,10 @@ def archived_pages(pages: DataFrame, path: str) -> DataFrame:
     See :func:`write_archives` and :func:`resolve_revisits`.
     """
     write_archives(pages, path)
-    captures = assemble_captures(read_archives(pages.sparkSession, path)).select(
+    # archives are read once, and of pages only length and digest go on
+    records = read_archives(pages.sparkSession, path).withColumn(
+        "payload", F.when(~F.col("type").isin("response", "revisit"), F.col("payload"))).checkpoint()
+    captures = assemble_captures(records).select(
         "response.record_id", "response.refers_to", "response.payload_bytes", "response.payload_digest",
         F.regexp_extract(F.col("metadata")[0]["payload"].cast("string"), r"page-id: (-?\d+)", 1)
         .try_cast("long").alias("page_id"))
