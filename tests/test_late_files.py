@@ -73,3 +73,8 @@ def test_empty_feed(spark, tmp_path):
 def test_line_end_in_a_number_is_rejected(spark):
     rows = spark.createDataFrame([("s1,1,2",), ("s1,1,2\r",), ("s1,1\n,2",)], "value string")
     assert [r.reason is None for r in parse_records(rows).collect()] == [True, False, False]
+
+
+def test_store_uri(spark, tmp_path):
+    from tidewater.sinks.writers import store_uri
+    assert store_uri(spark, str(tmp_path)) == store_uri(spark, f"file:{tmp_path}") == f"file://{tmp_path}"

@@ -8,19 +8,26 @@ from pyspark.sql import functions as F
 from tidewater.operators import partitioning
 from tidewater.sources import tables
 
+#: Partitions of the modulo rule.
 PARTITIONS = 8
 
 
+def session_partitions(spark: SparkSession) -> int:
+    """As many partitions as the session's shuffles have."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def repartition_by_sensor(spark: SparkSession, data_dir: str,
-                          partitions: int = PARTITIONS) -> DataFrame:
+                          partitions: int | None = None) -> DataFrame:
     """All readings, with every sensor's rows in one partition."""
-    return partitioning.by_key(tables.readings(spark, data_dir), ["id"], partitions)
+    return partitioning.by_key(tables.readings(spark, data_dir), ["id"],
+                               partitions or session_partitions(spark))
 
 
-def repartition_balanced(spark: SparkSession, data_dir: str, partitions: int = PARTITIONS,
+def repartition_balanced(spark: SparkSession, data_dir: str, partitions: int | None = None,
                          mode: str = "round_robin", seed: int = 7) -> DataFrame:
     """All readings spread evenly: exact round-robin, or seeded hash placement."""
-    df = tables.readings(spark, data_dir)
+    df, partitions = tables.readings(spark, data_dir), partitions or session_partitions(spark)
     if mode == "round_robin":
         return partitioning.round_robin(df, partitions)
     return partitioning.seeded_random(df, partitions, seed, ["seq"])

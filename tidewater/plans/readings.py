@@ -10,7 +10,7 @@ from tidewater.operators import routing
 from tidewater.plans._common import distinct_flows, distinct_readings
 from tidewater.session import scratch_path
 from tidewater.sinks.files import write_table
-from tidewater.sinks.writers import JsonLinesWriter, write_partitions
+from tidewater.sinks.writers import JsonLinesWriter, store_uri, write_partitions
 from tidewater.sources import tables
 
 
@@ -241,10 +241,9 @@ def partition_writer_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     to the same store.
     """
     out = scratch_path(spark, "partition-writer")
-    if out.startswith("/"):
-        out = "file://" + out
+    target = store_uri(spark, out)
     r = distinct_readings(spark, data_dir, ["seq", "id", "ts", "vc"])
-    write_partitions(r, lambda: JsonLinesWriter(out))
+    write_partitions(r, lambda: JsonLinesWriter(target))
     return spark.read.schema("seq bigint, id string, ts bigint, vc int").json(out)
 
 

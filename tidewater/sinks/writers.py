@@ -12,7 +12,7 @@ import json
 import uuid
 
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 class JsonLinesWriter:
@@ -52,6 +52,19 @@ class JsonLinesWriter:
                 self._fs.delete_file(self._tmp)
 
 
+def store_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as a URI that Arrow's file systems open.
+
+    A path without a scheme is on the cluster's default store, as it is for
+    Spark; S3 is named ``s3`` here whatever Hadoop calls its connector.
+    """
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    scheme, _, rest = store.makeQualified(hadoop_path).toString().partition(":")
+    scheme = "s3" if scheme in ("s3a", "s3n") else scheme
+    return f"{scheme}://{rest}" if not rest.startswith("//") else f"{scheme}:{rest}"
+
+
 def write_partitions(df: DataFrame, writer_factory, epoch_id: int = 0) -> None:
     """Batch write: one writer per task, opened before its rows, closed after."""
 
