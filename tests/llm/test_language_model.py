@@ -29,15 +29,46 @@ def check_base(rows, got):
                   for r in got) == want
 
 
-@pytest.mark.parametrize("table_rows, gain", [(1 << 22, 1.0), (3000, 0.99)])
-def test_documents(spark, data_dir, monkeypatch, table_rows, gain):
-    """With few pairs in the tables the model comes close to the base; with all it is better."""
-    monkeypatch.setattr(lm, "TABLE_ROWS", table_rows)
+def check_scores(spark, docs, monkeypatch, *sizes):
+    """Scores equal those of plain counts under the same mixture weights."""
+    monkeypatch.setattr(lm, "CHUNK_TOKENS", sizes[0])
+    monkeypatch.setattr(lm, "GROUP_KEYS", sizes[1])
+    rows = [(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()]
+    learned = [(i is None or crc32(str(i).encode()) % 7 != 2, plain_tokens(t)) for i, t in rows]
+    words = Counter(w for known, t in learned if known for w in t)
+    pairs = Counter(p for known, t in learned if known for p in zip([None, *t], t))
+    chunks = lm.gather_chunks(docs.select("doc_id", "text", (~F.coalesce(F.expr(LEARNED), F.lit(True))).alias("held_out"))).checkpoint()
+    model = lm.fit(chunks, lm.count_ngrams(chunks))
+    assert (model.tokens, model.distinct) == (sum(words.values()), len(words))
+
+    def chances(context, following):
+        return model.chance(*(np.array(x) for x in ([pairs[context, w] for w in following],
+                                                    [words[context]] * len(following), [words[w] for w in following])))
+
+    for context in [*list(words)[:20], "a word of no text"]:
+        assert math.isclose(chances(context, [*words, "a word of no text"]).sum(), 1)
+    want = sorted((str(i), round(sum(float(np.log10(chances(c, [w])[0])) for c, w in zip([None, *t], t)), 6))
+                  for (i, _), (_, t) in zip(rows, learned))
+    got = lm.score_texts(docs, F.expr(LEARNED)).collect()
+    for (doc_id, score), (want_id, want_score) in zip(sorted((str(r.doc_id), r.score) for r in got), want, strict=True):
+        assert doc_id == want_id and math.isclose(score, want_score, abs_tol=1e-5)
+    check_base(rows, got)
+    return got
+
+
+@pytest.mark.parametrize("sizes", [(1 << 20, 1 << 21), (500, 300)])
+def test_documents(spark, data_dir, monkeypatch, sizes):
+    """Whole tables and many small chunks and groups give the same; held-out texts gain by the model."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").limit(300)
+    check_scores(spark, docs, monkeypatch, *sizes)
+
+
+def test_held_out_texts_are_likelier_than_by_single_words(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     got = lm.score_texts(docs, F.expr(LEARNED)).collect()
     check_base([(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()], got)
     held_out = [r for r in got if r.held_out]
-    assert sum(r.score for r in held_out) * gain > sum(r.base_score for r in held_out)
+    assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
 def test_odd_rows(spark):
@@ -48,19 +79,3 @@ def test_odd_rows(spark):
     got = lm.score_texts(docs, F.lit(False)).collect()
     assert len(got) == len(rows) and all(r.n_known == 0 and r.score <= 0 for r in got)
     assert lm.score_texts(docs.where("false"), F.expr(LEARNED)).count() == 0
-
-
-def test_chances_add_up_to_one(spark):
-    texts = spark.createDataFrame([("a b a c",), ("b b a",), ("c a b d",)], "text string")
-    model, _ = lm.fit(texts)
-    assert np.allclose(model.weights.sum(axis=1), 1)
-    known = len(model.keys)
-    for context in range(known + 1):
-        word = np.arange(known)
-        at = np.full(known, context)
-        weights = model.weights[model.buckets[at]]
-        chance = (weights[:, 0] * model.seen(at, word) / model.contexts[context]
-                  + weights[:, 1] * model.counts[word] / model.tokens + weights[:, 2] * model.base(model.counts[word]))
-        rest = weights[0, 2] * model.base(0)  # for one unknown word
-        if model.keys[min(context, known - 1)] != lm.word_key(b"") or context == known:
-            assert math.isclose(chance.sum() + rest, 1)

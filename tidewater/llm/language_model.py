@@ -1,8 +1,14 @@
-"""Scores texts with a bigram model smoothed by deleted interpolation."""
+"""Scores texts with a bigram model smoothed by deleted interpolation.
+
+Texts are gathered into chunks of many tokens.  A chunk asks for the counts of
+the distinct words and word pairs that it holds, once each, so frequent words
+cost no more than rare ones; the counts come back to the chunk in the order in
+which it asked.  No task ever needs the whole table of words or pairs.
+"""
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,18 +19,15 @@ from pyspark.sql import functions as F
 
 from tidewater.session import ensure_checkpoint_dir
 
-#: Words, and pairs of words, seen at least once in this many tokens are sent
-#: to every task, so there can be no more of either.  The counts of rarer words
-#: are joined; rarer pairs are left to the lower orders.
-TABLE_ROWS = 1 << 22
+#: Tokens in one chunk; a longer text has a chunk of its own.
+CHUNK_TOKENS = 1 << 20
+#: Words or pairs whose counts are added up in one group, on average.
+GROUP_KEYS = 1 << 21
 #: Buckets of context frequency, one for each power of two.
 BUCKETS = 48
-#: Tokens counted at a time inside a task.
-CHUNK_TOKENS = 2_000_000
-#: Words remembered in each task at most; a full memory starts anew.
-MEMORY = 1_000_000
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _END = b""
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 _ROUNDS = 100
 
 
@@ -35,66 +38,33 @@ def text_tokens(text: str | None) -> list[bytes]:
     return found
 
 
-def word_key(word: bytes) -> int:
-    """64-bit hash that stands for a word in all tables, signed."""
-    return xxhash.xxh64_intdigest(word) - (1 << 63)
-
-
-class _Places(dict):
-    """Maps words to their place in a sorted table of frequent words, or to -1."""
-
-    def __init__(self, keys: np.ndarray):
-        super().__init__()
-        self.keys = keys
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= MEMORY:
-            self.clear()
-        key = word_key(word)
-        at = int(np.searchsorted(self.keys, key))
-        self[word] = found = at if at < len(self.keys) and self.keys[at] == key else -1
-        return found
-
-
 class LanguageModel:
-    """Counts of frequent words and pairs, and one set of mixture weights for each bucket.
+    """Totals of the learned texts and one set of mixture weights for each bucket.
 
     The chance of a word after a context is ``w2 * pair / context + w1 * word
     / tokens + w0 * base``: the maximum-likelihood estimates of both orders,
     and an add-one estimate that leaves something for unknown words.
     """
 
-    def __init__(self, tokens: int, distinct: int, texts: int, keys: np.ndarray, counts: np.ndarray):
+    def __init__(self, tokens: int, distinct: int):
         self.tokens, self.distinct = tokens, distinct
-        self.keys = keys
-        #: The last context is the start of a text; place -1 (rare words) finds 0 there.
-        self.counts, self.contexts = np.r_[counts, 0], np.r_[counts, texts, 0]
-        #: Bucket of each context's frequency; rare words share the lowest.
-        self.buckets = np.frexp(self.contexts.astype(float))[1].astype(np.int64)
-        self.pairs = self.pair_counts = np.empty(0, dtype=np.int64)
-        self.weights = np.full((BUCKETS, 3), 1 / 3)
-
-    def places(self, known: _Places, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Places of a text's contexts and words."""
-        word = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
-        return np.r_[len(self.keys), word[:-1]], word
-
-    def pair(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """Key of each pair; both words must be frequent."""
-        return context * len(self.counts) + word
-
-    def seen(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """Count of each pair, 0 for rare ones."""
-        if not len(self.pairs):
-            return np.zeros(len(word), dtype=np.int64)
-        pair = np.where((context >= 0) & (word >= 0), self.pair(context, word), -1)
-        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-        return np.where(self.pairs[at] == pair, self.pair_counts[at], 0)
-
-    def base(self, count):
+        self.weights = np.full((BUCKETS, 3), 1 / 3) if tokens else np.tile([0.0, 0.0, 1.0], (BUCKETS, 1))
+
+    @staticmethod
+    def bucket(context: np.ndarray) -> np.ndarray:
+        """Bucket of each context's count; unknown contexts have the first for themselves."""
+        return np.minimum(np.frexp(context.astype(float))[1], BUCKETS - 1).astype(np.int64)
+
+    def base(self, count: np.ndarray) -> np.ndarray:
         """Add-one estimate for a word with this count."""
         return (count + 1) / (self.tokens + self.distinct + 1)
 
+    def chance(self, pair: np.ndarray, context: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Chance of words from the counts of the pair, the context and the word."""
+        second, first, base = self.weights[self.bucket(context)].T
+        return (second * pair / np.maximum(context, 1) + first * word / max(self.tokens, 1)
+                + base * self.base(word))
+
     def fit_weights(self, bucket: np.ndarray, second: np.ndarray, first: np.ndarray, events: np.ndarray) -> None:
         """Expectation-maximisation for each bucket on deleted estimates.
 
@@ -107,91 +77,149 @@ class LanguageModel:
             share *= (events / share.sum(axis=1))[:, None]
             total = np.stack([np.bincount(bucket, s, BUCKETS) for s in share.T], axis=1) + 1e-3
             self.weights = total / total.sum(axis=1, keepdims=True)
+        # after an unknown word only the lower orders say anything
+        self.weights[0] = self.weights[1] * [0, 1, 1] / self.weights[1, 1:].sum()
 
 
-def _events(model: LanguageModel, batches: Iterator[pa.RecordBatch], size: int
-            ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Places of contexts and words, about ``size`` tokens at a time."""
-    known = _Places(model.keys)
-    chunk, held = [], 0
-    for batch in batches:
-        for text in batch["text"]:
-            chunk.append(model.places(known, text_tokens(text.as_py())))
-            held += len(chunk[-1][1])
-            if held >= size:
-                yield tuple(map(np.concatenate, zip(*chunk)))
-                chunk, held = [], 0
-    if chunk:
-        yield tuple(map(np.concatenate, zip(*chunk)))
-
-
-def fit(texts: DataFrame) -> tuple[LanguageModel, DataFrame]:
-    """Learns from all of ``texts(text)``; also returns the counts of all words ``(word, n)``."""
-    ensure_checkpoint_dir(texts.sparkSession)
-
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = Counter()
-        rows = lambda: pa.RecordBatch.from_pydict({"word": pa.array(map(word_key, counts), pa.int64()),
-                                                   "n": pa.array(counts.values(), pa.int64())})
+def gather_chunks(docs: DataFrame) -> DataFrame:
+    """Chunks of ``docs(doc_id, text, held_out)``: ``(chunk, doc_id, held_out, size, words, tokens)``.
+
+    ``doc_id``, ``held_out`` and ``size`` (in tokens) are lists over the texts,
+    ``words`` has the sorted hashes of the distinct words, and ``tokens`` the
+    place of each token in them, one text after the other.
+    """
+    kind = pa.schema([("doc_id", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())),
+                      ("size", pa.list_(pa.int32())), ("words", pa.list_(pa.int64())),
+                      ("tokens", pa.list_(pa.int32()))])
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def chunk() -> pa.RecordBatch:
+            hashes = np.fromiter(map(xxhash.xxh64_intdigest, places), np.uint64, len(places))
+            words, place = np.unique(hashes, return_inverse=True)
+            tokens = place[np.concatenate(texts)].astype(np.int32)
+            columns = ids, held_out, [len(t) for t in texts], words.view(np.int64), tokens
+            return pa.RecordBatch.from_arrays(
+                [pa.ListArray.from_arrays([0, len(c)], pa.array(c, k.type.value_type)) for c, k in zip(columns, kind)],
+                schema=kind)
+
+        places: dict[bytes, int] = defaultdict(lambda: len(places))
+        ids, held_out, texts, held = [], [], [], 0
         for batch in batches:
-            for text in batch["text"]:
-                counts.update(text_tokens(text.as_py()))
-                if len(counts) >= MEMORY // 2:
-                    yield rows()
-                    counts.clear()
-        yield rows()
-
-    texts = texts.select("text")
-    words = (texts.mapInArrow(count_words, "word long, n long")
-             .groupBy("word").agg(F.sum("n").alias("n")).checkpoint())
-    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    least = max(1, -(-tokens // TABLE_ROWS))
-    frequent = words.where(F.col("n") >= least).toArrow().sort_by("word")
-    ends = words.where(F.col("word") == word_key(_END)).first()
-    model = LanguageModel(tokens, distinct, ends.n if ends else 0,
-                          frequent["word"].to_numpy(), frequent["n"].to_numpy())
-
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for context, word in _events(model, batches, CHUNK_TOKENS):
-            both = (context >= 0) & (word >= 0)
-            pairs = np.sort(model.pair(context[both], word[both]))
-            first = np.flatnonzero(np.r_[True, pairs[1:] != pairs[:-1]][:len(pairs)])
-            yield pa.RecordBatch.from_pydict({"pair": pairs[first], "n": np.diff(np.r_[first, len(pairs)])})
-
-    pairs = (texts.mapInArrow(count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-             .where(F.col("n") >= least).toArrow().sort_by("pair"))
-    model.pairs, model.pair_counts = pairs["pair"].to_numpy(), pairs["n"].to_numpy()
-    def delete_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Estimates for each token from all others, as rounded logarithms."""
-        steps = lambda ratio: np.clip(np.round(4 * np.log2(ratio)), -199, 200).astype(np.int64) + 200
-        count = np.maximum(model.counts, 1)
-        base = model.base(count - 1)
-        first = np.where(count > 1, steps(np.maximum(count - 1, 0.5) / max(tokens - 1, 1) / base), 0)
-        first[-1] = 401
-        for context, word in _events(model, batches, CHUNK_TOKENS // 4):
-            pair = model.seen(context, word)
-            second = np.zeros(len(word), dtype=np.int64)
-            kept = np.flatnonzero(pair > 1)
-            second[kept] = steps((pair[kept] - 1) / (model.contexts[context[kept]] - 1) / base[word[kept]])
-            bins = np.bincount((model.buckets[context] * 402 + second) * 402 + first[word])
-            found = np.flatnonzero(bins)
-            yield pa.RecordBatch.from_pydict({"bin": found, "n": bins[found]})
-
-    bins = (texts.mapInArrow(delete_one, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n")).toArrow())
-    rest, first = np.divmod(bins["bin"].to_numpy(), 402)
-    bucket, second = np.divmod(rest, 402)
-    events, rare = bins["n"].to_numpy(), first == 401
+            for doc_id, text, out in zip(*(batch[c] for c in ("doc_id", "text", "held_out"))):
+                found = text_tokens(text.as_py())
+                if texts and held + len(found) > CHUNK_TOKENS:
+                    yield chunk()
+                    places.clear()
+                    ids, held_out, texts, held = [], [], [], 0
+                texts.append(np.fromiter(map(places.__getitem__, found), np.int32, len(found)))
+                ids.append(doc_id.as_py())
+                held_out.append(out.as_py())
+                held += len(found)
+        if texts:
+            yield chunk()
+
+    columns = "doc_id array<long>, held_out array<boolean>, size array<int>, words array<long>, tokens array<int>"
+    return (docs.select(F.col("doc_id").cast("long"), "text", "held_out").mapInArrow(gather, columns)
+            .select(F.monotonically_increasing_id().alias("chunk"), "*"))
+
+
+def _numbers(column: pa.ChunkedArray | pa.Array, row: int = 0) -> np.ndarray:
+    return column[row].values.to_numpy(zero_copy_only=False)
+
+
+def _pairs(words: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of a chunk's distinct pairs, and the place of each token's pair in them.
+
+    Every text ends with an end, which thereby is also the context of the
+    next text's first word and stands for the start of a text.
+    """
+    words = words.view(np.uint64)
+    return np.unique(words[np.roll(tokens, 1)] * _MIX + words[tokens], return_inverse=True)
+
+
+def count_ngrams(chunks: DataFrame) -> DataFrame:
+    """Counts in all learned texts of what each chunk holds: ``(chunk, length, part, counts, total, distinct)``.
+
+    ``length`` is 1 for words and 2 for pairs.  The ``counts`` of a chunk,
+    put together by ``part``, are in the order of its sorted hashes.  ``total``
+    and ``distinct`` tell how many n-grams were learned in this part.
+    """
+    tokens = chunks.agg(F.sum(F.size("tokens").cast("long"))).first()[0] or 0
+    parts = tokens // GROUP_KEYS + 1
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                words, tokens = _numbers(batch["words"], row), _numbers(batch["tokens"], row)
+                learned = np.repeat(~_numbers(batch["held_out"], row), _numbers(batch["size"], row))
+                for length, (keys, place) in enumerate([(words.view(np.uint64), tokens), _pairs(words, tokens)], 1):
+                    part = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+                    starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
+                    ends = np.r_[starts, len(keys)].astype(np.int32)
+                    counts = np.bincount(place[learned], minlength=len(keys))
+                    yield pa.RecordBatch.from_pydict({
+                        "chunk": np.full(len(starts), batch["chunk"][row].as_py()),
+                        "length": np.full(len(starts), length), "part": part[starts],
+                        "keys": pa.ListArray.from_arrays(ends, keys.view(np.int64)),
+                        "counts": pa.ListArray.from_arrays(ends, counts)})
+
+    def add_up(asked: pa.Table) -> pa.Table:
+        asked = asked.combine_chunks()
+        keys, counts = (asked[c].combine_chunks().flatten().to_numpy() for c in ("keys", "counts"))
+        _, place = np.unique(keys, return_inverse=True)
+        total = np.bincount(place, counts).astype(np.int64)
+        ends = np.r_[0, np.cumsum(asked["keys"].combine_chunks().value_lengths().to_numpy())].astype(np.int32)
+        return pa.table({
+            "chunk": asked["chunk"], "length": asked["length"], "part": asked["part"],
+            "counts": pa.ListArray.from_arrays(ends, total[place]),
+            "total": np.full(len(asked), total.sum()), "distinct": np.full(len(asked), np.count_nonzero(total))})
+
+    return (chunks.mapInArrow(ask, "chunk long, length long, part long, keys array<long>, counts array<long>")
+            .groupBy("length", "part")
+            .applyInArrow(add_up, "chunk long, length long, part long, counts array<long>, total long, distinct long"))
+
+
+def _token_counts(chunk: pa.Table, counts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Counts of each token's pair, context and word."""
+    counts = counts.sort_by([("length", "ascending"), ("part", "ascending")])
+    tokens, words = _numbers(chunk["tokens"]), _numbers(chunk["words"])
+    found = np.concatenate([c.values.to_numpy() for c in counts["counts"]])
+    word = found[tokens]
+    return found[len(words):][_pairs(words, tokens)[1]], np.roll(word, 1), word
+
+
+def fit(chunks: DataFrame, counts: DataFrame) -> LanguageModel:
+    """Learns the mixture weights from every learned token.
+
+    Each token is held out in turn: its estimates come from the counts of all
+    others.  Only a histogram of these estimates, rounded on a logarithmic
+    scale, reaches the driver; its size does not depend on the texts.
+    """
+    total, distinct = (counts.where("length = 1").select("part", "total", "distinct").distinct()
+                       .agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first())
+    model = LanguageModel(total, distinct)
+    if not total:
+        return model
+
+    def steps(estimate: np.ndarray, base: np.ndarray) -> np.ndarray:
+        rounded = np.clip(np.round(4 * np.log2(np.maximum(estimate, 1e-300) / base)), -199, 200).astype(np.int64) + 200
+        return np.where(estimate > 0, rounded, 0)
+
+    def delete_one(chunk: pa.Table, counts: pa.Table) -> pa.Table:
+        learned = np.repeat(~_numbers(chunk["held_out"]), _numbers(chunk["size"]))
+        pair, context, word = (x[learned] - 1 for x in _token_counts(chunk, counts))
+        base = model.base(word)
+        second, first = steps(pair / np.maximum(context, 1), base), steps(word / max(total - 1, 1), base)
+        bins, events = np.unique((model.bucket(context + 1) * 401 + second) * 401 + first, return_counts=True)
+        return pa.table({"bin": bins, "n": events})
+
+    bins = (chunks.groupBy("chunk").cogroup(counts.groupBy("chunk")).applyInArrow(delete_one, "bin long, n long")
+            .groupBy("bin").agg(F.sum("n").alias("n")).toArrow())
+    rest, first = np.divmod(bins["bin"].to_numpy(), 401)
+    bucket, second = np.divmod(rest, 401)
     ratio = lambda step: np.where(step > 0, 2.0 ** ((step - 200) / 4), 0.0)
-    # tokens of rare words have the counts that rare words have in all texts
-    spread = (words.where(F.col("n") < least).groupBy(F.round(4 * F.log2("n")).alias("step"))
-              .agg(F.sum("n").alias("events"), F.avg("n").alias("n")).toArrow())
-    share = spread["events"].to_numpy() / max(sum(spread["events"].to_pylist()), 1)
-    count = spread["n"].to_numpy()
-    relative = (count - 1) / max(tokens - 1, 1) / model.base(count - 1)
-    times = lambda x: np.r_[x[~rare], np.repeat(x[rare], len(share))]
-    model.fit_weights(times(bucket), times(ratio(second)), np.r_[ratio(first[~rare]), np.tile(relative, rare.sum())],
-                      np.r_[events[~rare], np.outer(events[rare], share).ravel()])
-    return model, words
+    model.fit_weights(bucket, ratio(second), ratio(first), bins["n"].to_numpy())
+    return model
 
 
 def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
@@ -202,53 +230,22 @@ def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
     or empty text is one end; a null condition counts as learned.  Without any
     text to learn from, all words are unknown and equally likely.
     """
-    rows = docs.select("doc_id", "text", F.coalesce(~learned, F.lit(False)).alias("held_out"))
-    model, words = fit(rows.where("NOT held_out"))
-    kind = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()),
-                      ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64()),
-                      ("rare", pa.list_(pa.int64())), ("buckets", pa.list_(pa.int64()))])
-
-    logs = np.log10(model.base(model.counts))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Places(model.keys)
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
-                yield pa.RecordBatch.from_arrays([*map(part.column, ("row", "doc_id", "held_out")),
-                                                  *scores(known, part["text"].to_pylist())], schema=kind)
-
-    def scores(known: _Places, texts: list[str | None]) -> Iterator[pa.Array]:
-        tokens = [text_tokens(t) for t in texts]
-        context, word = map(np.concatenate, zip(*(model.places(known, t) for t in tokens)))
-        starts = np.cumsum([0, *map(len, tokens[:-1])])
-        common, bucket = word >= 0, model.buckets[context]
-        count, weights = model.counts[word], model.weights[bucket]
-        chance = (weights[:, 0] * model.seen(context, word) / np.maximum(model.contexts[context], 1)
-                  + weights[:, 1] * count / max(model.tokens, 1) + weights[:, 2] * model.base(count))
-        yield pa.array(map(len, tokens), pa.int64())
-        yield pa.array(np.add.reduceat(common.astype(np.int64), starts))
-        for values in (logs[word], np.log10(chance)):
-            yield pa.array(np.add.reduceat(np.where(common, values, 0.0), starts))
-        rare = np.flatnonzero(~common)
-        ends = pa.array(np.searchsorted(rare, np.r_[starts, len(word)]).astype(np.int32))
-        flat = [w for t in tokens for w in t]
-        for values in ([word_key(flat[i]) for i in rare], bucket[rare]):
-            yield pa.ListArray.from_arrays(ends, pa.array(values, pa.int64()))
-
-    scored = (rows.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text", "held_out")
-              .mapInArrow(score, "row long, doc_id long, held_out boolean, n_tokens long, n_known long, "
-                                 "base_score double, score double, rare array<long>, buckets array<long>")
-              .checkpoint())
-    count = F.coalesce("n", F.lit(0))
-    base = (count + 1) / F.lit(float(model.tokens + model.distinct + 1))
-    first, zero = (F.element_at(F.array(*map(F.lit, model.weights[:, k].tolist())), F.col("bucket").cast("int") + 1)
-                   for k in (1, 2))
-    rare = (scored.select("row", F.explode(F.arrays_zip(F.col("rare").alias("word"), F.col("buckets").alias("bucket"))).alias("r"))
-            .select("row", "r.*").join(words, "word", "left").groupBy("row")
-            .agg(F.sum((count > 0).cast("long")).alias("known"), F.sum(F.log10(base)).alias("base"),
-                 F.sum(F.log10(first * count / float(max(model.tokens, 1)) + zero * base)).alias("chance")))
-    total = lambda a, b: (F.col(a) + F.coalesce(b, F.lit(0))).alias(a)
-    return scored.join(rare, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", total("n_known", "known"), F.lit(model.tokens).cast("long").alias("train_tokens"),
-        total("base_score", "base"), total("score", "chance"))
+    ensure_checkpoint_dir(docs.sparkSession)
+    chunks = gather_chunks(docs.select("doc_id", "text", F.coalesce(~learned, F.lit(False)).alias("held_out"))).checkpoint()
+    counts = count_ngrams(chunks).checkpoint()
+    model = fit(chunks, counts)
+
+    def score(chunk: pa.Table, counts: pa.Table) -> pa.Table:
+        pair, context, word = _token_counts(chunk, counts)
+        size = _numbers(chunk["size"])
+        starts = np.cumsum(size) - size
+        return pa.table({
+            "doc_id": chunk["doc_id"][0].values, "held_out": chunk["held_out"][0].values,
+            "n_tokens": size.astype(np.int64), "n_known": np.add.reduceat((word > 0).astype(np.int64), starts),
+            "train_tokens": np.full(len(size), model.tokens),
+            "base_score": np.add.reduceat(np.log10(model.base(word)), starts),
+            "score": np.add.reduceat(np.log10(model.chance(pair, context, word)), starts)})
+
+    return chunks.groupBy("chunk").cogroup(counts.groupBy("chunk")).applyInArrow(
+        score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
+               "base_score double, score double")
