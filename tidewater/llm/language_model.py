@@ -3,7 +3,8 @@
 Texts are gathered into chunks of many tokens.  A chunk asks for the counts of
 the distinct words and word pairs that it holds, once each, so frequent words
 cost no more than rare ones; the counts come back to the chunk in the order in
-which it asked.  No task ever needs the whole table of words or pairs.
+which it asked.  No task ever needs the whole table of words or pairs.  Long
+lists of numbers are stored and shuffled compressed.
 """
 
 from __future__ import annotations
@@ -14,15 +15,16 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.session import ensure_checkpoint_dir
 
 #: Tokens in one chunk; a longer text has a chunk of its own.
-CHUNK_TOKENS = 1 << 20
+CHUNK_TOKENS = 1 << 22
 #: Words or pairs whose counts are added up in one group, on average.
-GROUP_KEYS = 1 << 21
+GROUP_KEYS = 1 << 22
 #: Buckets of context frequency, one for each power of two.
 BUCKETS = 48
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -31,6 +33,14 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 _ROUNDS = 100
 
 
+def _pack(numbers: np.ndarray) -> bytes:
+    return zstandard.compress(numbers.tobytes(), 1)
+
+
+def _unpack(packed: pa.Scalar, kind: type = np.int64) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed.as_py()), kind)
+
+
 def text_tokens(text: str | None) -> list[bytes]:
     """Words of a text, with A-Z lower-cased, and one end."""
     found = (text or "").encode().translate(_LOWER).split()
@@ -86,21 +96,19 @@ def gather_chunks(docs: DataFrame) -> DataFrame:
 
     ``doc_id``, ``held_out`` and ``size`` (in tokens) are lists over the texts,
     ``words`` has the sorted hashes of the distinct words, and ``tokens`` the
-    place of each token in them, one text after the other.
+    place of each token in them, one text after the other; both are packed.
     """
     kind = pa.schema([("doc_id", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())),
-                      ("size", pa.list_(pa.int32())), ("words", pa.list_(pa.int64())),
-                      ("tokens", pa.list_(pa.int32()))])
+                      ("size", pa.list_(pa.int32())), ("words", pa.binary()), ("tokens", pa.binary())])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def chunk() -> pa.RecordBatch:
             hashes = np.fromiter(map(xxhash.xxh64_intdigest, places), np.uint64, len(places))
             words, place = np.unique(hashes, return_inverse=True)
             tokens = place[np.concatenate(texts)].astype(np.int32)
-            columns = ids, held_out, [len(t) for t in texts], words.view(np.int64), tokens
-            return pa.RecordBatch.from_arrays(
-                [pa.ListArray.from_arrays([0, len(c)], pa.array(c, k.type.value_type)) for c, k in zip(columns, kind)],
-                schema=kind)
+            return pa.RecordBatch.from_pydict({
+                "doc_id": [ids], "held_out": [held_out], "size": [[len(t) for t in texts]],
+                "words": [_pack(words)], "tokens": [_pack(tokens)]}, kind)
 
         places: dict[bytes, int] = defaultdict(lambda: len(places))
         ids, held_out, texts, held = [], [], [], 0
@@ -118,13 +126,16 @@ def gather_chunks(docs: DataFrame) -> DataFrame:
         if texts:
             yield chunk()
 
-    columns = "doc_id array<long>, held_out array<boolean>, size array<int>, words array<long>, tokens array<int>"
+    columns = "doc_id array<long>, held_out array<boolean>, size array<int>, words binary, tokens binary"
     return (docs.select(F.col("doc_id").cast("long"), "text", "held_out").mapInArrow(gather, columns)
             .select(F.monotonically_increasing_id().alias("chunk"), "*"))
 
 
-def _numbers(column: pa.ChunkedArray | pa.Array, row: int = 0) -> np.ndarray:
-    return column[row].values.to_numpy(zero_copy_only=False)
+def _read_chunk(chunk: pa.Table | pa.RecordBatch, row: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of a chunk's words, its tokens, and which of these are learned."""
+    held_out, size = (chunk[c][row].values.to_numpy(zero_copy_only=False) for c in ("held_out", "size"))
+    return (_unpack(chunk["words"][row], np.uint64), _unpack(chunk["tokens"][row], np.int32),
+            np.repeat(~held_out, size))
 
 
 def _pairs(words: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -133,7 +144,6 @@ def _pairs(words: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarra
     Every text ends with an end, which thereby is also the context of the
     next text's first word and stands for the start of a text.
     """
-    words = words.view(np.uint64)
     return np.unique(words[np.roll(tokens, 1)] * _MIX + words[tokens], return_inverse=True)
 
 
@@ -144,46 +154,43 @@ def count_ngrams(chunks: DataFrame) -> DataFrame:
     put together by ``part``, are in the order of its sorted hashes.  ``total``
     and ``distinct`` tell how many n-grams were learned in this part.
     """
-    tokens = chunks.agg(F.sum(F.size("tokens").cast("long"))).first()[0] or 0
+    tokens = chunks.agg(F.sum(F.aggregate("size", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
     parts = tokens // GROUP_KEYS + 1
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                words, tokens = _numbers(batch["words"], row), _numbers(batch["tokens"], row)
-                learned = np.repeat(~_numbers(batch["held_out"], row), _numbers(batch["size"], row))
-                for length, (keys, place) in enumerate([(words.view(np.uint64), tokens), _pairs(words, tokens)], 1):
+                words, tokens, learned = _read_chunk(batch, row)
+                for length, (keys, place) in enumerate([(words, tokens), _pairs(words, tokens)], 1):
                     part = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
                     starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
-                    ends = np.r_[starts, len(keys)].astype(np.int32)
+                    slices = list(zip(starts, [*starts[1:], len(keys)]))
                     counts = np.bincount(place[learned], minlength=len(keys))
                     yield pa.RecordBatch.from_pydict({
                         "chunk": np.full(len(starts), batch["chunk"][row].as_py()),
                         "length": np.full(len(starts), length), "part": part[starts],
-                        "keys": pa.ListArray.from_arrays(ends, keys.view(np.int64)),
-                        "counts": pa.ListArray.from_arrays(ends, counts)})
+                        "keys": [_pack(np.diff(keys[i:j], prepend=np.uint64(0))) for i, j in slices],
+                        "counts": [_pack(counts[i:j]) for i, j in slices]})
 
     def add_up(asked: pa.Table) -> pa.Table:
-        asked = asked.combine_chunks()
-        keys, counts = (asked[c].combine_chunks().flatten().to_numpy() for c in ("keys", "counts"))
-        _, place = np.unique(keys, return_inverse=True)
-        total = np.bincount(place, counts).astype(np.int64)
-        ends = np.r_[0, np.cumsum(asked["keys"].combine_chunks().value_lengths().to_numpy())].astype(np.int32)
+        keys = [np.cumsum(_unpack(k, np.uint64), dtype=np.uint64) for k in asked["keys"]]
+        ends = np.cumsum([len(k) for k in keys])
+        _, place = np.unique(np.concatenate(keys), return_inverse=True)
+        total = np.bincount(place, np.concatenate([_unpack(c) for c in asked["counts"]])).astype(np.int64)
         return pa.table({
             "chunk": asked["chunk"], "length": asked["length"], "part": asked["part"],
-            "counts": pa.ListArray.from_arrays(ends, total[place]),
+            "counts": [_pack(c) for c in np.split(total[place], ends[:-1])],
             "total": np.full(len(asked), total.sum()), "distinct": np.full(len(asked), np.count_nonzero(total))})
 
-    return (chunks.mapInArrow(ask, "chunk long, length long, part long, keys array<long>, counts array<long>")
+    return (chunks.mapInArrow(ask, "chunk long, length long, part long, keys binary, counts binary")
             .groupBy("length", "part")
-            .applyInArrow(add_up, "chunk long, length long, part long, counts array<long>, total long, distinct long"))
+            .applyInArrow(add_up, "chunk long, length long, part long, counts binary, total long, distinct long"))
 
 
-def _token_counts(chunk: pa.Table, counts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _token_counts(words: np.ndarray, tokens: np.ndarray, counts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Counts of each token's pair, context and word."""
     counts = counts.sort_by([("length", "ascending"), ("part", "ascending")])
-    tokens, words = _numbers(chunk["tokens"]), _numbers(chunk["words"])
-    found = np.concatenate([c.values.to_numpy() for c in counts["counts"]])
+    found = np.concatenate([_unpack(c) for c in counts["counts"]])
     word = found[tokens]
     return found[len(words):][_pairs(words, tokens)[1]], np.roll(word, 1), word
 
@@ -206,8 +213,8 @@ def fit(chunks: DataFrame, counts: DataFrame) -> LanguageModel:
         return np.where(estimate > 0, rounded, 0)
 
     def delete_one(chunk: pa.Table, counts: pa.Table) -> pa.Table:
-        learned = np.repeat(~_numbers(chunk["held_out"]), _numbers(chunk["size"]))
-        pair, context, word = (x[learned] - 1 for x in _token_counts(chunk, counts))
+        words, tokens, learned = _read_chunk(chunk)
+        pair, context, word = (x[learned] - 1 for x in _token_counts(words, tokens, counts))
         base = model.base(word)
         second, first = steps(pair / np.maximum(context, 1), base), steps(word / max(total - 1, 1), base)
         bins, events = np.unique((model.bucket(context + 1) * 401 + second) * 401 + first, return_counts=True)
@@ -236,8 +243,9 @@ def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
     model = fit(chunks, counts)
 
     def score(chunk: pa.Table, counts: pa.Table) -> pa.Table:
-        pair, context, word = _token_counts(chunk, counts)
-        size = _numbers(chunk["size"])
+        words, tokens, _ = _read_chunk(chunk)
+        pair, context, word = _token_counts(words, tokens, counts)
+        size = chunk["size"][0].values.to_numpy()
         starts = np.cumsum(size) - size
         return pa.table({
             "doc_id": chunk["doc_id"][0].values, "held_out": chunk["held_out"][0].values,
