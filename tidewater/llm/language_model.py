@@ -34,11 +34,13 @@ _ROUNDS = 100
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    return zstandard.compress(numbers.tobytes(), 1)
+    """Compressed numbers, all their first bytes before all second ones: high bytes are mostly zero."""
+    return zstandard.compress(numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes(), 1)
 
 
 def _unpack(packed: pa.Scalar, kind: type = np.int64) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(packed.as_py()), kind)
+    planes = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
 def text_tokens(text: str | None) -> list[bytes]:
@@ -95,8 +97,9 @@ def gather_chunks(docs: DataFrame) -> DataFrame:
     """Chunks of ``docs(doc_id, text, held_out)``: ``(chunk, doc_id, held_out, size, words, tokens)``.
 
     ``doc_id``, ``held_out`` and ``size`` (in tokens) are lists over the texts,
-    ``words`` has the sorted hashes of the distinct words, and ``tokens`` the
-    place of each token in them, one text after the other; both are packed.
+    ``words`` has the hashes of the distinct words as they first come, and
+    ``tokens`` the place of each token in them, one text after the other; both
+    are packed.
     """
     kind = pa.schema([("doc_id", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())),
                       ("size", pa.list_(pa.int32())), ("words", pa.binary()), ("tokens", pa.binary())])
@@ -104,11 +107,9 @@ def gather_chunks(docs: DataFrame) -> DataFrame:
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def chunk() -> pa.RecordBatch:
             hashes = np.fromiter(map(xxhash.xxh64_intdigest, places), np.uint64, len(places))
-            words, place = np.unique(hashes, return_inverse=True)
-            tokens = place[np.concatenate(texts)].astype(np.int32)
             return pa.RecordBatch.from_pydict({
                 "doc_id": [ids], "held_out": [held_out], "size": [[len(t) for t in texts]],
-                "words": [_pack(words)], "tokens": [_pack(tokens)]}, kind)
+                "words": [_pack(hashes)], "tokens": [_pack(np.concatenate(texts))]}, kind)
 
         places: dict[bytes, int] = defaultdict(lambda: len(places))
         ids, held_out, texts, held = [], [], [], 0
@@ -132,10 +133,10 @@ def gather_chunks(docs: DataFrame) -> DataFrame:
 
 
 def _read_chunk(chunk: pa.Table | pa.RecordBatch, row: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of a chunk's words, its tokens, and which of these are learned."""
+    """Sorted hashes of a chunk's words, the place of each token in them, and whether it is learned."""
     held_out, size = (chunk[c][row].values.to_numpy(zero_copy_only=False) for c in ("held_out", "size"))
-    return (_unpack(chunk["words"][row], np.uint64), _unpack(chunk["tokens"][row], np.int32),
-            np.repeat(~held_out, size))
+    words, place = np.unique(_unpack(chunk["words"][row], np.uint64), return_inverse=True)
+    return words, place[_unpack(chunk["tokens"][row], np.int32)], np.repeat(~held_out, size)
 
 
 def _pairs(words: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
