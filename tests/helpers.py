@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["sensor_readings", "flow_readings", "sensor_feed", "text_lines",
+TABLES = ["sensor_readings", "flow_readings", "sensor_feed", "topic_log", "text_lines",
           "level_thresholds", "sensor_registry", "assessments"]
 
 

@@ -7,7 +7,8 @@ from tidewater.plans import feed, readings
 from tidewater.session import scratch_path
 from tidewater.streaming import jobs
 from tidewater.streaming.runner import stream_path
-from tidewater.sources.tables import FEED_SCHEMA, READINGS_SCHEMA, TEXT_LINES_SCHEMA
+from tidewater.sources.tables import FEED_SCHEMA, READINGS_SCHEMA, TEXT_LINES_SCHEMA, TOPIC_LOG_SCHEMA
+from tidewater.sources.topics import committed_records
 
 
 def _chunks(src, folder, parts, sort_by):
@@ -30,6 +31,20 @@ def test_consume_feed_topic_keeps_every_record(spark, data_dir):
                 'SELECT "offset", "partition", decode(key) AS key_text, value, ingest_time FROM sensor_feed')
 
 
+def test_committed_only_skips_aborted_and_open_transactions(spark, data_dir):
+    assert_same(jobs.consume_committed_only(spark, data_dir), duck(data_dir), jobs.CONSUME_COMMITTED_ONLY_SQL)
+
+
+def test_transactions_of_a_small_log(spark):
+    """Interleaved writers and partitions, a record outside transactions, an open end."""
+    log = [(1, 0, 7, True, "record"), (2, 0, 8, True, "record"), (3, 1, 7, True, "record"), (4, 0, 9, False, "record"),
+           (5, 0, 7, True, "abort"), (6, 0, 8, True, "commit"), (7, 0, 7, True, "record"), (8, 1, 7, True, "abort"),
+           (9, 0, 7, True, "commit"), (10, 0, 8, True, "record")]
+    rows = spark.createDataFrame([(*r, None, "line", None) for r in log], TOPIC_LOG_SCHEMA)
+    assert sorted(r.offset for r in committed_records(rows).collect()) == [2, 4, 7]
+    assert committed_records(rows.where("false")).count() == 0
+
+
 def test_dedup_and_sql_streams(spark, data_dir):
     con = duck(data_dir)
     assert_same(jobs.dedup_readings_stream(spark, data_dir), con,

@@ -15,6 +15,8 @@ READINGS_SCHEMA = "seq BIGINT, id STRING, ts BIGINT, vc INT, arrival_time TIMEST
 FLOW_SCHEMA = "seq BIGINT, id STRING, ts BIGINT, n INT, arrival_time TIMESTAMP"
 FEED_SCHEMA = ("offset BIGINT, partition INT, key BINARY, value STRING, "
                "ingest_time TIMESTAMP")
+TOPIC_LOG_SCHEMA = ("offset BIGINT, partition INT, producer_id BIGINT, transactional BOOLEAN, "
+                    "kind STRING, key BINARY, value STRING, ingest_time TIMESTAMP")
 TEXT_LINES_SCHEMA = "line_id BIGINT, file STRING, line_no INT, value STRING"
 THRESHOLDS_SCHEMA = "seq BIGINT, threshold INT, source STRING, arrival_time TIMESTAMP"
 REGISTRY_SCHEMA = ("reg_id BIGINT, id STRING, station STRING, tag STRING, "
@@ -26,6 +28,7 @@ SCHEMAS = {
     "sensor_readings": READINGS_SCHEMA,
     "flow_readings": FLOW_SCHEMA,
     "sensor_feed": FEED_SCHEMA,
+    "topic_log": TOPIC_LOG_SCHEMA,
     "text_lines": TEXT_LINES_SCHEMA,
     "level_thresholds": THRESHOLDS_SCHEMA,
     "sensor_registry": REGISTRY_SCHEMA,

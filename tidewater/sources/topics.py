@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators.prefix import fold_last, running
 from tidewater.sources.tables import FEED_SCHEMA
 
 
@@ -50,3 +51,18 @@ def decoded(records: DataFrame) -> DataFrame:
     """Record key decoded as UTF-8 text next to the value, nothing filtered."""
     return records.select("offset", "partition",
                           F.decode("key", "UTF-8").alias("key_text"), "value", "ingest_time")
+
+
+def committed_records(log: DataFrame) -> DataFrame:
+    """Records of a topic's transaction log that a read-committed consumer may see.
+
+    ``log`` holds records and the markers that end a writer's transaction in a
+    partition.  A record in a transaction belongs to its writer's next marker
+    there and is kept if that is a commit; those of transactions still open
+    are left out.  Records outside transactions are always kept.
+    """
+    marker = F.when(F.col("kind") != "record", F.col("kind"))
+    ended = running(log.withColumn("back", -F.col("offset")), ["partition", "producer_id"], ["back"],
+                    {"end": fold_last("back", marker)})
+    return (ended.where("kind = 'record' AND (NOT transactional OR end.v = 'commit')")
+            .select("offset", "partition", "key", "value", "ingest_time"))

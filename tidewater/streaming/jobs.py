@@ -10,6 +10,7 @@ from tidewater.functions.text import split_tokens
 from tidewater.session import scratch_path
 from tidewater.sources import topics
 from tidewater.sources.feed import split_parsed
+from tidewater.sources.tables import TOPIC_LOG_SCHEMA
 from tidewater.streaming import tables as versioned
 from tidewater.streaming.deliveries import batch_files, first_deliveries, read_batches
 from tidewater.streaming.runner import run_available, stream_path, stream_table
@@ -32,11 +33,28 @@ def consume_feed_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consume_committed_only(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As :func:`consume_feed_topic` with read-committed isolation.  A stored
-    topic log holds committed records only; with Kafka the reader sets
-    ``kafka.isolation.level=read_committed`` (see :func:`topics.kafka_options`)."""
-    stream = stream_table(spark, data_dir, "sensor_feed")
-    return consume_topic(spark, stream, scratch_path(spark, "consume-committed"))
+    """The transactional topic read with read-committed isolation.
+
+    The log is read as a checkpointed stream; records of aborted transactions
+    and of those still open are then left out (see
+    :func:`topics.committed_records`).  A Kafka reader does the same by itself
+    with ``kafka.isolation.level=read_committed``.
+    """
+    out = scratch_path(spark, "consume-committed")
+    writer = stream_table(spark, data_dir, "topic_log").writeStream.format("parquet").option("path", f"{out}/data")
+    run_available(writer, f"{out}/checkpoint")
+    log = spark.read.schema(TOPIC_LOG_SCHEMA).parquet(f"{out}/data")
+    return topics.decoded(topics.committed_records(log))
+
+
+#: Records whose transaction was committed, or that were written outside of one.
+CONSUME_COMMITTED_ONLY_SQL = """
+SELECT r."offset", r."partition", decode(r.key) AS key_text, r.value, r.ingest_time
+FROM topic_log r
+ASOF LEFT JOIN (SELECT * FROM topic_log WHERE kind <> 'record') m
+  ON r."partition" = m."partition" AND r.producer_id = m.producer_id AND r."offset" < m."offset"
+WHERE r.kind = 'record' AND (NOT r.transactional OR m.kind = 'commit')
+"""
 
 
 # -- deduplication, SQL and upserts on the readings stream ---------------------------
