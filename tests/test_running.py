@@ -2,6 +2,7 @@ import pytest
 
 from tests.helpers import assert_same, duck
 from tidewater.plans import running, windowed
+from tidewater.streaming import jobs
 
 CASES = [
     (running.running_sum_level, running.RUNNING_SUM_LEVEL_SQL),
@@ -14,7 +15,7 @@ CASES = [
     (running.jump_alerts, running.JUMP_ALERTS_SQL),
     (running.ttl_last_high_level, running.TTL_LAST_HIGH_LEVEL_SQL),
     (running.sum_changelog, running.SUM_CHANGELOG_SQL),
-    (running.shard_running_count, running.SHARD_RUNNING_COUNT_SQL),
+    (jobs.shard_running_count, running.SHARD_RUNNING_COUNT_SQL),
     (running.dynamic_threshold_alerts, running.DYNAMIC_THRESHOLD_ALERTS_SQL),
     (windowed.session_windows, windowed.SESSION_WINDOWS_SQL),
     (windowed.dynamic_gap_sessions, windowed.DYNAMIC_GAP_SESSIONS_SQL),

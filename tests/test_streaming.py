@@ -130,7 +130,7 @@ def test_stateful_streams_equal_batch_over_restarts(spark, data_dir, tmp_path):
     out = scratch_path(spark, "test-shard")
     for files in (1, None):
         counts = jobs.shard_counts(spark, stream_path(spark, str(feed_src), FEED_SCHEMA, files), out)
-    assert rows_of_spark(counts) == rows_of_spark(running.shard_running_count(spark, data_dir))
+    assert_same(counts, duck(data_dir), running.SHARD_RUNNING_COUNT_SQL)
 
 
 def test_changelog_stream_equals_batch(spark, data_dir, tmp_path):

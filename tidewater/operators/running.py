@@ -8,85 +8,58 @@ is spread over many tasks and no key is ever sorted in a single task.
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators import prefix
 
 
+def largest(values: Column, k: int) -> Column:
+    """The ``k`` largest elements of an array, largest first."""
+    return F.slice(F.sort_array(values, asc=False), 1, k)
+
+
 def running_top_k(b: prefix.Blocked, value: str, k: int = 3, out: str = "top") -> DataFrame:
     """Add ``out``: the ``k`` largest values of the key so far, largest first,
     duplicates kept.
 
-    Each ``(key, block)`` keeps its own ``k`` best values (a window group
-    limit, trimmed before any collection); those are folded over blocks per
-    key into a carry, and every block then runs a bounded ``k``-slot insertion
-    in an Arrow batch seeded with its carry.  State never exceeds ``k`` values.
+    Within a block this is a chain of ``k`` running maxima: of a new value and
+    the largest so far, the smaller one moves on to the next rank.  The best
+    values of a split key's earlier blocks are merged in; they come from a small
+    table with ``k`` values per block.
     """
-    keys, order = b.keys, b.order
-    blk = prefix.BLOCK
-    split = b.df.where(F.col(prefix.SPLIT)) if prefix.SPLIT in b.df.columns else b.df
-    best = (split.withColumn("_r", F.row_number().over(
-        Window.partitionBy(*b.part_cols).orderBy(F.col(value).desc())))
-        .where(F.col("_r") <= k)
-        .groupBy(*keys, blk).agg(F.collect_list(value).alias("_best")))
-    key_types = {f.name: f.dataType.simpleString() for f in b.df.schema.fields}
-    carry_schema = ", ".join([f"{kk} {key_types[kk]}" for kk in keys]
-                             + [f"{blk} bigint", "_carry array<int>"])
-
-    def fold_blocks(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(blk)
-        state: list[int] = []
-        carries = []
-        for best_values in pdf["_best"]:
-            carries.append(list(state))
-            state = sorted(state + [int(x) for x in best_values], reverse=True)[:k]
-        out_df = pdf[keys + [blk]].copy()
-        out_df["_carry"] = carries
-        return out_df
-
+    rows = b.df
+    before = (Window.partitionBy(*b.part_cols).orderBy(*b.order)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    ranks, moving = [f"_rank{i}" for i in range(k)], F.col(value)
+    for i, rank in enumerate(ranks):
+        rows = rows.withColumn("_moving", moving).withColumn("_held", F.max("_moving").over(before))
+        rows = rows.withColumn(rank, F.greatest("_moving", "_held"))
+        # nothing moves on until the rank is taken
+        moving = F.when(F.col("_held").isNotNull(), F.least("_moving", "_held"))
+    best = F.array_compact(F.array(*ranks))
     if b.nblocks > 1:
-        carry = best.groupBy(*keys).applyInPandas(fold_blocks, carry_schema)
-        rows = b.df.join(carry, on=keys + [blk], how="left")
-    else:
-        rows = b.df.withColumn("_carry", F.lit(None).cast("array<int>"))
+        rows = rows.join(_earlier_blocks(b, value, k), on=b.keys + [prefix.BLOCK], how="left")
+        best = largest(F.concat(best, F.coalesce("_carry", F.array().cast("array<int>"))), k)
+    return rows.withColumn(out, best).drop("_moving", "_held", "_carry", *ranks, prefix.BLOCK, prefix.SPLIT)
+
 
-    fields = [f for f in rows.schema.fields]
-    out_schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in fields
-                            if f.name != "_carry"] + [f"{out} array<int>"])
-    order_cols = list(order)
+def _earlier_blocks(b: prefix.Blocked, value: str, k: int) -> DataFrame:
+    """``_carry`` per key and block: the ``k`` largest values of the key's earlier blocks."""
+    keys, blk = b.keys, prefix.BLOCK
+    split = b.df.where(F.col(prefix.SPLIT)) if prefix.SPLIT in b.df.columns else b.df
+    rank = F.row_number().over(Window.partitionBy(*b.part_cols).orderBy(F.col(value).desc()))
+    best = (split.withColumn("_r", rank).where(F.col("_r") <= k)
+            .groupBy(*keys, blk).agg(F.collect_list(value).alias("_best")))
+    schema = best.select(*keys, blk, F.col("_best").alias("_carry")).schema
 
-    def insert(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order_cols, kind="stable")
-        seed = pdf["_carry"].iloc[0]
-        state = [] if seed is None else sorted((int(x) for x in seed), reverse=True)[:k]
-        v = pdf[value].to_numpy(dtype="int64")
-        n = len(v)
-        change_at, states = [], []
-        if state:
-            change_at.append(-1)
-            states.append(list(state))
-        i = 0
-        while len(state) < k and i < n:
-            state.append(int(v[i]))
-            state.sort(reverse=True)
-            change_at.append(i)
-            states.append(list(state))
-            i += 1
-        if i < n and state:
-            # the k-th value only grows, so rows at or below it now never enter
-            for j in np.nonzero(v[i:] > state[-1])[0] + i:
-                x = int(v[j])
-                if x > state[-1]:
-                    state[-1] = x
-                    state.sort(reverse=True)
-                    change_at.append(int(j))
-                    states.append(list(state))
-        pick = np.searchsorted(np.asarray(change_at), np.arange(n), side="right") - 1
-        res = pdf.drop(columns=["_carry"])
-        res[out] = [states[t] for t in pick]
-        return res
+    def fold(blocks: pd.DataFrame) -> pd.DataFrame:
+        blocks = blocks.sort_values(blk)
+        held, carries = [], []
+        for values in blocks["_best"]:
+            carries.append(held)
+            held = sorted([*held, *values], reverse=True)[:k]
+        return blocks[[*keys, blk]].assign(_carry=carries)
 
-    return rows.groupBy(*b.part_cols).applyInPandas(insert, out_schema).drop(blk, prefix.SPLIT)
+    return best.groupBy(*keys).applyInPandas(fold, schema)

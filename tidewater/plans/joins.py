@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import joins, prefix
-from tidewater.plans._common import distinct_readings
+from tidewater.plans._common import distinct_flows, distinct_readings, kept
 from tidewater.session import scratch_path
 from tidewater.sources import tables
 
@@ -27,25 +27,29 @@ JOIN sensor_registry g ON r.id = g.id
 """
 
 
-def _level(spark: SparkSession, data_dir: str) -> DataFrame:
-    return (tables.readings(spark, data_dir).where(F.col("id").isNotNull())
+def _level(readings: DataFrame) -> DataFrame:
+    return (readings.where(F.col("id").isNotNull())
             .select(F.col("seq").alias("level_seq"), "id", F.col("ts").alias("level_ts"), "vc"))
 
 
-def _flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    return (tables.flows(spark, data_dir).where(F.col("id").isNotNull())
+def _flow(flows: DataFrame) -> DataFrame:
+    return (flows.where(F.col("id").isNotNull())
             .select(F.col("seq").alias("flow_seq"), "id", F.col("ts").alias("flow_ts"), "n"))
 
 
-def window_join_flow(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
-    """Level and flow readings of one sensor in the same 5-second window."""
-    out = joins.window_join(_level(spark, data_dir), _flow(spark, data_dir), "id",
-                            "level_ts", "flow_ts", size,
+def window_pairs(readings: DataFrame, flows: DataFrame, size: int = 5) -> DataFrame:
+    """Level and flow readings of one sensor in the same window of ``size`` seconds."""
+    out = joins.window_join(_level(readings), _flow(flows), "id", "level_ts", "flow_ts", size,
                             left_dedup=["level_seq"], right_dedup=["flow_seq"])
     return out.select("level_seq", "flow_seq", "id", "window_start", "level_ts", "flow_ts",
                       "vc", "n")
 
 
+def window_join_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Level and flow readings of one sensor in the same 5-second window."""
+    return window_pairs(tables.readings(spark, data_dir), tables.flows(spark, data_dir))
+
+
 WINDOW_JOIN_FLOW_SQL = """
 WITH l AS (SELECT DISTINCT seq, id, ts, vc FROM sensor_readings WHERE id IS NOT NULL),
 f AS (SELECT DISTINCT seq, id, ts, n FROM flow_readings WHERE id IS NOT NULL)
@@ -55,15 +59,19 @@ FROM l JOIN f ON l.id = f.id AND l.ts - ((l.ts % 5) + 5) % 5 = f.ts - ((f.ts % 5
 """
 
 
-def interval_join_flow(spark: SparkSession, data_dir: str, lower: int = -2,
-                       upper: int = 2) -> DataFrame:
-    """Each level reading with the same sensor's flow readings within 2 s."""
-    out = joins.interval_join(_level(spark, data_dir), _flow(spark, data_dir), "id",
-                              "level_ts", "flow_ts", lower, upper,
+def near_pairs(readings: DataFrame, flows: DataFrame, lower: int = -2, upper: int = 2) -> DataFrame:
+    """Each level reading with the same sensor's flow readings from ``lower`` to
+    ``upper`` seconds after it."""
+    out = joins.interval_join(_level(readings), _flow(flows), "id", "level_ts", "flow_ts", lower, upper,
                               left_dedup=["level_seq"], right_dedup=["flow_seq"])
     return out.select(*_PAIR_COLUMNS)
 
 
+def interval_join_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each level reading with the same sensor's flow readings within 2 s."""
+    return near_pairs(tables.readings(spark, data_dir), tables.flows(spark, data_dir))
+
+
 INTERVAL_JOIN_FLOW_SQL = """
 WITH l AS (SELECT DISTINCT seq, id, ts, vc FROM sensor_readings WHERE id IS NOT NULL),
 f AS (SELECT DISTINCT seq, id, ts, n FROM flow_readings WHERE id IS NOT NULL)
@@ -167,3 +175,29 @@ SELECT coalesce(s.id, g.id) AS id,
 FROM s FULL OUTER JOIN g ON s.id = g.id
 WHERE s.readings IS NULL OR g.registrations IS NULL
 """
+
+
+def flow_by_level(spark: SparkSession, data_dir: str, reach: int = 2) -> DataFrame:
+    """Rating table of each sensor: the flow measured within ``reach`` seconds of
+    each water level.
+
+    Readings of the same second are added up before the join, so the pairs
+    themselves, many for a busy sensor, are counted and never listed.
+    """
+    levels = (distinct_readings(spark, data_dir, ["seq", "id", "ts", "vc"], kept())
+              .groupBy("id", F.col("ts").alias("level_ts"), "vc").agg(F.count(F.lit(1)).alias("levels")))
+    flows = (distinct_flows(spark, data_dir, ["seq", "id", "ts", "n"], F.col("id").isNotNull() & F.col("n").isNotNull())
+             .groupBy("id", F.col("ts").alias("flow_ts"))
+             .agg(F.count(F.lit(1)).alias("flows"), F.sum(F.col("n").cast("long")).alias("total"),
+                  F.min("n").alias("least"), F.max("n").alias("most")))
+    near = joins.interval_join(levels, flows, "id", "level_ts", "flow_ts", -reach, reach)
+    count = F.sum(F.col("levels") * F.col("flows"))
+    return near.groupBy("id", "vc").agg(
+        count.alias("pairs"), F.min("least").alias("min_n"), F.max("most").alias("max_n"),
+        (F.sum(F.col("levels") * F.col("total")) / count).alias("avg_n"))
+
+
+FLOW_BY_LEVEL_SQL = f"""
+SELECT id, vc, count(*) AS pairs, min(n) AS min_n, max(n) AS max_n, avg(n) AS avg_n
+FROM ({INTERVAL_JOIN_FLOW_SQL}) WHERE vc IS NOT NULL AND n IS NOT NULL GROUP BY id, vc
+"""

@@ -6,7 +6,7 @@ prefix scan, which removes repeated deliveries inside its own shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import prefix
@@ -171,19 +171,22 @@ SELECT seq, id, CASE WHEN h.o >= run THEN h.v END AS held FROM r
 """
 
 
+def changes(rows: DataFrame, first: Column, total: Column) -> DataFrame:
+    """Changelog entries of readings whose sensor's ``total`` includes them:
+    ``+I`` for the ``first`` one, then ``-U`` old and ``+U`` new on each change."""
+    def entry(op: str, value: Column) -> Column:
+        return F.struct(F.lit(op).alias("op"), value.alias("total"))
+
+    entries = (F.when(first, F.array(entry("+I", total)))
+               .when(F.col("vc") != 0, F.array(entry("-U", total - F.col("vc")), entry("+U", total))))
+    return rows.select("seq", "id", F.explode(entries).alias("_e")).select("seq", "_e.op", "id", "_e.total")
+
+
 def sum_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Changelog of ``SELECT id, SUM(vc) GROUP BY id`` kept current: ``+I`` on a
-    sensor's first reading, then ``-U`` old and ``+U`` new on each change."""
+    """Changelog of ``SELECT id, SUM(vc) GROUP BY id`` kept current."""
     b = prefix.scan(sensor_blocks(spark, data_dir), {
         "_k": prefix.fold_count(), "_s": prefix.fold_sum(F.col("vc").cast("long"))})
-    first = F.col("_k") == 1
-    ops = (F.when(first, F.array(F.struct(F.lit("+I").alias("op"), F.col("_s").alias("total"))))
-           .when(F.col("vc") != 0, F.array(
-               F.struct(F.lit("-U").alias("op"), (F.col("_s") - F.col("vc")).alias("total")),
-               F.struct(F.lit("+U").alias("op"), F.col("_s").alias("total"))))
-           .otherwise(F.array().cast("array<struct<op:string,total:bigint>>")))
-    return (b.to_df().select("seq", "id", F.explode(ops).alias("_e"))
-            .select("seq", F.col("_e.op").alias("op"), "id", F.col("_e.total").alias("total")))
+    return changes(b.to_df(), F.col("_k") == 1, F.col("_s"))
 
 
 SUM_CHANGELOG_SQL = f"""
@@ -195,14 +198,6 @@ UNION ALL SELECT seq, '+U', id, t FROM s WHERE k > 1 AND vc <> 0
 """
 
 
-def shard_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running record count per source partition in offset order."""
-    f = tables.feed(spark, data_dir).select("offset", "partition")
-    out = prefix.running(f, ["partition"], ["offset"], {"n": prefix.fold_count()},
-                         dedup_on=["offset"])
-    return out.select("offset", "partition", "n")
-
-
 SHARD_RUNNING_COUNT_SQL = """
 SELECT "offset", "partition", count(*) OVER (PARTITION BY "partition" ORDER BY "offset"
   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n
@@ -210,29 +205,32 @@ FROM (SELECT DISTINCT "offset", "partition" FROM sensor_feed)
 """
 
 
-def dynamic_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def above_threshold(readings: DataFrame, updates: DataFrame) -> DataFrame:
     """Readings above the global threshold most recently pushed before them
-    (0 before the first update).
+    (0 before the first update), with that ``threshold``.
 
     Readings and threshold updates share one arrival order, so the two are
     merged into one ordered stream and each reading takes the last threshold
     seen before it: an as-of join written as a global blocked prefix scan, with
     no broadcast of the (unbounded) update stream.
     """
-    r = (tables.readings(spark, data_dir).where(F.col("vc").isNotNull())
-         .select("seq", "id", "vc", F.lit(None).cast("int").alias("_thr"),
-                 F.lit(True).alias("_reading")))
-    t = (tables.thresholds(spark, data_dir).where(F.col("threshold").isNotNull())
-         .select("seq", F.lit(None).cast("string").alias("id"), F.lit(None).cast("int").alias("vc"),
-                 F.col("threshold").alias("_thr"), F.lit(False).alias("_reading")))
-    merged = prefix.running(r.unionByName(t), [], ["seq"],
+    r = readings.where(F.col("vc").isNotNull()).withColumn("_reading", F.lit(True))
+    t = (updates.where(F.col("threshold").isNotNull())
+         .select("seq", F.col("threshold").alias("_thr"), F.lit(False).alias("_reading")))
+    merged = prefix.running(r.unionByName(t, allowMissingColumns=True), [], ["seq"],
                             {"_last": prefix.fold_last("seq", "_thr")},
                             inclusive=False, dedup_on=["seq"])
     threshold = F.coalesce(F.col("_last.v"), F.lit(0))
     return (merged.where(F.col("_reading"))
             .withColumn("threshold", threshold.cast("int"))
             .where(F.col("vc") > F.col("threshold"))
-            .select("seq", "id", "vc", "threshold"))
+            .select(*readings.columns, "threshold"))
+
+
+def dynamic_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings above the global threshold in force when they came."""
+    return above_threshold(tables.readings(spark, data_dir).select("seq", "id", "vc"),
+                           tables.thresholds(spark, data_dir))
 
 
 DYNAMIC_THRESHOLD_ALERTS_SQL = """

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.render import utc_hour_bucket
 from tidewater.functions.text import split_tokens
+from tidewater.plans._common import kept
+from tidewater.plans.joins import near_pairs, window_pairs
 from tidewater.session import scratch_path
 from tidewater.sources import topics
 from tidewater.sources.feed import split_parsed
 from tidewater.sources.tables import TOPIC_LOG_SCHEMA
+from tidewater.streaming import carried, pairs
 from tidewater.streaming import tables as versioned
 from tidewater.streaming.deliveries import batch_files, first_deliveries, read_batches
 from tidewater.streaming.runner import run_available, stream_path, stream_table
@@ -279,31 +282,134 @@ def streaming_topn_levels(spark: SparkSession, data_dir: str) -> DataFrame:
                           scratch_path(spark, "stream-topn"))
 
 
+def carried_results(spark: SparkSession, stream: DataFrame, out: str, step: carried.Step, state: str,
+                    schema: str, key: str = "seq", arrival: str = "arrival_time") -> DataFrame:
+    """Run ``step`` over ``stream``, each record once, and return its results."""
+    columns = [field.split()[0] for field in schema.split(", ")]
+    target = batch_files(f"{out}/results")
+    write = carried.carry_on(f"{out}/state", state, step,
+                             lambda rows, batch_id: target(rows.select(*columns), batch_id))
+    run_available(stream.writeStream.foreachBatch(first_deliveries(f"{out}/seen", key, arrival, write)),
+                  f"{out}/checkpoint")
+    return read_batches(spark, f"{out}/results", schema)
+
+
 def shard_counts(spark: SparkSession, topic: DataFrame, out: str) -> DataFrame:
     """Per-partition running counts of a topic stream, kept across restarts."""
-    from tidewater.streaming.stateful import shard_running_count_stream
-    writer = (shard_running_count_stream(topic).writeStream.outputMode("append")
-              .format("parquet").option("path", f"{out}/data"))
-    run_available(writer, f"{out}/checkpoint")
-    return spark.read.schema("offset long, partition int, n long").parquet(f"{out}/data")
+    return carried_results(spark, topic, out, carried.counts(["partition"], "offset"), "partition int, n long",
+                           "offset long, partition int, n long", "offset", "ingest_time")
+
+
+def shard_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running record count per source partition as records pass; the counts
+    continue after a restart."""
+    return shard_counts(spark, stream_table(spark, data_dir, "sensor_feed"), scratch_path(spark, "shard-counts"))
 
 
 def jump_alerts_live(spark: SparkSession, stream: DataFrame, out: str) -> DataFrame:
-    """Jump alerts with per-sensor value state over a stream."""
-    from tidewater.streaming.stateful import jump_alerts_stream
-    writer = (jump_alerts_stream(stream).writeStream.outputMode("append")
-              .format("parquet").option("path", f"{out}/data"))
-    run_available(writer, f"{out}/checkpoint")
-    return spark.read.schema("seq long, id string, prev_vc int, vc int").parquet(f"{out}/data")
+    """Alerts when a sensor's level jumps from its previous reading."""
+    return carried_results(spark, stream.where(kept()), out, carried.jumps(), "id string, seq long, vc int",
+                           "seq long, id string, prev_vc int, vc int")
+
+
+def streaming_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live alerts for levels more than 10 away from the sensor's previous one."""
+    return jump_alerts_live(spark, stream_table(spark, data_dir, "sensor_readings"), scratch_path(spark, "jumps"))
 
 
 def sum_changelog_live(spark: SparkSession, stream: DataFrame, out: str) -> DataFrame:
-    """The per-sensor total's changelog written by a checkpointed stream."""
-    from tidewater.streaming.stateful import sum_changelog_stream
-    writer = (sum_changelog_stream(stream).writeStream.outputMode("append")
-              .format("parquet").option("path", f"{out}/data"))
-    run_available(writer, f"{out}/checkpoint")
-    return spark.read.schema("seq long, op string, id string, total long").parquet(f"{out}/data")
+    """The changelog of each sensor's level total."""
+    return carried_results(spark, stream.where(kept()), out, carried.total_changes, "id string, total long",
+                           "seq long, op string, id string, total long")
+
+
+def streaming_sum_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live changelog of each sensor's level total, continued across restarts."""
+    return sum_changelog_live(spark, stream_table(spark, data_dir, "sensor_readings"),
+                              scratch_path(spark, "sum-changes"))
+
+
+def level_histogram_live(spark: SparkSession, stream: DataFrame, out: str) -> DataFrame:
+    """With every reading, how often the sensor has had its level."""
+    return carried_results(spark, stream.where(kept()), out, carried.counts(["id", "vc"], "seq"),
+                           "id string, vc int, n long", "seq long, id string, vc int, n long")
+
+
+def streaming_level_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live frequency table of each sensor's levels."""
+    return level_histogram_live(spark, stream_table(spark, data_dir, "sensor_readings"),
+                                scratch_path(spark, "histogram"))
+
+
+def top3_levels_live(spark: SparkSession, stream: DataFrame, out: str) -> DataFrame:
+    """With every reading, the sensor's three highest levels so far."""
+    return carried_results(spark, stream.where(kept()), out, carried.top_levels(3), "id string, best array<int>",
+                           "seq long, id string, top array<int>").withColumnRenamed("top", "top3")
+
+
+def streaming_top3_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live list of each sensor's three highest levels so far."""
+    return top3_levels_live(spark, stream_table(spark, data_dir, "sensor_readings"), scratch_path(spark, "top3"))
+
+
+# -- joins of two live streams ---------------------------------------------------------
+
+def joined_streams(spark: SparkSession, both: DataFrame, out: str, join, schema: str, reach: int | None = None,
+                   arrival: str = "arrival_time") -> DataFrame:
+    """Run ``join`` over the two sides of ``both`` (see :mod:`streaming.pairs`)."""
+    write = pairs.pair_up(f"{out}/sides", join, batch_files(f"{out}/pairs"), reach)
+    run_available(both.writeStream.foreachBatch(first_deliveries(f"{out}/seen", "delivery", arrival, write)),
+                  f"{out}/checkpoint")
+    return read_batches(spark, f"{out}/pairs", schema)
+
+
+def _levels_and_flows(level: DataFrame, flow: DataFrame) -> DataFrame:
+    known = F.col("id").isNotNull()
+    return pairs.both_sides(level.where(known), flow.where(known))
+
+
+def interval_join_live(spark: SparkSession, level: DataFrame, flow: DataFrame, out: str) -> DataFrame:
+    """Level and flow readings of a sensor at most 2 seconds apart."""
+    return joined_streams(spark, _levels_and_flows(level, flow), out, near_pairs,
+                          "level_seq long, flow_seq long, id string, level_ts long, flow_ts long, vc int, n int", 2)
+
+
+def streaming_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live level readings paired with flow readings within 2 seconds of event time."""
+    return interval_join_live(spark, stream_table(spark, data_dir, "sensor_readings"),
+                              stream_table(spark, data_dir, "flow_readings"), scratch_path(spark, "near-pairs"))
+
+
+def window_join_live(spark: SparkSession, level: DataFrame, flow: DataFrame, out: str) -> DataFrame:
+    """Level and flow readings of a sensor in the same 5-second window."""
+    return joined_streams(spark, _levels_and_flows(level, flow), out, window_pairs,
+                          "level_seq long, flow_seq long, id string, window_start long, level_ts long, "
+                          "flow_ts long, vc int, n int", 5)
+
+
+def streaming_window_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live level readings paired with flow readings of the same 5-second window."""
+    return window_join_live(spark, stream_table(spark, data_dir, "sensor_readings"),
+                            stream_table(spark, data_dir, "flow_readings"), scratch_path(spark, "window-pairs"))
+
+
+def registry_join_live(spark: SparkSession, readings: DataFrame, registry: DataFrame, out: str) -> DataFrame:
+    """Readings and registrations of the same sensor, whichever comes first."""
+    def join(left: DataFrame, right: DataFrame) -> DataFrame:
+        return (left.select("seq", "id", "vc")
+                .join(right.select(F.col("seq").alias("reg_id"), "id", "station"), "id")
+                .select("seq", "reg_id", "id", "vc", "station"))
+
+    both = pairs.both_sides(
+        readings.where(F.col("id").isNotNull()).select("seq", "id", "vc", "arrival_time"),
+        registry.select(F.col("reg_id").alias("seq"), "id", "station", F.col("installed_at").alias("arrival_time")))
+    return joined_streams(spark, both, out, join, "seq long, reg_id long, id string, vc int, station string")
+
+
+def streaming_registry_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live readings joined with live sensor registrations; neither is forgotten."""
+    return registry_join_live(spark, stream_table(spark, data_dir, "sensor_readings"),
+                              stream_table(spark, data_dir, "sensor_registry"), scratch_path(spark, "registrations"))
 
 
 def ingest_sensor_feed(spark: SparkSession, data_dir: str) -> DataFrame:

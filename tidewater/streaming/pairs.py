@@ -1,0 +1,50 @@
+"""Joins of two live streams that forget neither side.
+
+Both streams run as one query whose rows carry their ``side``.  Each micro-batch
+is stored, then its rows are joined with everything stored of the other side, so
+a pair is made once: when its later row comes.  What has been stored takes the
+place of join state in executors, and Spark splits busy keys as in any join of
+stored tables.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidewater.streaming.deliveries import BatchWriter
+
+LEFT, RIGHT = "left", "right"
+
+
+def both_sides(left: DataFrame, right: DataFrame, key: str = "seq") -> DataFrame:
+    """One stream of both, with ``side`` and a ``delivery`` number that tells
+    rows of either side apart; ``key`` numbers the rows of each side."""
+    return (left.withColumns({"side": F.lit(LEFT), "delivery": F.col(key) * 2})
+            .unionByName(right.withColumns({"side": F.lit(RIGHT), "delivery": F.col(key) * 2 + 1}),
+                         allowMissingColumns=True))
+
+
+def pair_up(store: str, join: Callable[[DataFrame, DataFrame], DataFrame], write: BatchWriter,
+            reach: int | None = None) -> BatchWriter:
+    """A micro-batch writer that hands ``write`` the new pairs of ``join(left, right)``.
+
+    With ``reach``, rows more than that many seconds of ``ts`` apart never pair:
+    stored files whose times are out of the micro-batch's reach are not read.
+    """
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.write.mode("overwrite").parquet(f"{store}/batch={batch_id}")
+        stored = spark.read.schema(batch.schema.add("batch", "long")).parquet(store)
+        new, old = stored.where(F.col("batch") == batch_id), stored.where(F.col("batch") < batch_id)
+        if reach is not None:
+            first, last = new.agg(F.min("ts"), F.max("ts")).first()
+            old = old.where(F.col("ts").between(first - reach, last + reach))
+        left, right = F.col("side") == LEFT, F.col("side") == RIGHT
+        pairs = join(new.where(left), new.unionByName(old).where(right))
+        write(pairs.unionByName(join(old.where(left), new.where(right))), batch_id)
+
+    return each

@@ -14,94 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-JUMP_OUT = "seq long, id string, prev_vc int, vc int"
-COUNT_OUT = "offset long, partition int, n long"
-
-
-def jump_alerts_stream(stream: DataFrame, limit: int = 10, initial: int = 0) -> DataFrame:
-    """Alerts when a sensor's level moves by more than ``limit`` from its
-    previous reading; the state is the previous level (``initial`` at first).
-    Rows repeated across micro-batches must be removed before (see
-    ``streaming.deliveries``)."""
-    kept = stream.where("id IS NOT NULL AND vc IS NOT NULL").select("seq", "id", "vc")
-
-    def step(key, batches, state):
-        prev = state.get[0] if state.exists else initial
-        last_seq = state.get[1] if state.exists else None
-        pdf = pd.concat(list(batches)).sort_values("seq").drop_duplicates("seq")
-        if last_seq is not None:
-            pdf = pdf[pdf["seq"] > last_seq]
-        out = []
-        for seq, vc in zip(pdf["seq"].to_numpy(), pdf["vc"].to_numpy()):
-            vc = int(vc)
-            if abs(vc - prev) > limit:
-                out.append((int(seq), key[0], prev, vc))
-            prev = vc
-            last_seq = int(seq)
-        if last_seq is not None:
-            state.update((prev, last_seq))
-        yield pd.DataFrame(out, columns=["seq", "id", "prev_vc", "vc"])
-
-    return kept.groupBy("id").applyInPandasWithState(
-        step, JUMP_OUT, "prev int, last_seq long", "append", GroupStateTimeout.NoTimeout)
-
-
-def shard_running_count_stream(stream: DataFrame) -> DataFrame:
-    """Running record count per topic partition in offset order.  The state is
-    the count and the last offset counted, so a repeated delivery (an offset
-    already counted) is skipped and counts continue after a restart."""
-    rows = stream.select("offset", "partition")
-
-    def step(key, batches, state):
-        n = state.get[0] if state.exists else 0
-        last = state.get[1] if state.exists else None
-        pdf = pd.concat(list(batches)).drop_duplicates("offset").sort_values("offset")
-        if last is not None:
-            pdf = pdf[pdf["offset"] > last]
-        counts = n + pd.RangeIndex(1, len(pdf) + 1).to_numpy()
-        if len(pdf):
-            state.update((int(counts[-1]), int(pdf["offset"].iloc[-1])))
-        yield pd.DataFrame({"offset": pdf["offset"].to_numpy(),
-                            "partition": key[0], "n": counts})
-
-    return rows.groupBy("partition").applyInPandasWithState(
-        step, COUNT_OUT, "n long, last_offset long", "append", GroupStateTimeout.NoTimeout)
-
-
-CHANGELOG_OUT = "seq long, op string, id string, total long"
-
-
-def sum_changelog_stream(stream: DataFrame) -> DataFrame:
-    """Changelog of the per-sensor level total on a live stream: ``+I`` for a
-    sensor's first reading, then ``-U`` old / ``+U`` new for each change; the
-    state is the running total and the last ``seq`` applied."""
-    kept = stream.where("id IS NOT NULL AND vc IS NOT NULL").select("seq", "id", "vc")
-
-    def step(key, batches, state):
-        total = state.get[0] if state.exists else None
-        last = state.get[1] if state.exists else None
-        pdf = pd.concat(list(batches)).drop_duplicates("seq").sort_values("seq")
-        if last is not None:
-            pdf = pdf[pdf["seq"] > last]
-        out = []
-        for seq, vc in zip(pdf["seq"].to_numpy(), pdf["vc"].to_numpy()):
-            seq, vc = int(seq), int(vc)
-            if total is None:
-                total = vc
-                out.append((seq, "+I", key[0], total))
-            elif vc != 0:
-                out.append((seq, "-U", key[0], total))
-                total += vc
-                out.append((seq, "+U", key[0], total))
-            last = seq
-        if last is not None:
-            state.update((total, last))
-        yield pd.DataFrame(out, columns=["seq", "op", "id", "total"])
-
-    return kept.groupBy("id").applyInPandasWithState(
-        step, CHANGELOG_OUT, "total long, last_seq long", "append", GroupStateTimeout.NoTimeout)
-
-
 TUMBLING_OUT = "id string, window_no long, first_seq long, last_seq long, n long, sum_vc long"
 SLIDING_OUT = "id string, last_seq long, n long, sum_vc long"
 
