@@ -11,6 +11,7 @@ from tidewater.operators import prefix
 from tidewater.session import scratch_path
 from tidewater.sinks.files import write_table
 from tidewater.sources import tables
+from tidewater.sources.files import read_lines
 
 #: Theta sketch size (log2 of nominal entries): exact up to 2**14 distinct
 #: values per group, about 0.8 % relative standard error above.
@@ -51,6 +52,14 @@ def word_count_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 WORD_COUNT_BATCH_SQL = f"SELECT word, count(*) AS n FROM {_TOKENS_SQL} GROUP BY word"
 
 
+def count_text_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every word of the text files under ``path``: its occurrences ``n`` and in
+    how many ``files`` it occurs.  Counts per file are combined before the shuffle."""
+    words = read_lines(spark, path).select("file", F.explode(split_tokens("value")).alias("word"))
+    return (words.groupBy("word", "file").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("word").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("files")))
+
+
 def word_count_running(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each word occurrence in line order, how often it has occurred so far.
     A running count per word on the blocked scan, so the commonest word is
