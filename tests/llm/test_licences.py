@@ -5,9 +5,13 @@ import re
 from tidewater.llm.licences import TEMPLATES, find_licences
 
 
-def bigrams(text):
+def pairs(text):
     words = [w for w in re.split(r"[\W_]+", text.lower()) if w]
-    return set(zip(words, words[1:]))
+    return list(zip(words, words[1:]))
+
+
+def bigrams(text):
+    return set(pairs(text))
 
 
 def brute_force(text, least=0.8):
@@ -18,6 +22,17 @@ def brute_force(text, least=0.8):
             dice = 2 * len(a & b) / (len(a) + len(b))
             if dice >= least:
                 found[licence] = max(dice, found.get(licence, 0))
+    # runs as long as a template, from each shared pair on
+    words = pairs(text or "")
+    for licence, template in TEMPLATES:
+        own = pairs(template)
+        known = set(own)
+        for at in (i for i, pair in enumerate(words) if pair in known):
+            run = words[at:at + len(own)]
+            shared = len(known & set(run))
+            dice = 2 * shared / (shared + sum(p not in known for p in run) + len(known))
+            if dice >= least:
+                found[licence] = max(dice, found.get(licence, 0))
     return {(k, round(v, 9)) for k, v in found.items()}
 
 
@@ -42,3 +57,14 @@ def test_repeated_rows_and_empty_table(spark):
     assert sorted((str(r.doc_id), r.licence) for r in find_licences(rows).collect()) == [
         ("1", "Apache-2.0"), ("1", "Apache-2.0"), ("None", "Apache-2.0")]
     assert find_licences(rows.where("false")).count() == 0
+
+
+def test_notice_across_paragraphs_and_inside_a_line(spark):
+    # source files made up for the test
+    notice = next(t for name, t in TEMPLATES if name == "MIT" and "granted" in t)
+    broken = notice.replace("conditions:", "conditions:\n\n").replace("of\n     the Software. THE", "of\n the Software.\n\nTHE")
+    assert broken.count("\n\n") == 2
+    source = "/*\nCopyright (c) 2020 Jane Doe\n\n" + broken + "\n*/\n\n" + "".join(f"int add{i}(int a{i}) {{ return a{i} + {i}; }}\n" for i in range(40))
+    texts = [source, " ".join(source.split()), "Copyright (c) 2020 Jane Doe. Released under the MIT License. All of it."]
+    got = find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.licence, r.similarity) for r in got) == [(i, "MIT", 1.0) for i in range(3)]

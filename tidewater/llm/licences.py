@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Licence notices and texts that a passage is compared to.
@@ -53,11 +53,16 @@ def normalised_words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
-def word_bigrams(words: Column) -> Column:
-    """Distinct neighbouring words, joined by a space; a single word has none."""
+def neighbours(words: Column) -> Column:
+    """Neighbouring words in order, joined by a space; a single word has none."""
     following = F.slice(words, F.lit(2), F.greatest(F.size(words) - 1, F.lit(0)))
     pairs = F.zip_with(words, following, lambda a, b: F.concat(a, F.lit(" "), b))
-    return F.array_distinct(F.filter(pairs, lambda p: p.isNotNull()))
+    return F.filter(pairs, lambda p: p.isNotNull())
+
+
+def word_bigrams(words: Column) -> Column:
+    """Distinct neighbouring words."""
+    return F.array_distinct(neighbours(words))
 
 
 def anchor_words(templates: list[list[str]], share: float) -> list[str]:
@@ -77,36 +82,63 @@ def anchor_words(templates: list[list[str]], share: float) -> list[str]:
     return sorted(anchors)
 
 
+def best_runs(pairs: DataFrame, known: DataFrame, least: float) -> DataFrame:
+    """Runs of words, each as long as a template, that are alike to it.
+
+    ``pairs`` has the neighbouring words of each text as ``(doc_id, row, at,
+    bigram, last)``.  Runs go on across lines and paragraphs and start at a
+    shared bigram.  Of the runs of one template that lie over each other only
+    the closest is kept.
+    """
+    hits = (pairs.join(F.broadcast(known), "bigram")
+            .withColumn("place", F.col("at") / (F.col("template_pairs") - 0.5)))
+    of_template = Window.partitionBy("row", "template").orderBy("place")
+    run = of_template.rangeBetween(0, 1)
+    length = F.least("template_pairs", F.col("last") - F.col("at") + 1)
+    runs = (hits.withColumn("shared", F.size(F.collect_set("bigram").over(run)))
+            .withColumn("size", F.col("shared") + length - F.count("*").over(run))
+            .withColumn("end", F.max("at").over(run))
+            .withColumn("similarity", 2 * F.col("shared") / (F.col("size") + F.col("template_size")))
+            .where(F.col("similarity") >= least)
+            # runs of one notice start within a fifth of its length; half of it is one unit here
+            .withColumn("place", 2 * F.col("place")))
+    return (runs.withColumn("closest", F.max("similarity").over(of_template.rangeBetween(-1, 1)))
+            .where("similarity = closest"))
+
+
 def find_licences(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES,
                   least: float = 0.8) -> DataFrame:
     """Licences in ``docs(doc_id, text)``: ``(doc_id, licence, similarity)``, one row each.
 
-    The whole text, each paragraph and each line are compared to every
-    template by the Dice coefficient of their word bigrams; a licence gets the
-    largest value, from ``least`` on.  A template needs no comparison where the
-    numbers of bigrams alone keep the coefficient below ``least``.  Texts without
-    any of the words that a match needs are not taken apart, and only bigrams
-    of templates are ever shuffled.  Null and empty texts hold no
+    The whole text, each paragraph, each line and each run of words as long as
+    a template are compared to the templates by the Dice coefficient of their
+    word bigrams; a licence gets the largest value, from ``least`` on.  A passage
+    needs no comparison where the numbers of bigrams alone keep the coefficient
+    below ``least``.  Texts without any of the words that a match needs are not
+    taken apart, and only bigrams of templates are ever shuffled.  Null and empty texts hold no
     licence; repeated rows repeat their result.
     """
     session = docs.sparkSession
     entries = F.array(*(F.struct(F.lit(name).alias("licence"), F.lit(text).alias("text"), F.lit(k).alias("template"))
                         for k, (name, text) in enumerate(templates)))
     known = (session.range(1).select(F.inline(entries))
-             .select("licence", "template", word_bigrams(normalised_words(F.col("text"))).alias("bigrams"))
-             .select("licence", "template", F.size("bigrams").alias("template_size"), F.explode("bigrams").alias("bigram")))
+             .select("licence", "template", normalised_words(F.col("text")).alias("words"))
+             .select("licence", "template", (F.size("words") - 1).alias("template_pairs"),
+                     word_bigrams(F.col("words")).alias("bigrams"))
+             .select("licence", "template", "template_pairs", F.size("bigrams").alias("template_size"),
+                     F.explode("bigrams").alias("bigram")))
     low, high = least / (2 - least), (2 - least) / least
     bigrams = defaultdict(list)
     for row in known.select("template", "bigram").collect():
         bigrams[row.template].append(row.bigram)
     sizes = min(map(len, bigrams.values())), max(map(len, bigrams.values()))
-    anchors = F.array(*map(F.lit, anchor_words(list(bigrams.values()), low)))
+    anchors = anchor_words(list(bigrams.values()), low)
 
+    texts = (docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+             .where(F.lower("text").rlike(rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(anchors)})(?![\p{{L}}\p{{N}}])")))
     # neither a line nor a paragraph is longer than the text, so each is taken once
     passages = F.array_distinct(F.concat(F.array("text"), F.split("text", r"\n\s*\n"), F.split("text", "\n")))
-    found = (docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
-             .where(F.arrays_overlap(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), anchors))
-             .select("doc_id", "row", F.posexplode(passages).alias("passage", "text"))
+    found = (texts.select("doc_id", "row", F.posexplode(passages).alias("passage", "text"))
              .select("doc_id", "row", "passage", normalised_words(F.col("text")).alias("words"))
              .where(F.size("words") > low * sizes[0])
              .select("doc_id", "row", "passage", word_bigrams(F.col("words")).alias("bigrams"))
@@ -117,6 +149,12 @@ def find_licences(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
               .where(F.col("size").between(low * F.col("template_size"), high * F.col("template_size")))
               .groupBy("doc_id", "row", "passage", "size", "licence", "template", "template_size").count())
     dice = 2 * F.col("count") / (F.col("size") + F.col("template_size"))
-    return (shared.withColumn("similarity", dice).where(F.col("similarity") >= least)
+    whole = shared.withColumn("similarity", dice).where(F.col("similarity") >= least)
+
+    pairs = (texts.select("doc_id", "row", normalised_words(F.col("text")).alias("words"))
+             .select("doc_id", "row", (F.size("words") - 2).alias("last"),
+                     F.posexplode(neighbours(F.col("words"))).alias("at", "bigram")))
+    columns = ["row", "doc_id", "licence", "similarity"]
+    return (whole.select(columns).union(best_runs(pairs, known, least).select(columns))
             .groupBy("row", "doc_id", "licence").agg(F.max("similarity").alias("similarity"))
             .select("doc_id", "licence", "similarity"))
