@@ -8,6 +8,38 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_BSD_TERMS = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
+     that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice,
+     this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above
+     copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials
+     provided with the distribution."""
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+     IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
+     PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT,
+     INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF
+     SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY
+     THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN
+     ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+#: Names by which notices refer to a licence.
+_NAMES = {
+    "MIT": ("MIT License",),
+    "ISC": ("ISC License",),
+    "Apache-2.0": ("Apache License 2.0", "Apache License, Version 2.0", "Apache 2.0 License"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "2-Clause BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "3-Clause BSD License"),
+    "MPL-2.0": ("Mozilla Public License 2.0", "Mozilla Public License, version 2.0"),
+    **{f"{short}-{version}": tuple(f"{name} {v}" for name in (f"GNU {long} Public License", f"GNU {short}", short)
+                                   for v in (f"v{version}", f"version {version}", version, *(
+                                       (f"v{version[0]}", f"version {version[0]}") if version[-1] == "0" else ())))
+       for short, long, versions in (("GPL", "General", ("2.0", "3.0")), ("LGPL", "Lesser General", ("2.1", "3.0")),
+                                     ("AGPL", "Affero General", ("3.0",))) for version in versions},
+    "GPL": ("GNU General Public License",),
+    "LGPL": ("GNU Lesser General Public License",),
+    "AGPL": ("GNU Affero General Public License",),
+}
+#: Reported only where a text names no version.
+_UNVERSIONED = ("GPL", "LGPL", "AGPL")
+
 #: Licence notices and texts that a passage is compared to.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -45,8 +77,57 @@ TEMPLATES = (
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "Released into the public domain under CC0 1.0."),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL", "This work is licensed under the GNU General Public License."),
+    ("GPL-2.0", """This program is free software; you can redistribute it and/or modify it under the terms of the GNU
+     General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your
+     option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY
+     WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU
+     General Public License for more details."""),
+    ("LGPL-2.1", """This library is free software; you can redistribute it and/or modify it under the terms of the GNU
+     Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or
+     (at your option) any later version. This library is distributed in the hope that it will be useful, but WITHOUT
+     ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the
+     GNU Lesser General Public License for more details."""),
+    ("LGPL-3.0", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+     Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or
+     (at your option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT
+     ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the
+     GNU Lesser General Public License for more details."""),
+    ("AGPL-3.0", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+     Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or
+     (at your option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT
+     ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the
+     GNU Affero General Public License for more details."""),
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
+     the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
+    ("BSD-2-Clause", f"{_BSD_TERMS} {_BSD_DISCLAIMER}"),
+    ("BSD-3-Clause", f"""{_BSD_TERMS} Neither the name of the copyright holder nor the names of its contributors may be
+     used to endorse or promote products derived from this software without specific prior written permission.
+     {_BSD_DISCLAIMER}"""),
+    ("Unlicense", """This is free and unencumbered software released into the public domain. Anyone is free to copy,
+     modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled
+     binary, for any purpose, commercial or non-commercial, and by any means."""),
+    *((licence, f"{start} {name}") for licence, names in _NAMES.items() for name in names
+      for start in (("Licensed under the", "Released under the", "Distributed under the", "Available under the")
+                    if len(name.split()) < 3 else ("under the",))),
+    *((licence, f"SPDX-License-Identifier: {licence}") for licence in _NAMES if licence not in _UNVERSIONED),
+    *((f"CC-{kind}-{version}", f"{start} CC {kind} {version}") for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")
+      for version in ("3.0", "4.0") for start in ("Licensed under", "SPDX-License-Identifier:")),
 )
 
+#: Words so common that texts are searched for them only where no other word will do.
+_EVERYDAY = frozenset("""any are available by clause commercial compile conditions connection contract details distribute
+    distributed distribution documentation domain following foundation general identifier included including indirect
+    language library limitation limitations mit obtain obtaining otherwise particular performance permission permissions
+    portions possibility provided public published required restriction resulting software source specific subject
+    substantial substitute the this under version advised anyone applicable arising associated authors binary business code
+    compiled copy damages either endorse express https into limited materials persons products profits program publish
+    purpose services special terms whether without writing at fee for free from hope no not of other above all and as be
+    by if in is it list may must names or org out own prior sell that to use used useful using with you your a
+    action agreed appear author can caused charge claim direct even except file form however later means modify neither
+    non notice option permit person promote rights written""".split())
+
 
 def normalised_words(text: Column) -> Column:
     """Lower-cased words of letters and digits."""
@@ -68,13 +149,14 @@ def word_bigrams(words: Column) -> Column:
 def anchor_words(templates: list[list[str]], share: float) -> list[str]:
     """Words of which a passage has at least one if it has ``share`` of a template's bigrams.
 
-    For each template, its longest words are taken until too few bigrams are
-    left without any of them.
+    For each template, its longest words, everyday words last, are taken until
+    too few bigrams are left without any of them.
     """
     anchors = set()
     for bigrams in templates:
         left, allowed = set(bigrams), math.ceil(share * len(bigrams)) - 1
-        for word in sorted({w for b in bigrams for w in b.split(" ")}, key=lambda w: (-len(w), w)):
+        for word in sorted({w for b in bigrams for w in b.split(" ")},
+                           key=lambda w: (w in _EVERYDAY, -len(w), w)):
             if len(left) <= allowed:
                 break
             anchors.add(word)
@@ -82,13 +164,19 @@ def anchor_words(templates: list[list[str]], share: float) -> list[str]:
     return sorted(anchors)
 
 
-def best_runs(pairs: DataFrame, known: DataFrame, least: float) -> DataFrame:
+def fit(shared: Column) -> Column:
+    """Shared bigrams less twice those that only the passage or only the template has."""
+    return 5 * shared - 2 * (F.col("size") + F.col("template_size"))
+
+
+def best_runs(pairs: DataFrame, known: DataFrame, least: float, longest: int) -> DataFrame:
     """Runs of words, each as long as a template, that are alike to it.
 
     ``pairs`` has the neighbouring words of each text as ``(doc_id, row, at,
     bigram, last)``.  Runs go on across lines and paragraphs and start at a
     shared bigram.  Of the runs of one template that lie over each other only
-    the closest is kept.
+    the closest is kept, and none whose middle lies in a run that fits another
+    template better.
     """
     hits = (pairs.join(F.broadcast(known), "bigram")
             .withColumn("place", F.col("at") / (F.col("template_pairs") - 0.5)))
@@ -102,8 +190,12 @@ def best_runs(pairs: DataFrame, known: DataFrame, least: float) -> DataFrame:
             .where(F.col("similarity") >= least)
             # runs of one notice start within a fifth of its length; half of it is one unit here
             .withColumn("place", 2 * F.col("place")))
+    near = Window.partitionBy("row").orderBy("at").rangeBetween(-longest, longest)
+    middle = (F.col("at") + F.col("end")) / 2
     return (runs.withColumn("closest", F.max("similarity").over(of_template.rangeBetween(-1, 1)))
-            .where("similarity = closest"))
+            .where("similarity = closest").withColumn("fit", fit(F.col("shared")))
+            .withColumn("others", F.collect_set(F.struct("at", "end", "fit")).over(near))
+            .where(~F.exists("others", lambda o: (o.fit > F.col("fit")) & middle.between(o.at, o.end))))
 
 
 def find_licences(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES,
@@ -112,7 +204,9 @@ def find_licences(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
 
     The whole text, each paragraph, each line and each run of words as long as
     a template are compared to the templates by the Dice coefficient of their
-    word bigrams; a licence gets the largest value, from ``least`` on.  A passage
+    word bigrams; a licence gets the largest value, from ``least`` on.
+    Where several templates match the same words, the closest decides, so a
+    version is not taken for another one.  A passage
     needs no comparison where the numbers of bigrams alone keep the coefficient
     below ``least``.  Texts without any of the words that a match needs are not
     taken apart, and only bigrams of templates are ever shuffled.  Null and empty texts hold no
@@ -149,12 +243,17 @@ def find_licences(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
               .where(F.col("size").between(low * F.col("template_size"), high * F.col("template_size")))
               .groupBy("doc_id", "row", "passage", "size", "licence", "template", "template_size").count())
     dice = 2 * F.col("count") / (F.col("size") + F.col("template_size"))
-    whole = shared.withColumn("similarity", dice).where(F.col("similarity") >= least)
+    whole = (shared.withColumn("similarity", dice).where(F.col("similarity") >= least).withColumn("fit", fit(F.col("count")))
+             .withColumn("best", F.max("fit").over(Window.partitionBy("row", "passage"))).where("fit = best"))
 
     pairs = (texts.select("doc_id", "row", normalised_words(F.col("text")).alias("words"))
              .select("doc_id", "row", (F.size("words") - 2).alias("last"),
                      F.posexplode(neighbours(F.col("words"))).alias("at", "bigram")))
     columns = ["row", "doc_id", "licence", "similarity"]
-    return (whole.select(columns).union(best_runs(pairs, known, least).select(columns))
+    longest = max(len(text.split()) for _, text in templates) * 2
+    licences = F.collect_set("licence").over(Window.partitionBy("row"))
+    versioned = F.exists("licences", lambda x: x.startswith(F.concat("licence", F.lit("-"))))
+    return (whole.select(columns).union(best_runs(pairs, known, least, longest).select(columns))
             .groupBy("row", "doc_id", "licence").agg(F.max("similarity").alias("similarity"))
+            .withColumn("licences", licences).where(~(F.col("licence").isin(*_UNVERSIONED) & versioned))
             .select("doc_id", "licence", "similarity"))
