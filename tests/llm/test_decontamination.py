@@ -43,12 +43,17 @@ def brute_force(items, texts, threshold, overlap):
         text = d.words(text)
         for at in range(0, len(text), segment):
             passage = text[at:at + 2 * segment]
-            near = set(zip(passage, passage[1:])) | set(passage)
             for (item, q, a), bag in zip(items, bags):
-                own = sum(impact(w, bag) for w in bag if w in set(passage)) / sum(impact(w, bag) for w in bag)
-                share = [len(p & near) / len(p) if p else 1 for p in (d._adjacent(d.words(q)), d._adjacent(d.words(a)))]
-                if own >= threshold and min(share) >= overlap:
-                    found.add((doc, item))
+                if sum(impact(w, bag) for w in bag if w in set(passage)) < (threshold - 1e-9) * sum(impact(w, bag) for w in bag):
+                    continue
+                width = 2 * max(16, sum(bag.values()))
+                for start in range(max(1, len(passage) - width + 1)):
+                    part = passage[start:start + width]
+                    near = set(zip(part, part[1:])) | set(part)
+                    own = sum(impact(w, bag) for w in bag if w in near) / sum(impact(w, bag) for w in bag)
+                    share = [len(p & near) / len(p) if p else 1 for p in (d._adjacent(d.words(q)), d._adjacent(d.words(a)))]
+                    if own >= threshold and min(share) >= overlap:
+                        found.add((doc, item))
     return found
 
 
@@ -82,3 +87,14 @@ def test_empty_tables(spark):
     assert d.find_leaks(docs, benchmark.where("false")).count() == 0
     assert d.drop_leaks(docs, benchmark.where("false")).count() == 1
     assert d.find_leaks(docs.where("false"), benchmark).count() == 0
+
+
+def test_long_item_does_not_loosen_short_ones():
+    # items and text made up for the test; the text has the short item's word pairs, but far apart
+    short = "which river carries more water than any other on earth"
+    pairs = list(zip(short.split(), short.split()[1:]))
+    scattered = " ".join(" ".join(p) + " " + " ".join(f"filler{i}x{k}" for k in range(40)) for i, p in enumerate(pairs))
+    long = " ".join(f"reading{i}" for i in range(900))
+    index = d.BlockMaxIndex([(1, short, ""), (2, long, "")], 0.6, 0.6)
+    found = index.search([scattered, f"{scattered} {short} {scattered}", long])
+    assert [[hit["item_id"] for hit in hits] for hits in found] == [[], [1], [2]]

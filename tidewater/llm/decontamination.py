@@ -56,7 +56,7 @@ class BlockMaxIndex:
     def __init__(self, items: list[tuple[int, str | None, str | None]], threshold: float, overlap: float):
         items = [(i, words(q), words(a)) for i, q, a in items]
         items = [x for x in items if x[1] or x[2]]
-        self.items = [(i, _adjacent(q), _adjacent(a)) for i, q, a in items]
+        self.items = [(i, _adjacent(q), _adjacent(a), 2 * max(16, len(q) + len(a))) for i, q, a in items]
         self.threshold, self.overlap = threshold, overlap
         self.terms: dict[str, int] = {}
         of = [[self.terms.setdefault(w, len(self.terms)) for w in q + a] for _, q, a in items]
@@ -87,15 +87,60 @@ class BlockMaxIndex:
         found = [words(t) for t in texts]
         hits: list[dict[int, dict]] = [{} for _ in texts]
         for doc, start, item, score in self._passages(found) if self.items else ():
-            item_id, question, answer = self.items[item]
+            item_id, question, answer, width = self.items[item]
             passage = found[doc][start:start + 2 * self.segment]
             pairs = _adjacent(passage) | set(passage)
             parts = [len(part & pairs) / len(part) if part else 1.0 for part in (question, answer)]
-            if min(parts) >= self.overlap and score > hits[doc].get(item, {"score": 0.0})["score"]:
+            if min(parts) < self.overlap:
+                continue
+            if len(passage) > width:
+                score, *parts = self._closest(passage, item)
+            if score > hits[doc].get(item, {"score": 0.0})["score"]:
                 hits[doc][item] = {"item_id": item_id, "score": float(score),
                                    "question_overlap": parts[0], "answer_overlap": parts[1]}
         return (list(h.values()) for h in hits)
 
+    def _closest(self, passage: list[str], item: int) -> tuple[float, float, float]:
+        """Score and overlaps of the best part of a passage that is twice as long as the item.
+
+        Passages are as long as the longest item needs; what a short item
+        shares with one must stand close together.  The score is 0 where no
+        part reaches the threshold and both overlaps.
+        """
+        _, question, answer, width = self.items[item]
+        impacts: dict[str, float] = {}
+        for word in set(passage) & self.terms.keys():
+            first, end = self.postings[self.terms[word]:self.terms[word] + 2]
+            at = first + np.searchsorted(self.item[first:end], item)
+            if at < end and self.item[at] == item:
+                impacts[word] = float(self.impact[at])
+        pairs = [None, *zip(passage, passage[1:])]
+        inside: dict = {}
+        shared, best = [0, 0], (0.0, 0.0, 0.0)
+
+        def count(key, change: int) -> None:
+            before = inside.get(key, 0)
+            inside[key] = before + change
+            if before == 0 or inside[key] == 0:
+                for k, part in enumerate((question, answer)):
+                    shared[k] += change * (key in part)
+
+        for end, word in enumerate(passage):
+            count(word, 1)
+            if end:
+                count(pairs[end], 1)
+            if end >= width:
+                count(passage[end - width], -1)
+                count(pairs[end - width + 1], -1)
+            if end < width - 1:
+                continue
+            parts = [n / len(part) if part else 1.0 for n, part in zip(shared, (question, answer))]
+            if min(parts) >= self.overlap:
+                score = sum(impact for w, impact in impacts.items() if inside.get(w))
+                if score >= self.threshold and score > best[0]:
+                    best = score, *parts
+        return best
+
     def _passages(self, texts: list[list[str]]) -> Iterator[tuple[int, int, int, float]]:
         """Every passage and item at or above the threshold, as (text, first word, item, score)."""
         sizes = np.array([len(t) for t in texts], dtype=np.int64)
@@ -156,7 +201,8 @@ def leak_searches(benchmark: DataFrame, threshold: float = 0.6, overlap: float =
     ``benchmark`` has ``item_id``, ``question`` and ``answer``; items without
     words are never found.  An item is found where a passage reaches
     ``threshold`` and has the share ``overlap`` of the neighbouring words of
-    both question and answer.  A part has :data:`INDEX_ITEMS` items or fewer
+    both question and answer, all within twice the item's own length (32 words
+    at least).  A part has :data:`INDEX_ITEMS` items or fewer
     on average, which bounds what is sent to the tasks.
     """
     items = benchmark.select("item_id", "question", "answer")
