@@ -2,7 +2,10 @@
 
 import json
 
-from tidewater.llm.tool_calls import canonical, link_tool_calls, schema_errors
+import pytest
+
+from tidewater.llm.json_schema import check_schema, schema_errors
+from tidewater.llm.tool_calls import canonical, link_tool_calls
 
 SCHEMAS = {"level": {"type": "object", "required": ["id"], "additionalProperties": False, "properties": {
     "id": {"type": "string"}, "days": {"type": "integer", "minimum": 1, "maximum": 9},
@@ -20,6 +23,26 @@ def test_schema_errors():
     assert canonical({"b": [1, {"ü": None}], "a": 1.5}) == '{"a":1.5,"b":[1,{"ü":null}]}'
 
 
+@pytest.mark.parametrize("schema, good, bad", [
+    ({"type": ["string", "null"]}, None, 1), ({"pattern": "^a+$"}, "aa", "ab"), ({"minLength": 2}, "ab", "a"),
+    ({"const": 1}, 1.0, True), ({"anyOf": [{"type": "string"}, {"minimum": 3}]}, 4, 2), ({"exclusiveMinimum": 1}, 2, 1),
+    ({"$ref": "#/$defs/n", "$defs": {"n": {"type": "integer"}}}, 1, "x"), ({"multipleOf": 0.1}, 0.3, 0.35),
+    ({"additionalProperties": {"type": "string"}}, {"a": "b"}, {"a": 1}), ({"uniqueItems": True}, [1, True], [1, 1.0]),
+    ({"oneOf": [{"minimum": 1}, {"minimum": 3}]}, 2, 4), ({"not": {"type": "null"}}, 1, None),
+    ({"if": {"minimum": 5}, "then": {"multipleOf": 5}}, 10, 7), ({"properties": {"a": False}}, {}, {"a": 1}),
+    ({"prefixItems": [{"type": "string"}], "items": False}, ["a"], ["a", 1]), ({"contains": {"const": 2}}, [1, 2], [1])])
+def test_schema_keywords(schema, good, bad):
+    check_schema(schema)
+    assert schema_errors(good, schema) == [] and schema_errors(bad, schema)
+
+
+@pytest.mark.parametrize("schema", [{"properties": {"a": {"unevaluatedItems": False}}}, {"type": "text"}, {"$ref": "#"},
+                                    {"$ref": "#/$defs/gone"}, {"$ref": "http://example.com/s"}, {"pattern": "("}])
+def test_unknown_schema_parts_are_rejected(schema):
+    with pytest.raises(ValueError):
+        check_schema(schema)
+
+
 def test_links_order_and_status(spark):
     good = '{"id": "s1"}'
     calls = [(1, 9, "a", "level", good, []), (1, 1, "b", "level", good, ["a", "gone"]), (1, 2, "c", "level", good, ["b", "a"]),

@@ -8,45 +8,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.json_schema import check_schema, schema_errors
 from tidewater.session import ensure_checkpoint_dir
 
-_TYPES = {"object": dict, "array": list, "string": str, "boolean": bool, "null": type(None),
-          "integer": int, "number": (int, float)}
-
 
 def canonical(value) -> str:
     """JSON with sorted keys, no spaces and no needless escapes."""
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 
 
-def schema_errors(value, schema: dict, at: str = "$") -> list[str]:
-    """Where ``value`` breaks ``schema``.
-
-    Knows ``type``, ``enum``, ``minimum``, ``maximum``, ``required``,
-    ``properties``, ``additionalProperties`` (true or false) and ``items``.
-    """
-    kind = schema.get("type")
-    if kind and (not isinstance(value, _TYPES[kind]) or isinstance(value, bool) and kind in ("integer", "number")):
-        return [f"{at}: not of type {kind}"]
-    errors = []
-    if "enum" in schema and value not in schema["enum"]:
-        errors.append(f"{at}: not an allowed value")
-    if isinstance(value, (int, float)):
-        if value < schema.get("minimum", value) or value > schema.get("maximum", value):
-            errors.append(f"{at}: out of range")
-    if isinstance(value, dict):
-        known = schema.get("properties", {})
-        errors += [f"{at}.{name}: missing" for name in schema.get("required", ()) if name not in value]
-        for name, part in sorted(value.items()):
-            if name in known:
-                errors += schema_errors(part, known[name], f"{at}.{name}")
-            elif schema.get("additionalProperties") is False:
-                errors.append(f"{at}.{name}: unknown")
-    if isinstance(value, list) and "items" in schema:
-        errors += [e for i, part in enumerate(value) for e in schema_errors(part, schema["items"], f"{at}[{i}]")]
-    return errors
-
-
 def check_call(call_id: str | None, name: str | None, arguments: str | None, result: str | None,
                schemas: dict[str, dict]) -> tuple[list[str], str]:
     """Errors of one call, and its message; arguments that are no JSON stay text."""
@@ -98,7 +68,10 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
     ``invalid`` (see ``errors``), ``unanswered`` or ``ok``.  Of several results
     for an id the smallest text counts.  A call without id or
     conversation is unanswered, at level 0.  Repeated calls are all returned.
+    A schema with keywords that cannot be checked raises ``ValueError``.
     """
+    for schema in schemas.values():
+        check_schema(schema)
     answers = results.where("call_id IS NOT NULL").groupBy("conv_id", "call_id").agg(F.min("result").alias("result"))
     linked = (calls.select("conv_id", "turn", "call_id", "name", "arguments")
               .join(answers, ["conv_id", "call_id"], "left")
