@@ -11,7 +11,7 @@ SCHEMAS = {"level": {"type": "object", "required": ["id"], "additionalProperties
     "id": {"type": "string"}, "days": {"type": "integer", "minimum": 1, "maximum": 9},
     "tags": {"type": "array", "items": {"enum": ["a", "b"]}}}}}
 CALLS = "conv_id long, turn long, call_id string, name string, arguments string, needs array<string>, level int"
-RESULTS = "conv_id long, call_id string, result string"
+RESULTS = "conv_id long, turn long, call_id string, result string"
 
 
 def test_schema_errors():
@@ -52,7 +52,10 @@ def test_links_order_and_status(spark):
              (4, 1, "r", "level", good, []), (None, 1, "a", "level", good, [])]
     results = [(1, x, "res" + x) for x in "abcdef"] + [(1, "a", "zz"), (2, "b", "x"), (2, None, "lost"), (4, "r", "é")]
     got = link_tool_calls(spark.createDataFrame([(*c, 7) for c in calls], CALLS),
-                          spark.createDataFrame(results, RESULTS), SCHEMAS).collect()
+                          spark.createDataFrame([(c, 10, *r) for c, *r in results], RESULTS), SCHEMAS).collect()
+    left_over = sorted((r.call_id or "", r.status, r.message) for r in got if r.status in ("no call", "further result"))
+    assert left_over == [("", "no call", '{"id":null,"result":"lost"}'), ("a", "further result", '{"id":"a","result":"zz"}')]
+    got = [r for r in got if r.status not in ("no call", "further result")]
     status = sorted((str(r.conv_id), str(r.call_id), r.level, r.status) for r in got)
     assert [s for s in status if s[2] is not None] == sorted([
         ("1", "a", 0, "ok"), ("1", "b", 1, "ok"), ("1", "c", 2, "ok"), ("2", "a", 0, "invalid"), ("2", "b", 1, "invalid"),
@@ -64,6 +67,15 @@ def test_links_order_and_status(spark):
     assert all(canonical(json.loads(r.message)) == r.message for r in got)
 
 
+def test_id_used_again(spark):
+    calls = [(1, turn, "call_0", "level", '{"id": "s"}', []) for turn in (1, 3, 5)]
+    results = [(1, 0, "call_0", "early"), (1, 2, "call_0", "one"), (1, 4, "call_0", "two"), (1, 4, "call_0", "two more")]
+    got = link_tool_calls(spark.createDataFrame([(*c, 7) for c in calls], CALLS),
+                          spark.createDataFrame(results, RESULTS), SCHEMAS).collect()
+    assert sorted((r.turn, r.status, json.loads(r.message)["result"]) for r in got) == [
+        (0, "no call", "early"), (1, "ok", "one"), (3, "ok", "two"), (4, "further result", "two more"), (5, "unanswered", None)]
+
+
 def test_empty_tables(spark):
     none, results = spark.createDataFrame([], CALLS), spark.createDataFrame([], RESULTS)
     assert link_tool_calls(none, results, SCHEMAS).count() == 0

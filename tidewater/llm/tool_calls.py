@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.json_schema import check_schema, schema_errors
@@ -56,38 +56,69 @@ def dependency_levels(calls: DataFrame) -> DataFrame:
     return done
 
 
+def assign_results(calls: DataFrame, results: DataFrame) -> DataFrame:
+    """Adds to each result the turn of its call, ``called``, and its place among that call's results.
+
+    The call is the latest one with the result's id up to the result's turn;
+    ``called`` is null where there is none.
+    """
+    keys = ["conv_id", "call_id"]
+    named = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
+    events = (calls.where(named).select(*keys, "turn", F.lit(None).cast("string").alias("result"), F.lit(0).alias("kind"))
+              .union(results.where(named).select(*keys, "turn", "result", F.lit(1).alias("kind"))))
+    before = Window.partitionBy(*keys).orderBy("turn", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    called = F.last(F.when(F.col("kind") == 0, F.col("turn")), ignorenulls=True).over(before)
+    place = F.row_number().over(Window.partitionBy(*keys, "called").orderBy("turn", "result"))
+    found = events.withColumn("called", called).where("kind = 1").withColumn("place", place)
+    columns = [*keys, "turn", "result", "called", "place"]
+    return found.select(columns).union(results.where(~named).select(
+        *keys, "turn", "result", F.lit(None).cast("long").alias("called"), F.lit(1).alias("place")))
+
+
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> DataFrame:
-    """One row for each call, linked with its result.
+    """One row for each call, linked with its result, and one for each result left over.
 
     ``calls`` has ``conv_id``, ``turn``, ``call_id``, ``name``, ``arguments``
     (JSON text) and ``needs`` (ids of calls whose results it uses); ``results``
-    has ``conv_id``, ``call_id`` and ``result``.  Returns ``(conv_id, level,
+    has ``conv_id``, ``turn``, ``call_id`` and ``result``.  Returns ``(conv_id, level,
     turn, call_id, status, errors, message)``.  Sorted by level and turn, the
     messages of a conversation are in an order in which every result is there
     before it is used.  ``status`` is the first that holds: ``circular``,
-    ``invalid`` (see ``errors``), ``unanswered`` or ``ok``.  Of several results
-    for an id the smallest text counts.  A call without id or
+    ``invalid`` (see ``errors``), ``unanswered`` or ``ok``.  A result belongs
+    to the latest call before it with its id.  A call gets its first result;
+    each later one is a row with the status ``further result``, and a result
+    without a call one with the status ``no call`` and no level.  A call without id or
     conversation is unanswered, at level 0.  Repeated calls are all returned.
     A schema with keywords that cannot be checked raises ``ValueError``.
     """
     for schema in schemas.values():
         check_schema(schema)
-    answers = results.where("call_id IS NOT NULL").groupBy("conv_id", "call_id").agg(F.min("result").alias("result"))
-    linked = (calls.select("conv_id", "turn", "call_id", "name", "arguments")
-              .join(answers, ["conv_id", "call_id"], "left")
-              .join(dependency_levels(calls), ["conv_id", "call_id"], "left"))
+    assigned = assign_results(calls, results)
+    first = assigned.where("called IS NOT NULL AND place = 1").select(
+        "conv_id", "call_id", F.col("called").alias("turn"), "result")
+    columns = ["conv_id", "call_id", "turn", "name", "arguments", "result", "left_over"]
+    answered = (calls.select("conv_id", "turn", "call_id", "name", "arguments")
+                .join(first, ["conv_id", "call_id", "turn"], "left")
+                .withColumn("left_over", F.lit(None).cast("string")).select(columns))
+    none = F.lit(None).cast("string")
+    others = (assigned.where("called IS NULL OR place > 1")
+              .select("conv_id", "call_id", "turn", none.alias("name"), none.alias("arguments"), "result",
+                      F.when(F.col("called").isNull(), "no call").otherwise("further result").alias("left_over")))
+    linked = answered.union(others).join(dependency_levels(calls), ["conv_id", "call_id"], "left")
 
     kind = pa.struct([("errors", pa.list_(pa.string())), ("message", pa.string())])
 
     @F.arrow_udf("struct<errors: array<string>, message: string>")
     def checked(*columns: pa.Array) -> pa.Array:
-        rows = (check_call(*row, schemas) for row in zip(*(c.to_pylist() for c in columns)))
+        rows = (([], canonical({"id": row[0], "result": row[3]})) if left_over else check_call(*row, schemas)
+                for *row, left_over in zip(*(c.to_pylist() for c in columns)))
         return pa.array([{"errors": e, "message": m} for e, m in rows], kind)
 
-    level = F.when(F.col("call_id").isNull() | F.col("conv_id").isNull(), 0).otherwise(F.col("level"))
-    return (linked.select("conv_id", level.alias("level"), "turn", "call_id", "result",
-                          checked("call_id", "name", "arguments", "result").alias("checked"))
+    level = F.when(F.col("left_over") == "no call", None).when(F.col("call_id").isNull() | F.col("conv_id").isNull(), 0).otherwise(F.col("level"))
+    return (linked.select("conv_id", level.alias("level"), "turn", "call_id", "result", "left_over",
+                          checked("call_id", "name", "arguments", "result", "left_over").alias("checked"))
             .select("conv_id", "level", "turn", "call_id",
-                    F.when(F.col("level").isNull(), "circular").when(F.size("checked.errors") > 0, "invalid")
+                    F.when(F.col("left_over").isNotNull(), F.col("left_over"))
+                    .when(F.col("level").isNull(), "circular").when(F.size("checked.errors") > 0, "invalid")
                     .when(F.col("result").isNull(), "unanswered").otherwise("ok").alias("status"),
                     "checked.errors", "checked.message"))
