@@ -6,11 +6,13 @@ Every function takes the session and the folder that holds the tables.
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import bpe, decontamination, simhash, token_counts, toxicity, warc
+from tidewater.llm import (bpe, decontamination, simhash, spelling, token_counts, token_files, toxicity,
+                           vector_codes, warc)
 from tidewater.llm.embeddings import near_duplicate_vectors
 from tidewater.llm.language_model import score_texts
 from tidewater.llm.licences import find_licences
@@ -21,6 +23,8 @@ from tidewater.sources.tables import read_table
 REJECT_SEVERITY = 0.3
 #: Tokens that fit into one training context.
 CONTEXT_TOKENS = 4096
+#: Id put behind every document in token files.
+END_OF_DOCUMENT = 2
 
 
 def tokenizer_file(name: str) -> str:
@@ -92,3 +96,32 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10 probability of every document; one in seven is held out, by a checksum of its id."""
     return score_texts(read_table(spark, data_dir, "documents"),
                        F.expr("crc32(cast(doc_id AS string)) % 7 <> 2"))
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes and errors of all embeddings, with the error of each label and a digest of the codebooks."""
+    ensure_checkpoint_dir(spark)
+    coded = vector_codes.encode_vectors(read_table(spark, data_dir, "embeddings"),
+                                        scratch_path(spark, "vector-codes"), keep=("vec_id", "label"))
+    labels = coded.rows.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = sha256(",".join(map(str, coded.codebooks.ravel().tolist())).encode()).hexdigest()
+    digits = F.transform("code", lambda c: F.lower(F.lpad(F.hex(c), 2, "0")))
+    return coded.rows.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.array_join(digits, "").alias("code"), "error", "label_error",
+        F.lit(digest).alias("codebooks_sha256"))
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place and checksum of every document's token ids, read back from the files that they were written to."""
+    ensure_checkpoint_dir(spark)
+    path = scratch_path(spark, "token-files")
+    token_files.write_token_files(read_table(spark, data_dir, "documents"), path,
+                                  tokenizer_file("word_bpe_49k.json"), END_OF_DOCUMENT)
+    stored = token_files.read_token_files(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return token_files.with_starts(stored.checkpoint()).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of all documents with their usual spelling, judged on words that lost a letter in one of 97 places."""
+    words = spelling.count_words(read_table(spark, data_dir, "documents"), least_letters=5, noise=97)
+    return spelling.spelling_variants(words.where("n >= 3"))
