@@ -12,8 +12,12 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Words and arcs remembered in each worker at most; a full memory starts anew.
-MEMORY = 1_000_000
+from tidewater.llm.memory import BoundedMemory
+
+#: Arcs remembered in each worker at most; a full table starts anew.
+MEMORY = 200_000
+#: Bytes that the ids of chunks and of single words take in each worker at most.
+CHUNK_BYTES, WORD_BYTES = 96 << 20, 64 << 20
 _NEVER = 1 << 40
 
 
@@ -106,15 +110,10 @@ def byte_symbols() -> list[str]:
     return [chr(b if b in own else next(spare)) for b in range(256)]
 
 
-class WordTokenizer(dict):
-    """Encoder for a tokenizer file with lower-cased, pre-split words and word ends.
-
-    As a dict, it maps the text between two spaces to its token ids as
-    little-endian bytes; no token reaches over a space.
-    """
+class WordTokenizer:
+    """Encoder for a tokenizer file with lower-cased, pre-split words and word ends."""
 
     def __init__(self, data: bytes):
-        super().__init__()
         spec = json.loads(data)
         model = spec["model"]
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
@@ -124,26 +123,19 @@ class WordTokenizer(dict):
             if self.special else None
         self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.symbols = byte_symbols()
-        self.spelled: dict[str, bytes] = {}
+        self.chunks, self.spelled = BoundedMemory(self._chunk, CHUNK_BYTES), BoundedMemory(self._word, WORD_BYTES)
         labels = {i: token for token, i in model["vocab"].items()} | \
             {i: token for token, i in self.special.items()}
         self.labels = np.array([labels.get(i, "") for i in range(max(labels) + 1)], dtype=object)
 
-    def __missing__(self, chunk: str) -> bytes:
-        if len(self) >= MEMORY:
-            self.clear()
-        self[chunk] = found = b"".join(map(self.word, self.words.findall(chunk)))
-        return found
+    def _chunk(self, chunk: str) -> bytes:
+        """Token ids of the text between two spaces, which no token reaches over."""
+        return b"".join(map(self.spelled.__getitem__, self.words.findall(chunk)))
 
-    def word(self, word: str) -> bytes:
+    def _word(self, word: str) -> bytes:
         """Token ids of one pre-split word."""
-        found = self.spelled.get(word)
-        if found is None:
-            if len(self.spelled) >= MEMORY:
-                self.spelled.clear()
-            ids = self.automaton.encode("".join(self.symbols[b] for b in word.encode()))
-            self.spelled[word] = found = np.array(ids, dtype="<u4").tobytes()
-        return found
+        ids = self.automaton.encode("".join(self.symbols[b] for b in word.encode()))
+        return np.array(ids, dtype="<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         """Token ids of a whole text as little-endian 32-bit numbers."""
@@ -156,7 +148,7 @@ class WordTokenizer(dict):
         if not text.isascii():
             # a capital sigma has one lower-case form here, wherever it stands
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
-        return b"".join(map(self.__getitem__, text.lower().split(" ")))
+        return b"".join(map(self.chunks.__getitem__, text.lower().split(" ")))
 
 
 @lru_cache(maxsize=2)

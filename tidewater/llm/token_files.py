@@ -12,6 +12,7 @@ from __future__ import annotations
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,8 @@ class WordEncoder:
 
     For tokenizers that never join characters over a space.  Words are looked
     up in a bounded memory; those not found there go to the library together.
+    Where a tokenizer takes capitals and line ends for small letters and
+    spaces, so does the search for distinct words.
     """
 
     def __init__(self, data: bytes):
@@ -47,23 +50,43 @@ class WordEncoder:
         self.library = Tokenizer.from_buffer(data)
         self.library.no_truncation()
         self.library.no_padding()
-        self.known = BoundedMemory()
+        self.known = BoundedMemory(lambda word: None)
+        self.special = [token.content for token in self.library.get_added_tokens_decoder().values()]
+        self.folds = self._ids("A\nZ") == self._ids("a z")
+
+    def _ids(self, text: str) -> list[int]:
+        return self.library.encode(text, add_special_tokens=False).ids
+
+    def _words(self, text: str) -> list[str]:
+        if self.folds:
+            folded = text.encode().lower().decode()
+            # the string of a special token counts only as it is written
+            if not any(token.lower() in folded for token in self.special):
+                text = folded.replace("\n", " ")
+        return text.split(" ")
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit numbers."""
-        words = [text.split(" ") for text in texts]
-        new = list({w for text in words for w in text if w not in self.known})
-        found = {}
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            coded = self.library.encode_batch_fast(part, add_special_tokens=False)
-            found.update((w, np.array(c.ids, dtype="<u4").tobytes()) for w, c in zip(part, coded))
-        known, look = self.known.get, found.get
-        # a word without ids is an empty string in either
-        ids = [b"".join([known(w) or look(w, b"") for w in text]) for text in words]
-        for word, coded in found.items():
+        texts = list(map(self._words, texts))
+        ids = {word: self.known[word] for word in set(chain.from_iterable(texts))}
+        new = [word for word, found in ids.items() if found is None]
+        for word, coded in zip(new, self._encoded(new)):
+            ids[word] = coded
             self.known.keep(word, coded)
-        return ids
+        return [b"".join(map(ids.__getitem__, text)) for text in texts]
+
+    def _encoded(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of each word; the library takes less time for a few words at once than for single ones."""
+        groups = [words[at:at + 64] for at in range(0, len(words), 64)]
+        for at in range(0, len(groups), 100):
+            part = groups[at:at + 100]
+            for group, coded in zip(part, self.library.encode_batch(list(map(" ".join, part)),
+                                                                    add_special_tokens=False)):
+                ids, first = np.array(coded.ids, dtype="<u4").tobytes(), [start for start, _ in coded.offsets]
+                begin = 0
+                for end in np.searchsorted(first, np.cumsum([len(word) + 1 for word in group])).tolist():
+                    yield ids[4 * begin:4 * end]
+                    begin = end
 
 
 @lru_cache(maxsize=1)
