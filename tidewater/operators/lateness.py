@@ -63,18 +63,14 @@ def first_order_at_or_above(data: DataFrame, queries: DataFrame, ts: str, order:
     """For every query row, the smallest ``order`` among data rows whose ``ts``
     is at least ``query_ts`` (null if none): when event time first reached it.
 
-    Data and queries are merged into one sequence by descending time (data
-    first on ties) and a running minimum of ``order`` is taken, again as a
-    global blocked prefix scan.  Query columns ride along in the merged rows,
-    so no join back is needed.
+    Only the first row of each point in time and each time asked for once take
+    part.  They are merged into one sequence by descending time (data first on
+    ties), over which a running minimum of ``order`` is taken as a global
+    blocked prefix scan.  Query rows then look up their time.
     """
-    payload = [c for c in queries.columns]
-    q_types = {f.name: f.dataType for f in queries.schema.fields}
-    d = data.select((F.col(ts) * -2).alias("_o"), F.col(order).alias("_v"),
-                    F.lit(False).alias("_is_q"),
-                    *[F.lit(None).cast(q_types[c]).alias(c) for c in payload])
-    q = queries.select((F.col(query_ts) * -2 + 1).alias("_o"),
-                       F.lit(None).cast(data.schema[order].dataType).alias("_v"),
-                       F.lit(True).alias("_is_q"), *payload)
-    scanned = prefix.running(d.unionByName(q), [], ["_o"], {name: prefix.fold_min("_v")})
-    return scanned.where(F.col("_is_q")).select(*payload, name)
+    first = data.groupBy(F.col(ts).alias("_t")).agg(F.min(order).alias("_v"))
+    asked = queries.select(F.col(query_ts).alias("_q")).where("_q IS NOT NULL").distinct()
+    steps = first.select((F.col("_t") * -2).alias("_o"), "_v", F.lit(None).cast("long").alias("_q")).unionByName(
+        asked.select((F.col("_q") * -2 + 1).alias("_o"), F.lit(None).cast("long").alias("_v"), "_q"))
+    found = prefix.running(steps, [], ["_o"], {name: prefix.fold_min("_v")}).where("_q IS NOT NULL")
+    return queries.join(found.select("_q", name), F.col(query_ts) == F.col("_q"), "left").drop("_q")
