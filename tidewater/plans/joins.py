@@ -80,30 +80,38 @@ FROM l JOIN f ON l.id = f.id AND f.ts BETWEEN l.ts - 2 AND l.ts + 2
 """
 
 
-def late_marked_sides(spark: SparkSession, data_dir: str, delay: int = 3) -> DataFrame:
-    """Both streams in one arrival order, each row marked ``late``.
-
-    For a row, the largest level and flow event times among earlier rows give
-    the two input watermarks; the join's watermark is their minimum less the
-    delay, and exists once both inputs have a row.  A global blocked prefix
-    scan computes both maxima.
+def mark_late_sides(rows: DataFrame, delay: int, latest_level: int | None = None,
+                    latest_flow: int | None = None) -> DataFrame:
+    """Rows of both streams in one arrival order, each marked ``late`` or not.
+
+    For a row, the largest level (``side`` left) and flow event times among
+    earlier rows give the two input watermarks; the join's ``watermark`` is
+    their minimum less the delay, and exists once both inputs have a row.  A
+    global blocked prefix scan computes both maxima, from ``latest_level`` and
+    ``latest_flow`` on if given.
     """
-    level = tables.readings(spark, data_dir).select(
-        "seq", "id", "ts", F.col("vc").alias("value"), F.lit("L").alias("side"))
-    flow = tables.flows(spark, data_dir).select(
-        "seq", "id", "ts", F.col("n").alias("value"), F.lit("R").alias("side"))
     scanned = prefix.running(
-        level.unionByName(flow), [], ["seq"],
-        {"_ml": prefix.fold_max(F.when(F.col("side") == "L", F.col("ts"))),
-         "_mr": prefix.fold_max(F.when(F.col("side") == "R", F.col("ts")))},
+        rows, [], ["seq"],
+        {"_ml": prefix.fold_max(F.when(F.col("side") == "left", F.col("ts"))),
+         "_mr": prefix.fold_max(F.when(F.col("side") == "right", F.col("ts")))},
         inclusive=False, dedup_on=["seq"])
-    wm = F.when(F.col("_ml").isNotNull() & F.col("_mr").isNotNull(),
-                F.least("_ml", "_mr") - F.lit(delay))
+    level = F.greatest("_ml", F.lit(latest_level).cast("long"))
+    flow = F.greatest("_mr", F.lit(latest_flow).cast("long"))
+    wm = F.when(level.isNotNull() & flow.isNotNull(), F.least(level, flow) - F.lit(delay))
     return (scanned.withColumn("watermark", wm)
             .withColumn("late", F.coalesce(F.col("ts") < F.col("watermark"), F.lit(False)))
             .drop("_ml", "_mr"))
 
 
+def late_marked_sides(spark: SparkSession, data_dir: str, delay: int = 3) -> DataFrame:
+    """Both stored streams in one arrival order (see :func:`mark_late_sides`)."""
+    level = tables.readings(spark, data_dir).select(
+        "seq", "id", "ts", F.col("vc").alias("value"), F.lit("left").alias("side"))
+    flow = tables.flows(spark, data_dir).select(
+        "seq", "id", "ts", F.col("n").alias("value"), F.lit("right").alias("side"))
+    return mark_late_sides(level.unionByName(flow), delay)
+
+
 def interval_join_with_late_outputs(spark: SparkSession, data_dir: str, out: str, lower: int = -2,
                                     upper: int = 2, delay: int = 3):
     """``(pairs, late_level, late_flow)``: the interval join of on-time rows
@@ -118,13 +126,13 @@ def interval_join_with_late_outputs(spark: SparkSession, data_dir: str, out: str
     marked = spark.read.schema("seq bigint, id string, ts bigint, value int, watermark bigint, "
                                "late boolean, side string").parquet(out)
     on_time, late = marked.where("NOT late"), marked.where("late")
-    level = on_time.where("side = 'L'").select(
+    level = on_time.where("side = 'left'").select(
         F.col("seq").alias("level_seq"), "id", F.col("ts").alias("level_ts"), F.col("value").alias("vc"))
-    flow = on_time.where("side = 'R'").select(
+    flow = on_time.where("side = 'right'").select(
         F.col("seq").alias("flow_seq"), "id", F.col("ts").alias("flow_ts"), F.col("value").alias("n"))
     pairs = joins.interval_join(level, flow, "id", "level_ts", "flow_ts", lower, upper)
-    late_level = late.where("side = 'L'").select("seq", "id", "ts", F.col("value").alias("vc"), "watermark")
-    late_flow = late.where("side = 'R'").select("seq", "id", "ts", F.col("value").alias("n"), "watermark")
+    late_level = late.where("side = 'left'").select("seq", "id", "ts", F.col("value").alias("vc"), "watermark")
+    late_flow = late.where("side = 'right'").select("seq", "id", "ts", F.col("value").alias("n"), "watermark")
     return pairs.select(*_PAIR_COLUMNS), late_level, late_flow
 
 

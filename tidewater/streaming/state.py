@@ -80,7 +80,7 @@ class State:
             remove_folder(rows.sparkSession, f"{self.path}/{name}")
             self.written.remove(name)
         name = f"{kind}-{batch_id:020d}"
-        columns = [field.split()[0] for field in self.schema.split(", ")]
+        columns = [F.col(c).cast(kind).alias(c) for c, kind in map(str.split, self.schema.split(", "))]
         (rows.select(*columns, F.lit(batch_id).cast("long").alias(BATCH))
          .write.mode("overwrite").parquet(f"{self.path}/{name}"))
         self.written.add(name)
