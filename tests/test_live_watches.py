@@ -9,7 +9,7 @@ from tests.test_streaming import _chunks
 from tidewater.plans import running
 from tidewater.session import scratch_path
 from tidewater.sources.tables import SCHEMAS
-from tidewater.streaming import silence, thresholds
+from tidewater.streaming import followups, silence, thresholds
 from tidewater.streaming.runner import stream_path
 
 
@@ -74,3 +74,12 @@ def test_an_update_holds_for_later_readings_only(spark, tmp_path):
     turns = [{"sensor_readings": readings, "level_thresholds": []}, {"sensor_readings": [], "level_thresholds": updates}]
     found = in_turns(spark, tmp_path, thresholds.threshold_alerts, turns).collect()
     assert sorted(map(tuple, found)) == [(1, "a", 5, 0), (4, None, 11, 10)]
+
+
+def test_followups_fire_without_new_input_and_over_a_restart(spark, tmp_path):
+    parts = [[(1, "a", 0, 5, None), (1, "a", 0, 5, None), (2, None, 0, 5, None)], [(3, "b", 1, 1, None)]]
+    files = write_rows(spark, tmp_path, "sensor_readings", parts)
+    found = in_turns(spark, tmp_path, followups.follow_up, [{"sensor_readings": [f]} for f in files], wait_seconds=3)
+    rows = sorted(found.collect())
+    assert [(r.seq, r.id) for r in rows] == [(1, "a"), (3, "b")]
+    assert all((r.due_at - r.taken_at).total_seconds() == 3 and r.fired_at >= r.due_at for r in rows)

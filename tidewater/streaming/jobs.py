@@ -13,10 +13,11 @@ from tidewater.session import scratch_path
 from tidewater.sources import topics
 from tidewater.sources.feed import split_parsed
 from tidewater.sources.tables import TOPIC_LOG_SCHEMA
-from tidewater.streaming import carried, pairs
+from tidewater.streaming import carried
 from tidewater.streaming import tables as versioned
 from tidewater.streaming.deliveries import batch_files, first_deliveries, read_batches
 from tidewater.streaming.runner import run_available, stream_path, stream_table
+from tidewater.streaming.state import Fold, State, newest, totals
 
 # -- reading the topic ---------------------------------------------------------------
 
@@ -95,22 +96,17 @@ def stream_sql_append(spark: SparkSession, data_dir: str) -> DataFrame:
 TOTALS_SCHEMA = "id string, n bigint, total bigint, last_seq bigint"
 
 
-def merge_totals(previous: DataFrame, batch: DataFrame) -> DataFrame:
-    """Per-sensor totals of ``previous`` updated with the readings of ``batch``."""
-    delta = batch.groupBy("id").agg(F.count(F.lit(1)).alias("n"),
-                                    F.sum(F.col("vc").cast("long")).alias("total"),
-                                    F.max("seq").alias("last_seq"))
-    return (previous.unionByName(delta).groupBy("id")
-            .agg(F.sum("n").alias("n"), F.sum("total").alias("total"),
-                 F.max("last_seq").alias("last_seq")))
+def upsert_totals(spark: SparkSession, stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
+    """Adds the new readings of ``stream`` to each sensor's totals; a micro-batch writes its own sensors only."""
+    state = State(table, TOTALS_SCHEMA, totals(["id"], n="sum", total="sum", last_seq="max"))
 
+    def add(rows: DataFrame, batch_id: int) -> None:
+        state.add(rows.groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("vc").cast("long")).alias("total"),
+                                         F.max("seq").alias("last_seq")), batch_id)
 
-def upsert_totals(spark: SparkSession, stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
-    kept = stream.where(F.col("id").isNotNull() & F.col("vc").isNotNull())
-    merge = versioned.merge_batch(table, TOTALS_SCHEMA, merge_totals)
-    write = first_deliveries(f"{table}-seen", "seq", "arrival_time", merge)
-    run_available(kept.writeStream.foreachBatch(write), checkpoint)
-    return versioned.read_latest(spark, table, TOTALS_SCHEMA)
+    write = first_deliveries(f"{table}-seen", "seq", "arrival_time", add)
+    run_available(stream.where(kept()).writeStream.foreachBatch(write), checkpoint)
+    return state.read(spark)
 
 
 def upsert_level_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,21 +122,22 @@ def upsert_level_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 COUNTS_SCHEMA = "word string, n bigint"
 
 
-def merge_counts(previous: DataFrame, batch: DataFrame) -> DataFrame:
-    delta = (batch.select(F.explode(split_tokens("value")).alias("word"))
-             .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
-    return previous.unionByName(delta).groupBy("word").agg(F.sum("n").alias("n"))
-
-
 def resumable_word_count(spark: SparkSession, lines_path: str, table: str, checkpoint: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Count words of the line files under ``lines_path`` that arrived since the
-    last run, add them to the totals table and return the totals."""
+    last run, add them to the totals table and return the totals.
+
+    A micro-batch writes the counts of its own words only."""
     from tidewater.sources.tables import TEXT_LINES_SCHEMA
     lines = stream_path(spark, lines_path, TEXT_LINES_SCHEMA, max_files_per_trigger)
-    writer = lines.writeStream.foreachBatch(versioned.merge_batch(table, COUNTS_SCHEMA, merge_counts))
-    run_available(writer, checkpoint)
-    return versioned.read_latest(spark, table, COUNTS_SCHEMA)
+    words = lines.select(F.explode(split_tokens("value")).alias("word"))
+    state = State(table, COUNTS_SCHEMA, totals(["word"], n="sum"))
+
+    def add(rows: DataFrame, batch_id: int) -> None:
+        state.add(rows.groupBy("word").agg(F.count(F.lit(1)).alias("n")), batch_id)
+
+    run_available(words.writeStream.foreachBatch(add), checkpoint)
+    return state.read(spark)
 
 
 def word_count_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -282,12 +279,14 @@ def streaming_topn_levels(spark: SparkSession, data_dir: str) -> DataFrame:
                           scratch_path(spark, "stream-topn"))
 
 
-def carried_results(spark: SparkSession, stream: DataFrame, out: str, step: carried.Step, state: str,
+def carried_results(spark: SparkSession, stream: DataFrame, out: str, step: carried.Step, state: str, fold: Fold,
                     schema: str, key: str = "seq", arrival: str = "arrival_time") -> DataFrame:
-    """Run ``step`` over ``stream``, each record once, and return its results."""
+    """Run ``step`` over ``stream``, each record once, and return its results.
+
+    ``state`` is the schema of what is carried from one micro-batch to the next."""
     columns = [field.split()[0] for field in schema.split(", ")]
     target = batch_files(f"{out}/results")
-    write = carried.carry_on(f"{out}/state", state, step,
+    write = carried.carry_on(State(f"{out}/state", state, fold), step,
                              lambda rows, batch_id: target(rows.select(*columns), batch_id))
     run_available(stream.writeStream.foreachBatch(first_deliveries(f"{out}/seen", key, arrival, write)),
                   f"{out}/checkpoint")
@@ -297,7 +296,7 @@ def carried_results(spark: SparkSession, stream: DataFrame, out: str, step: carr
 def shard_counts(spark: SparkSession, topic: DataFrame, out: str) -> DataFrame:
     """Per-partition running counts of a topic stream, kept across restarts."""
     return carried_results(spark, topic, out, carried.counts(["partition"], "offset"), "partition int, n long",
-                           "offset long, partition int, n long", "offset", "ingest_time")
+                           totals(["partition"], n="sum"), "offset long, partition int, n long", "offset", "ingest_time")
 
 
 def shard_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,7 +308,7 @@ def shard_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def jump_alerts_live(spark: SparkSession, stream: DataFrame, out: str) -> DataFrame:
     """Alerts when a sensor's level jumps from its previous reading."""
     return carried_results(spark, stream.where(kept()), out, carried.jumps(), "id string, seq long, vc int",
-                           "seq long, id string, prev_vc int, vc int")
+                           newest("id"), "seq long, id string, prev_vc int, vc int")
 
 
 def streaming_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -320,7 +319,7 @@ def streaming_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def sum_changelog_live(spark: SparkSession, stream: DataFrame, out: str) -> DataFrame:
     """The changelog of each sensor's level total."""
     return carried_results(spark, stream.where(kept()), out, carried.total_changes, "id string, total long",
-                           "seq long, op string, id string, total long")
+                           totals(["id"], total="sum"), "seq long, op string, id string, total long")
 
 
 def streaming_sum_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -332,7 +331,8 @@ def streaming_sum_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 def level_histogram_live(spark: SparkSession, stream: DataFrame, out: str) -> DataFrame:
     """With every reading, how often the sensor has had its level."""
     return carried_results(spark, stream.where(kept()), out, carried.counts(["id", "vc"], "seq"),
-                           "id string, vc int, n long", "seq long, id string, vc int, n long")
+                           "id string, vc int, n long", totals(["id", "vc"], n="sum"),
+                           "seq long, id string, vc int, n long")
 
 
 def streaming_level_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -344,7 +344,7 @@ def streaming_level_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def top3_levels_live(spark: SparkSession, stream: DataFrame, out: str) -> DataFrame:
     """With every reading, the sensor's three highest levels so far."""
     return carried_results(spark, stream.where(kept()), out, carried.top_levels(3), "id string, best array<int>",
-                           "seq long, id string, top array<int>").withColumnRenamed("top", "top3")
+                           carried.best_of(3), "seq long, id string, top array<int>").withColumnRenamed("top", "top3")
 
 
 def streaming_top3_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -354,24 +354,18 @@ def streaming_top3_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- joins of two live streams ---------------------------------------------------------
 
-def joined_streams(spark: SparkSession, both: DataFrame, out: str, join, schema: str, reach: int | None = None,
-                   arrival: str = "arrival_time") -> DataFrame:
-    """Run ``join`` over the two sides of ``both`` (see :mod:`streaming.pairs`)."""
-    write = pairs.pair_up(f"{out}/sides", join, batch_files(f"{out}/pairs"), reach)
-    run_available(both.writeStream.foreachBatch(first_deliveries(f"{out}/seen", "delivery", arrival, write)),
-                  f"{out}/checkpoint")
-    return read_batches(spark, f"{out}/pairs", schema)
-
+def joined_streams(spark: SparkSession, pairs: DataFrame, out: str) -> DataFrame:
+    """Run an inner join of two streams into ``out`` and return its rows.
 
-def _levels_and_flows(level: DataFrame, flow: DataFrame) -> DataFrame:
-    known = F.col("id").isNotNull()
-    return pairs.both_sides(level.where(known), flow.where(known))
+    Without a watermark, Spark's join state forgets neither side, so a pair is
+    found whichever row comes first and however late."""
+    run_available(pairs.writeStream.format("parquet").option("path", f"{out}/pairs"), f"{out}/checkpoint")
+    return spark.read.schema(pairs.schema).parquet(f"{out}/pairs")
 
 
 def interval_join_live(spark: SparkSession, level: DataFrame, flow: DataFrame, out: str) -> DataFrame:
     """Level and flow readings of a sensor at most 2 seconds apart."""
-    return joined_streams(spark, _levels_and_flows(level, flow), out, near_pairs,
-                          "level_seq long, flow_seq long, id string, level_ts long, flow_ts long, vc int, n int", 2)
+    return joined_streams(spark, near_pairs(level, flow), out)
 
 
 def streaming_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -382,9 +376,7 @@ def streaming_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_join_live(spark: SparkSession, level: DataFrame, flow: DataFrame, out: str) -> DataFrame:
     """Level and flow readings of a sensor in the same 5-second window."""
-    return joined_streams(spark, _levels_and_flows(level, flow), out, window_pairs,
-                          "level_seq long, flow_seq long, id string, window_start long, level_ts long, "
-                          "flow_ts long, vc int, n int", 5)
+    return joined_streams(spark, window_pairs(level, flow), out)
 
 
 def streaming_window_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -393,17 +385,21 @@ def streaming_window_join(spark: SparkSession, data_dir: str) -> DataFrame:
                             stream_table(spark, data_dir, "flow_readings"), scratch_path(spark, "window-pairs"))
 
 
+#: Shares into which the readings of each sensor are dealt for the join with its registrations.
+REGISTRY_SHARES = 16
+
+
 def registry_join_live(spark: SparkSession, readings: DataFrame, registry: DataFrame, out: str) -> DataFrame:
-    """Readings and registrations of the same sensor, whichever comes first."""
-    def join(left: DataFrame, right: DataFrame) -> DataFrame:
-        return (left.select("seq", "id", "vc")
-                .join(right.select(F.col("seq").alias("reg_id"), "id", "station"), "id")
-                .select("seq", "reg_id", "id", "vc", "station"))
-
-    both = pairs.both_sides(
-        readings.where(F.col("id").isNotNull()).select("seq", "id", "vc", "arrival_time"),
-        registry.select(F.col("reg_id").alias("seq"), "id", "station", F.col("installed_at").alias("arrival_time")))
-    return joined_streams(spark, both, out, join, "seq long, reg_id long, id string, vc int, station string")
+    """Readings and registrations of the same sensor, whichever comes first.
+
+    A busy sensor's readings are dealt out, and its few registrations meet each share."""
+    known = F.col("id").isNotNull()
+    left = (readings.where(known).select("seq", "id", "vc").dropDuplicates(["seq"])
+            .withColumn("share", F.pmod(F.xxhash64("seq"), F.lit(REGISTRY_SHARES))))
+    right = registry.where(known).select("reg_id", "id", "station").dropDuplicates(["reg_id"]).withColumn(
+        "share", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(REGISTRY_SHARES - 1).cast("long"))))
+    pairs = left.join(right, ["id", "share"]).select("seq", "reg_id", "id", "vc", "station")
+    return joined_streams(spark, pairs, out)
 
 
 def streaming_registry_join(spark: SparkSession, data_dir: str) -> DataFrame:

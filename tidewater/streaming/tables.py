@@ -9,8 +9,6 @@ state, never the fact rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 VERSION_PREFIX = "v="
@@ -66,23 +64,3 @@ def read_latest(spark: SparkSession, table: str, schema: str,
     if not vs:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(version_path(table, vs[-1]))
-
-
-def merge_batch(table: str, schema: str,
-                merge: Callable[[DataFrame, DataFrame], DataFrame]) -> Callable:
-    """A ``foreachBatch`` function writing ``merge(previous, batch)`` as the
-    batch's version."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            # an empty batch leaves the previous version as the newest one
-            if not batch.isEmpty():
-                previous = read_latest(spark, table, schema, before=batch_id)
-                merge(previous, batch).write.mode("overwrite").parquet(
-                    version_path(table, batch_id))
-        finally:
-            batch.unpersist()
-
-    return write
