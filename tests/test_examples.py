@@ -143,41 +143,41 @@ def test_threshold_example(spark, tmp_path):
     assert got == [(5, 0), (11, 10)]
 
 
-def test_top2_examples(spark, tmp_path):
-    d = write_readings(tmp_path, [("s1", i, v) for i, v in enumerate([3, 6, 12, 5, 8, 9, 4])])
-    assert rows(sql_jobs.top2_table_agg(spark, d), "rank", "value") == [(1, 12), (2, 9)]
-    d2 = write_readings(tmp_path, [("s1", i, v) for i, v in enumerate([7, 7, 3])])
-    assert rows(sql_jobs.top2_table_agg(spark, d2), "rank", "value") == [(1, 7), (2, 7)]
-    d3 = write_readings(tmp_path, [("s1", i, v) for i, v in enumerate([0, -1])])
-    assert sql_jobs.top2_table_agg(spark, d3).count() == 0
-
-
-def test_word_examples(spark, tmp_path):
-    lines = ["hello spark", "hello world hi", "hello java", " ", ""]
+@pytest.mark.parametrize("levels, top", [
+    ([41, 2, 250, 17], [(1, 250), (2, 41)]),  # in any order
+    ([19, 4, 19], [(1, 19), (2, 19)]),  # a level counts as often as it is read
+    ([-1, 33, 0], [(1, 33)]),  # only levels above 0 take part
+    ([0, -5], [])])
+def test_two_largest_levels(spark, tmp_path, levels, top):
+    d = write_readings(tmp_path, [("s1", i, v) for i, v in enumerate(levels)])
+    assert rows(sql_jobs.top2_table_agg(spark, d), "rank", "value") == top
+
+
+def test_words_of_untidy_lines(spark, tmp_path):
+    # inner and leading spaces make empty words, trailing ones none; case, accents and punctuation stay
+    lines = [" Flut, Flut", "crue  à l'aube  ", "Flut", "   ", ""]
     t = pa.table({"line_id": pa.array(range(len(lines)), pa.int64()), "file": ["f"] * len(lines),
                   "line_no": pa.array(range(1, len(lines) + 1), pa.int32()), "value": lines})
     pq.write_table(t, tmp_path / "text_lines.parquet")
     d = str(tmp_path)
     counts = dict(rows(words.word_count_batch(spark, d), "word", "n"))
-    assert counts == {"hello": 3, "spark": 1, "world": 1, "hi": 1, "java": 1, "": 1}
-    lateral = words.split_lateral_words(spark, d).where("line_id < 3").orderBy("line_id", "pos")
-    assert [r.len for r in lateral.collect()] == [5, 5, 5, 5, 2, 5, 4]
-    left = rows(words.split_left_lateral_words(spark, d).where("line_id >= 3"), "line_id", "pos",
-                "new_length")
-    assert left == [(3, None, None), (4, 1, 0)]
-    running_counts = words.word_count_running(spark, d).where("word = 'hello'").orderBy("line_id")
-    assert [r.n for r in running_counts.collect()] == [1, 2, 3]
-
-
-def test_join_example(spark, tmp_path):
-    # level (a,1) (a,2) (b,3) (c,4); flow (a,1) (a,11) (b,2) (c,14) (d,15)
-    write_readings(tmp_path, [("a", 1, 1), ("a", 2, 1), ("b", 3, 1), ("c", 4, 1)])
-    write_readings(tmp_path, [("a", 1, 1), ("a", 11, 1), ("b", 2, 1), ("c", 14, 1), ("d", 15, 1)],
-                   name="flow_readings", value="n")
+    assert counts == {"": 3, "Flut,": 1, "Flut": 2, "crue": 1, "à": 1, "l'aube": 1}
+    lateral = rows(words.split_lateral_words(spark, d), "line_id", "pos", "word", "len")
+    assert lateral == [(0, 1, "", 0), (0, 2, "Flut,", 5), (0, 3, "Flut", 4), (1, 1, "crue", 4), (1, 2, "", 0),
+                       (1, 3, "à", 1), (1, 4, "l'aube", 6), (2, 1, "Flut", 4), (4, 1, "", 0)]
+    left = words.split_left_lateral_words(spark, d)
+    assert left.count() == len(lateral) + 1 and rows(left.where("pos IS NULL"), "line_id", "new_length") == [(3, None)]
+    running_counts = words.word_count_running(spark, d).where("word = 'Flut'").orderBy("line_id")
+    assert [r.n for r in running_counts.collect()] == [1, 2]
+
+
+def test_pairs_of_levels_and_flows(spark, tmp_path):
+    # times 4 and 5 are near but in different 5-second windows; 20 and 23 the other way round
+    write_readings(tmp_path, [("p", 4, 1), ("q", 20, 1), ("r", 50, 1)])
+    write_readings(tmp_path, [("p", 5, 1), ("q", 23, 1), ("q", 22, 1), ("s", 50, 1)], name="flow_readings", value="n")
     d = str(tmp_path)
-    want = [("a", 1, 1), ("a", 2, 1), ("b", 3, 2)]
-    assert rows(joins.window_join_flow(spark, d), "id", "level_ts", "flow_ts") == want
-    assert rows(joins.interval_join_flow(spark, d), "id", "level_ts", "flow_ts") == want
+    assert rows(joins.window_join_flow(spark, d), "id", "level_ts", "flow_ts") == [("q", 20, 22), ("q", 20, 23)]
+    assert rows(joins.interval_join_flow(spark, d), "id", "level_ts", "flow_ts") == [("p", 4, 5), ("q", 20, 22)]
 
 
 def test_topn_example(spark, tmp_path):

@@ -42,3 +42,8 @@ def test_scans_prune_columns_and_push_filters(spark, data_dir):
     assert "EqualTo(id,s1)" in text
     text = plan_text(running.running_sum_level(spark, data_dir))
     assert "arrival_time" not in text.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_repeated_deliveries_are_dropped_without_sorting(spark, data_dir):
+    for job in (sql_jobs.string_hash_udf, running.running_sum_level, running.sensor_level_profile):
+        assert "SortAggregate(key=[seq" not in plan_text(job(spark, data_dir)).replace("#", "")

@@ -12,6 +12,7 @@ CASES = [
     (running.running_avg_level, running.RUNNING_AVG_LEVEL_SQL),
     (running.running_level_histogram, running.RUNNING_LEVEL_HISTOGRAM_SQL),
     (running.running_top3_levels, running.RUNNING_TOP3_LEVELS_SQL),
+    (running.sensor_level_profile, running.SENSOR_LEVEL_PROFILE_SQL),
     (running.jump_alerts, running.JUMP_ALERTS_SQL),
     (running.ttl_last_high_level, running.TTL_LAST_HIGH_LEVEL_SQL),
     (running.sum_changelog, running.SUM_CHANGELOG_SQL),

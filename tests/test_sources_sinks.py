@@ -12,14 +12,17 @@ from tidewater.sources.tables import READINGS_SCHEMA
 def test_read_lines_and_stream_lines(spark, tmp_path):
     folder = tmp_path / "in"
     folder.mkdir()
-    (folder / "a.txt").write_text("hello spark\nhello world\nhello java\n")
+    # an empty line counts, the end of the last line may be missing
+    (folder / "morning.txt").write_text("weir 7: gate jammed\n\n  ebb until noon", encoding="utf-8")
+    (folder / "evening.txt").write_text("höchster Stand um 21:40\n", encoding="utf-8")
     lines = files.read_lines(spark, str(folder))
-    assert sorted(r.value for r in lines.collect()) == ["hello java", "hello spark", "hello world"]
+    assert sorted(r.value for r in lines.collect()) == [
+        "", "  ebb until noon", "höchster Stand um 21:40", "weir 7: gate jammed"]
     out = scratch_path(spark, "test-lines")
     writer = files.stream_lines(spark, str(folder)).writeStream.format("parquet").option(
         "path", f"{out}/data")
     run_available(writer, f"{out}/c")
-    assert spark.read.parquet(f"{out}/data").count() == 3
+    assert spark.read.parquet(f"{out}/data").count() == 4
 
 
 def test_generators_are_repeatable(spark):

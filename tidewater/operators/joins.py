@@ -1,8 +1,5 @@
 """Stream-style joins expressed as equi-joins Spark can partition.
 
-* :func:`many_to_many` -- inner equi-join that keeps every pair; the smaller
-  side is broadcast only after its row count has been checked, otherwise the
-  join is a shuffle join whose hot keys adaptive execution splits.
 * :func:`window_join`  -- pairs in the same key and tumbling window.
 * :func:`interval_join` -- pairs with ``left.t + lower <= right.t <= left.t +
   upper``.  Both sides are cut into time buckets of the interval's width; a
@@ -18,20 +15,6 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.render import floor_to
 
-#: Largest side (rows) that :func:`broadcast_if_small` ships to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
-
-    The count is one small job over the (narrow) side; beyond the limit the
-    join falls back to a shuffle join with adaptive skew splitting.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def co_partition(df: DataFrame, keys: list[str], dedup_on: list[str] | None = None) -> DataFrame:
     """Hash-partition by ``keys`` and drop repeated rows (identical copies
     sharing ``dedup_on``) inside that same shuffle."""
@@ -41,12 +24,6 @@ def co_partition(df: DataFrame, keys: list[str], dedup_on: list[str] | None = No
     return out
 
 
-def many_to_many(left: DataFrame, right: DataFrame, on: list[str],
-                 max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Inner equi-join keeping every matching pair."""
-    return left.join(broadcast_if_small(right, max_broadcast_rows), on=on, how="inner")
-
-
 def window_join(left: DataFrame, right: DataFrame, key: str, lt: str, rt: str, size: int, *,
                 left_dedup: list[str] | None = None,
                 right_dedup: list[str] | None = None) -> DataFrame:

@@ -176,7 +176,8 @@ def block(df: DataFrame, keys: list[str], order: list[str], *,
     if b.part_cols:
         out = out.repartition(*[F.col(c) for c in b.part_cols])
     if dedup_on:
-        out = out.dropDuplicates(b.part_cols + list(dedup_on))
+        # identical copies fall together as whole rows, which needs no sort
+        out = out.distinct()
     b.df = out
     return b
 

@@ -14,10 +14,13 @@ _PAIR_COLUMNS = ["level_seq", "flow_seq", "id", "level_ts", "flow_ts", "vc", "n"
 
 
 def join_registry_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reading paired with every registration of its sensor."""
+    """Every reading paired with every registration of its sensor.
+
+    Spark broadcasts the registrations if their size in bytes allows it, and
+    otherwise splits the readings of busy sensors."""
     r = distinct_readings(spark, data_dir, ["seq", "id", "vc"], F.col("id").isNotNull())
     reg = tables.registry(spark, data_dir).select("reg_id", "id", "station")
-    return joins.many_to_many(r, reg, ["id"]).select("seq", "reg_id", "id", "vc", "station")
+    return r.join(reg, "id").select("seq", "reg_id", "id", "vc", "station")
 
 
 JOIN_REGISTRY_FULL_SQL = """

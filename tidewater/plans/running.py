@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import prefix
 from tidewater.operators.running import running_top_k
-from tidewater.plans._common import kept
+from tidewater.plans._common import distinct_readings, kept
 from tidewater.sources import tables
 
 _KEPT_SQL = ("(SELECT DISTINCT seq, id, ts, vc, arrival_time FROM sensor_readings "
@@ -242,3 +242,34 @@ l AS (SELECT *, coalesce(last_value(thr IGNORE NULLS) OVER (ORDER BY seq
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS threshold FROM u)
 SELECT seq, id, vc, threshold::INT AS threshold FROM l WHERE reading AND vc > threshold
 """
+
+
+def sensor_level_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's frequency table, ``levels``, with what it tells.
+
+    The table is built as a map from level to count.  ``usual`` is the commonest level (the lowest of several), ``glitches`` the
+    number of levels outside 0 to 250, and ``dry`` how often the level was 0.
+    A sensor has at most as many entries as there are levels.
+    """
+    levels = (distinct_readings(spark, data_dir, ["seq", "id", "vc"], kept())
+              .groupBy("id", "vc").agg(F.count(F.lit(1)).alias("n")))
+    table = F.map_from_entries(F.sort_array(F.collect_list(F.struct("vc", "n"))))
+    entries = F.map_entries("levels")
+    usual = F.aggregate(entries, F.lit(None).cast("struct<key:int,value:bigint>"),
+                        lambda best, e: F.when(best.isNull() | (e["value"] > best["value"]), e).otherwise(best))
+    strange = F.map_filter("levels", lambda vc, n: ~vc.between(0, 250))
+    return (levels.groupBy("id").agg(table.alias("levels"))
+            .select("id", F.size("levels").alias("distinct_levels"), usual["key"].alias("usual"),
+                    F.coalesce(F.try_element_at("levels", F.lit(0)), F.lit(0).cast("long")).alias("dry"),
+                    F.aggregate(F.map_values(strange), F.lit(0).cast("long"), lambda a, b: a + b).alias("glitches"),
+                    entries.alias("levels")))
+
+
+SENSOR_LEVEL_PROFILE_SQL = f"""
+WITH l AS (SELECT id, vc, count(*) AS n FROM {_KEPT_SQL} GROUP BY 1, 2)
+SELECT id, count(*)::INT AS distinct_levels, arg_max(vc, n * 100000 - vc) AS usual,
+       coalesce(sum(n) FILTER (WHERE vc = 0), 0)::BIGINT AS dry,
+       coalesce(sum(n) FILTER (WHERE vc NOT BETWEEN 0 AND 250), 0)::BIGINT AS glitches,
+       list({{'key': vc, 'value': n}} ORDER BY vc) AS levels
+FROM l GROUP BY id
+"""

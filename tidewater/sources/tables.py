@@ -87,11 +87,14 @@ def assessments(spark: SparkSession, data_dir: str) -> DataFrame:
 def once_per(df: DataFrame, *key: str) -> DataFrame:
     """Keep one copy of rows repeated under ``key`` (repeated deliveries).
 
-    Copies with the same key are identical, so which copy survives does not
-    show.  This is one hash shuffle on the key; filters and projections placed
-    before it are pushed into the scan.
+    Copies are identical in every column, so comparing whole rows keeps the
+    same ones as comparing keys, and Spark does so in a hash table, without
+    sorting.  Filters and projections placed before it are pushed into the scan.
     """
-    return df.dropDuplicates(list(key))
+    missing = set(key) - set(df.columns)
+    if missing:
+        raise ValueError(f"without {missing}, different records can't be told apart")
+    return df.distinct()
 
 
 def kept_readings(spark: SparkSession, data_dir: str,

@@ -191,19 +191,21 @@ def write_buckets(out: str) -> callable:
 def read_buckets(spark: SparkSession, out: str) -> DataFrame:
     """The written text files read back as ``(offset, bucket, line)``.
 
-    Lines are matched to the index by bucket, batch and text; lines with equal
-    text in one batch and bucket are interchangeable, so the pairing is exact.
+    The index tells which records a batch wrote to a bucket.  Each line must
+    stand there as often as the index has it; which of several equal lines
+    belongs to which record makes no difference.
     """
-    from pyspark.sql import Window
     if not versioned.path_exists(spark, f"{out}/lines"):
         return spark.createDataFrame([], "offset bigint, bucket string, line string")
+    place = ["bucket", "batch", "line"]
     lines = (spark.read.text(f"{out}/lines").withColumnRenamed("value", "line")
-             .withColumn("batch", F.col("batch").cast("long")))
+             .withColumn("batch", F.col("batch").cast("long")).groupBy(*place).agg(F.count(F.lit(1)).alias("found")))
     index = spark.read.parquet(f"{out}/index").withColumn("batch", F.col("batch").cast("long"))
-    grp = ["bucket", "batch", "line"]
-    lines = lines.withColumn("_k", F.row_number().over(Window.partitionBy(*grp).orderBy("line")))
-    index = index.withColumn("_k", F.row_number().over(Window.partitionBy(*grp).orderBy("offset")))
-    return lines.join(index, grp + ["_k"]).select("offset", "bucket", "line")
+    listed = index.groupBy(*place).agg(F.count(F.lit(1)).alias("listed"))
+    missing = F.raise_error(F.lit("a text file holds other lines than were written to it"))
+    checked = (listed.join(lines, place, "full_outer")
+               .select(*place, F.when(F.col("listed").eqNullSafe(F.col("found")), True).otherwise(missing).alias("whole")))
+    return index.join(checked, place).where("whole").select("offset", "bucket", "line")
 
 
 def bucket_stream(spark: SparkSession, topic: DataFrame, out: str) -> DataFrame:

@@ -22,8 +22,8 @@ def count_windows_stream(stream: DataFrame, size: int = 5, slide: int | None = N
     """Count windows per sensor on a live stream: every ``size`` readings
     (``slide`` None) or, at every ``slide``-th reading, the last ``size``.
     State: the number of readings so far, the last ``seq`` counted and the
-    most recent ``size`` readings, so it never grows with the stream."""
-    kept = stream.where("id IS NOT NULL AND vc IS NOT NULL").select("seq", "id", "vc")
+    most recent ``size`` readings."""
+    kept = stream.where("id IS NOT NULL AND vc IS NOT NULL").select("seq", "id", "vc").dropDuplicates(["seq"])
     sliding = slide is not None
 
     def step(key, batches, state):
@@ -32,9 +32,7 @@ def count_windows_stream(stream: DataFrame, size: int = 5, slide: int | None = N
             seqs, vals = list(seqs), list(vals)
         else:
             k, last, seqs, vals = 0, None, [], []
-        pdf = pd.concat(list(batches)).drop_duplicates("seq").sort_values("seq")
-        if last is not None:
-            pdf = pdf[pdf["seq"] > last]
+        pdf = pd.concat(list(batches)).sort_values("seq")
         out = []
         for seq, vc in zip(pdf["seq"].to_numpy(), pdf["vc"].to_numpy()):
             k += 1
@@ -67,14 +65,12 @@ def ttl_last_high_stream(stream: DataFrame, ttl_seconds: int = 5, high: int = 10
     first reports the held value (null once expired), then stores its level
     if above ``high``."""
     kept = stream.where("id IS NOT NULL AND vc IS NOT NULL").select(
-        "seq", "id", "vc", F.unix_micros("arrival_time").alias("arrival_us"))
+        "seq", "id", "vc", F.unix_micros("arrival_time").alias("arrival_us")).dropDuplicates(["seq"])
     ttl_us = ttl_seconds * 1_000_000
 
     def step(key, batches, state):
         held, touched, last = state.get if state.exists else (None, None, None)
-        pdf = pd.concat(list(batches)).drop_duplicates("seq").sort_values("seq")
-        if last is not None:
-            pdf = pdf[pdf["seq"] > last]
+        pdf = pd.concat(list(batches)).sort_values("seq")
         out = []
         for seq, vc, at in zip(pdf["seq"].to_numpy(), pdf["vc"].to_numpy(),
                                pdf["arrival_us"].to_numpy()):

@@ -1,10 +1,7 @@
-"""Keyed tables kept current from a stream, one version per micro-batch.
+"""Stored tables of which a stream writes one version per micro-batch, and their folders.
 
-A micro-batch ``b`` merges its rows into version ``b - 1`` and writes version
-``b`` to its own folder; a replay of ``b`` after a crash rewrites the same
-folder, so the merge is idempotent.  Readers take the newest complete version.
-The table holds one row per key (sensors, words), so a merge rewrites the
-state, never the fact rows.
+A micro-batch that runs again after a crash replaces its version.  Readers take
+the newest complete one.
 """
 
 from __future__ import annotations
