@@ -5,7 +5,7 @@ import json
 import pytest
 
 from tidewater.llm.json_schema import check_schema, schema_errors
-from tidewater.llm.tool_calls import canonical, link_tool_calls
+from tidewater.llm.tool_calls import canonical, check_call, link_tool_calls
 
 SCHEMAS = {"level": {"type": "object", "required": ["id"], "additionalProperties": False, "properties": {
     "id": {"type": "string"}, "days": {"type": "integer", "minimum": 1, "maximum": 9},
@@ -76,6 +76,34 @@ def test_id_used_again(spark):
         (0, "no call", "early"), (1, "ok", "one"), (3, "ok", "two"), (4, "further result", "two more"), (5, "unanswered", None)]
 
 
+def test_needs_mean_the_call_before(spark):
+    """Calls made up for the test that use one id again, each needing the result before it."""
+    calls = [(1, turn, "call_0", "level", '{"id": "s"}', ["call_0"] if turn > 1 else []) for turn in (1, 3, 5)]
+    # a long chain, a call that needs two ends of it, and one that needs itself
+    calls += [(2, i, f"c{i}", "level", '{"id": "s"}', [f"c{i - 1}"] if i else []) for i in range(200)]
+    calls += [(2, 900, "both", "level", '{"id": "s"}', ["c7", "c150"]), (2, 901, "next", "level", "{}", ["both"]),
+              (2, 902, "last", "level", "{}", ["next", "c199", "c0"]), (3, 1, "self", "level", "{}", ["self", "gone"]),
+              (3, 2, "after", "level", "{}", ["self", "free"]), (3, 3, "free", "level", "{}", None)]
+    got = link_tool_calls(spark.createDataFrame([(*c, 7) for c in calls], CALLS),
+                          spark.createDataFrame([], RESULTS), SCHEMAS).collect()
+    level = {(r.conv_id, r.turn): r.level for r in got}
+    assert [level[1, t] for t in (1, 3, 5)] == [0, 1, 2]
+    assert [level[2, i] for i in range(200)] == list(range(200))
+    assert [level[2, t] for t in (900, 901, 902)] == [151, 152, 200]
+    assert [level[3, t] for t in (1, 2, 3)] == [None, None, 0]
+
+
+@pytest.mark.parametrize("arguments, errors", [
+    ('{"id":"\\ud83d"}', []), ('{"id":NaN}', ["$: not JSON"]), ('{"days":1e999}', ["$: number out of range"]),
+    ("[" * 3000 + "]" * 3000, None), ("[" * 200_000, None)])
+def test_odd_arguments(arguments, errors):
+    """Arguments made up for the test: half a character, numbers beyond JSON and deep nesting."""
+    found, message = check_call("a", "level", arguments, None, SCHEMAS)
+    assert found == errors if errors is not None else found
+    message.encode()
+    json.loads(message, parse_constant=pytest.fail)
+
+
 def test_empty_tables(spark):
     none, results = spark.createDataFrame([], CALLS), spark.createDataFrame([], RESULTS)
     assert link_tool_calls(none, results, SCHEMAS).count() == 0
