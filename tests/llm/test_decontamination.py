@@ -70,8 +70,8 @@ def test_search_equals_scoring_everything(spark, corpus, monkeypatch):
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == set(range(len(texts))) - {doc for doc, _ in want}
     monkeypatch.setattr(d, "INDEX_ITEMS", 30)
-    leaked = {doc for doc, _ in want}
-    assert len(leaked ^ {r.doc_id for r in d.find_leaks(docs, benchmark).collect()}) <= 3
+    parts = {(r.doc_id, r.item_id): r.score for r in d.find_leaks(docs, benchmark).collect()}
+    assert parts == pytest.approx({(r.doc_id, r.item_id): r.score for r in got})
 
 
 def test_question_and_answer(spark):

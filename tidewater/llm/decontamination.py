@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
@@ -11,8 +12,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.session import ensure_checkpoint_dir
+
 #: Items in one index at most.  Larger benchmarks are searched in parts, one
-#: after the other, each with term statistics of its own.
+#: after the other, with the word statistics of the whole.
 INDEX_ITEMS = 50_000
 #: Items in one block of the index.
 BLOCK_ITEMS = 16
@@ -45,15 +48,27 @@ def _distinct(keys: np.ndarray) -> np.ndarray:
     return keys[np.r_[True, keys[1:] != keys[:-1]][:len(keys)]]
 
 
+@dataclass
+class WordStatistics:
+    """What the weights and passages of an index depend on beside its own items."""
+
+    items: int
+    mean_length: float
+    longest: int
+    holders: dict[str, int]
+
+
 class BlockMaxIndex:
     """Inverted index of benchmark items with the largest impact per term and block.
 
     A passage is the query.  Its score for an item is the BM25 sum over the
     words they share, divided by the item's score for its own text, so 1 means
-    that the passage has all of the item's words.
+    that the passage has all of the item's words.  An index of a part of the
+    benchmark takes the word statistics of the whole.
     """
 
-    def __init__(self, items: list[tuple[int, str | None, str | None]], threshold: float, overlap: float):
+    def __init__(self, items: list[tuple[int, str | None, str | None]], threshold: float, overlap: float,
+                 whole: WordStatistics | None = None):
         items = [(i, words(q), words(a)) for i, q, a in items]
         items = [x for x in items if x[1] or x[2]]
         self.items = [(i, _adjacent(q), _adjacent(a), 2 * max(16, len(q) + len(a))) for i, q, a in items]
@@ -61,17 +76,21 @@ class BlockMaxIndex:
         self.terms: dict[str, int] = {}
         of = [[self.terms.setdefault(w, len(self.terms)) for w in q + a] for _, q, a in items]
         #: A passage is two neighbouring segments, so every item lies whole in one.
-        self.segment = max([16, *map(len, of)])
+        self.segment = max([16, whole.longest if whole else 0, *map(len, of)])
         self.blocks = -(-len(items) // BLOCK_ITEMS)
         item = np.repeat(np.arange(len(of)), [len(x) for x in of])
         pairs, counts = np.unique(np.concatenate([*of, []]).astype(np.int64) * max(len(of), 1) + item,
                                   return_counts=True)
         term, item = np.divmod(pairs, max(len(of), 1))
         holders = np.bincount(term, minlength=len(self.terms))
-        idf = np.log1p((len(of) - holders + 0.5) / (holders + 0.5))
         length = np.bincount(item, counts, minlength=len(of))
+        size, mean = len(of), length.mean() if len(of) else 1
+        if whole:
+            holders = np.array([whole.holders[word] for word in self.terms], dtype=np.int64)
+            size, mean = whole.items, whole.mean_length
+        idf = np.log1p((size - holders + 0.5) / (holders + 0.5))
         impact = idf[term] * counts * (K1 + 1) / (
-            counts + K1 * (1 - B + B * length[item] / max(length.mean() if len(of) else 1, 1)))
+            counts + K1 * (1 - B + B * length[item] / max(mean, 1)))
         self.item, self.impact = item, impact / np.bincount(item, impact, minlength=len(of))[item]
         self.postings = np.searchsorted(term, np.arange(len(self.terms) + 1))
         # postings are sorted by term and item, so blocks are runs of postings
@@ -195,6 +214,27 @@ def questions_and_answers(benchmark: DataFrame) -> DataFrame:
         F.regexp_extract("text", last, 1)).alias("question"), answer.alias("answer"))
 
 
+def part_statistics(items: DataFrame) -> Callable[[DataFrame], WordStatistics]:
+    """Counts the words of all ``items`` once; gives the statistics that a part of them needs."""
+    @F.arrow_udf("array<string>")
+    def item_words(questions: pa.Array, answers: pa.Array) -> pa.Array:
+        return pa.array([words(q) + words(a) for q, a in zip(questions.to_pylist(), answers.to_pylist())],
+                        pa.list_(pa.string()))
+
+    def told(of: DataFrame) -> DataFrame:
+        return of.select(item_words("question", "answer").alias("words")).where("size(words) > 0")
+
+    ensure_checkpoint_dir(items.sparkSession)
+    count, mean, longest = told(items).agg(F.count("*"), F.avg(F.size("words")), F.max(F.size("words"))).first()
+    holders = told(items).select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count().checkpoint()
+
+    def of_part(part: DataFrame) -> WordStatistics:
+        own = told(part).select(F.explode("words").alias("word")).distinct()
+        return WordStatistics(count, mean or 1, longest or 0, dict(map(tuple, holders.join(own, "word").collect())))
+
+    return of_part
+
+
 def leak_searches(benchmark: DataFrame, threshold: float = 0.6, overlap: float = 0.6) -> Iterator:
     """Functions from a text column to its leaked items, one for each part of the benchmark.
 
@@ -203,13 +243,16 @@ def leak_searches(benchmark: DataFrame, threshold: float = 0.6, overlap: float =
     ``threshold`` and has the share ``overlap`` of the neighbouring words of
     both question and answer, all within twice the item's own length (32 words
     at least).  A part has :data:`INDEX_ITEMS` items or fewer
-    on average, which bounds what is sent to the tasks.
+    on average, which bounds what is sent to the tasks; how the benchmark is
+    cut changes no result.
     """
     items = benchmark.select("item_id", "question", "answer")
     parts = -(-items.count() // INDEX_ITEMS)
+    statistics = part_statistics(items) if parts > 1 else None
     for part in range(parts):
         own = items.where(F.pmod(F.xxhash64("item_id", "question"), F.lit(parts)) == part)
-        index = BlockMaxIndex([tuple(r) for r in own.collect()], threshold, overlap)
+        index = BlockMaxIndex([tuple(r) for r in own.collect()], threshold, overlap,
+                              statistics(own) if statistics else None)
 
         def leaks(text: Column | str, index: BlockMaxIndex = index) -> Column:
             @F.arrow_udf(_LEAKS)
