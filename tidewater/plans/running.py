@@ -247,8 +247,9 @@ SELECT seq, id, vc, threshold::INT AS threshold FROM l WHERE reading AND vc > th
 def sensor_level_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's frequency table, ``levels``, with what it tells.
 
-    The table is built as a map from level to count.  ``usual`` is the commonest level (the lowest of several), ``glitches`` the
-    number of levels outside 0 to 250, and ``dry`` how often the level was 0.
+    The table is built as a map from level to count.  ``usual`` is the
+    commonest level (the lowest of several), ``glitches`` the number of levels
+    outside 0 to 250, and ``dry`` how often the level was 0.
     A sensor has at most as many entries as there are levels.
     """
     levels = (distinct_readings(spark, data_dir, ["seq", "id", "vc"], kept())
