@@ -42,6 +42,9 @@ def test_transactions_of_a_small_log(spark):
            (9, 0, 7, True, "commit"), (10, 0, 8, True, "record")]
     rows = spark.createDataFrame([(*r, None, "line", None) for r in log], TOPIC_LOG_SCHEMA)
     assert sorted(r.offset for r in committed_records(rows).collect()) == [2, 4, 7]
+    # writer 9 opens a transaction early: its partition is read only up to there
+    early = spark.createDataFrame([(3, 0, 9, True, "record", None, "line", None)], TOPIC_LOG_SCHEMA)
+    assert [r.offset for r in committed_records(rows.where("offset <> 3").union(early)).collect()] == [2]
     assert committed_records(rows.where("false")).count() == 0
 
 

@@ -53,16 +53,28 @@ def decoded(records: DataFrame) -> DataFrame:
                           F.decode("key", "UTF-8").alias("key_text"), "value", "ingest_time")
 
 
+def stable_ends(log: DataFrame) -> DataFrame:
+    """``(partition, stable_end)``: the first record of a transaction still open there.
+
+    Partitions without an open transaction have no row."""
+    writer = ["partition", "producer_id"]
+    ended = log.where("kind <> 'record'").groupBy(*writer).agg(F.max("offset").alias("ended"))
+    return (log.where("kind = 'record' AND transactional").select(*writer, "offset").join(ended, writer, "left")
+            .where("ended IS NULL OR offset > ended").groupBy("partition").agg(F.min("offset").alias("stable_end")))
+
+
 def committed_records(log: DataFrame) -> DataFrame:
-    """Records of a topic's transaction log that a read-committed consumer may see.
+    """Records of a topic's transaction log that a read-committed consumer sees.
 
     ``log`` holds records and the markers that end a writer's transaction in a
     partition.  A record in a transaction belongs to its writer's next marker
-    there and is kept if that is a commit; those of transactions still open
-    are left out.  Records outside transactions are always kept.
+    there and is kept if that is a commit.  Records outside transactions are
+    committed.  A partition is read up to the first record of a transaction
+    that is still open; what follows is held back, committed or not.
     """
     marker = F.when(F.col("kind") != "record", F.col("kind"))
     ended = running(log.withColumn("back", -F.col("offset")), ["partition", "producer_id"], ["back"],
                     {"end": fold_last("back", marker)})
     return (ended.where("kind = 'record' AND (NOT transactional OR end.v = 'commit')")
+            .join(stable_ends(log), "partition", "left").where("stable_end IS NULL OR offset < stable_end")
             .select("offset", "partition", "key", "value", "ingest_time"))

@@ -40,24 +40,27 @@ def consume_committed_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactional topic read with read-committed isolation.
 
     The log is read as a checkpointed stream; records of aborted transactions
-    and of those still open are then left out (see
-    :func:`topics.committed_records`).  A Kafka reader does the same by itself
-    with ``kafka.isolation.level=read_committed``.
+    are then left out, and each partition ends at its first open transaction
+    (see :func:`topics.committed_records`).  A Kafka reader does the same by
+    itself with ``kafka.isolation.level=read_committed``.
     """
     out = scratch_path(spark, "consume-committed")
     writer = stream_table(spark, data_dir, "topic_log").writeStream.format("parquet").option("path", f"{out}/data")
     run_available(writer, f"{out}/checkpoint")
     log = spark.read.schema(TOPIC_LOG_SCHEMA).parquet(f"{out}/data")
-    return topics.decoded(topics.committed_records(log))
+    return topics.committed_records(log).select("offset", "partition", "value")
 
 
-#: Records whose transaction was committed, or that were written outside of one.
+#: Committed records before the first open transaction of their partition.
 CONSUME_COMMITTED_ONLY_SQL = """
-SELECT r."offset", r."partition", decode(r.key) AS key_text, r.value, r.ingest_time
-FROM topic_log r
-ASOF LEFT JOIN (SELECT * FROM topic_log WHERE kind <> 'record') m
-  ON r."partition" = m."partition" AND r.producer_id = m.producer_id AND r."offset" < m."offset"
-WHERE r.kind = 'record' AND (NOT r.transactional OR m.kind = 'commit')
+SELECT "offset", "partition", value FROM (
+  SELECT r.*, m.kind AS ended,
+         min(r."offset") FILTER (r.transactional AND m.kind IS NULL) OVER (PARTITION BY r."partition") AS stable_end
+  FROM topic_log r
+  ASOF LEFT JOIN (SELECT * FROM topic_log WHERE kind <> 'record') m
+    ON r."partition" = m."partition" AND r.producer_id = m.producer_id AND r."offset" < m."offset"
+  WHERE r.kind = 'record')
+WHERE (NOT transactional OR ended = 'commit') AND (stable_end IS NULL OR "offset" < stable_end)
 """
 
 
