@@ -25,13 +25,12 @@ def hourly_means(readings: DataFrame) -> DataFrame:
     from a table with one row per sensor and hour.
     """
     hour = floor_to("ts", HOUR).alias("hour_start")
-    seconds = (readings.groupBy("id", hour, "ts").agg(F.max(F.struct("seq", "vc")).alias("_last"))
-               .select("id", "hour_start", "ts", F.col("_last.vc").cast("long").alias("vc")))
+    seconds = readings.groupBy("id", hour, "ts").agg(F.max_by(F.col("vc").cast("long"), "seq").alias("vc"))
     end = F.col("hour_start") + HOUR
     until = F.coalesce(F.lead("ts").over(Window.partitionBy("id", "hour_start").orderBy("ts")), end)
     hours = (seconds.withColumn("area", F.col("vc") * (until - F.col("ts"))).groupBy("id", "hour_start")
-             .agg(F.min("ts").alias("first_ts"), F.max(F.struct("ts", "vc")).alias("_last"), F.sum("area").alias("area")))
-    before = F.lag("_last.vc").over(Window.partitionBy("id").orderBy("hour_start"))
+             .agg(F.min("ts").alias("first_ts"), F.max_by("vc", "ts").alias("last"), F.sum("area").alias("area")))
+    before = F.lag("last").over(Window.partitionBy("id").orderBy("hour_start"))
     lead_in = F.col("first_ts") - F.col("hour_start")
     covered = F.when(F.col("before").isNull(), HOUR - lead_in).otherwise(HOUR).cast("long")
     return hours.withColumn("before", before).select(
