@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import struct
 import unicodedata
 from functools import lru_cache
 
@@ -16,8 +17,8 @@ from tidewater.llm.memory import BoundedMemory
 
 #: Arcs remembered in each worker at most; a full table starts anew.
 MEMORY = 200_000
-#: Bytes that the ids of chunks and of single words take in each worker at most.
-CHUNK_BYTES, WORD_BYTES = 96 << 20, 64 << 20
+#: Bytes that the ids of chunks, single words among them, take in each worker at most.
+CHUNK_BYTES = 144 << 20
 _NEVER = 1 << 40
 
 
@@ -45,9 +46,21 @@ class MergeAutomaton:
                 continue
             self.cut[first, second] = rank
             self.made[vocabulary[a + b]] = (rank, first, second)
-        self.longest = max(map(len, self.vocabulary), default=0)
+        self.sizes = self._sizes()
         self.arcs: dict[tuple[int, int], bool] = {}
 
+    def _sizes(self) -> dict[str, list[int]]:
+        """Lengths in symbols, longest first, of the tokens that end with the same last three symbols.
+
+        Shorter tokens stand under their whole text."""
+        sizes: dict[str, set[int]] = {}
+        for token in self.vocabulary:
+            end = self.word_end if self.word_end and token.endswith(self.word_end) else ""
+            symbols = token[:len(token) - len(end)]
+            if symbols:
+                sizes.setdefault(symbols[-3:] + end, set()).add(len(symbols))
+        return {ending: sorted(found, reverse=True) for ending, found in sizes.items()}
+
     def follows(self, state: int, token: int) -> bool:
         """Whether the state after token ``state`` has an arc for ``token``."""
         known = self.arcs.get((state, token))
@@ -72,12 +85,12 @@ class MergeAutomaton:
 
     def encode(self, word: str) -> list[int]:
         """The only token path through the automaton that spells ``word``."""
-        size = len(word)
+        size, ended = len(word), word + self.word_end
         state, start = [-1] * (size + 1), [0] * (size + 1)
         # from the end only the positions that matter are looked at; a very
         # long word is taken from its beginning, which needs no recursion
         for end in range(1 if size > 300 else size, size + 1):
-            self._reach(word + self.word_end, end, end if end < size else None, state, start)
+            self._reach(ended, end, end if end < size else None, state, start)
         path = []
         while size > 0:
             path.append(state[size])
@@ -86,17 +99,22 @@ class MergeAutomaton:
 
     def _reach(self, word: str, end: int, stop: int | None, state: list[int], start: list[int]) -> None:
         """Finds the state in which the automaton has read the first ``end`` symbols."""
-        for at in range(max(0, end - self.longest), end):
-            token = self.vocabulary.get(word[at:stop])
-            if token is None:
-                continue
-            if at:
-                if state[at] < 0:
-                    self._reach(word, at, at, state, start)
-                if not self.follows(state[at], token):
+        for symbols in (3, 2, 1):
+            for size in self.sizes.get(word[max(0, end - symbols):stop], ()) if symbols <= end else ():
+                at = end - size
+                if at < 0:
+                    continue
+                token = self.vocabulary[word[at:stop]] if size < 4 else self.vocabulary.get(word[at:stop])
+                if token is None:
                     continue
-            state[end], start[end] = token, at
-            return
+                if at:
+                    if state[at] < 0:
+                        self._reach(word, at, at, state, start)
+                    known = self.arcs.get((state[at], token))
+                    if not (self.follows(state[at], token) if known is None else known):
+                        continue
+                state[end], start[end] = token, at
+                return
 
 
 def byte_symbols() -> list[str]:
@@ -122,20 +140,21 @@ class WordTokenizer:
         self.cut_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") \
             if self.special else None
         self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.symbols = byte_symbols()
-        self.chunks, self.spelled = BoundedMemory(self._chunk, CHUNK_BYTES), BoundedMemory(self._word, WORD_BYTES)
+        self.symbols = dict(enumerate(byte_symbols()))
+        self.chunks = BoundedMemory(self._chunk, CHUNK_BYTES)
         labels = {i: token for token, i in model["vocab"].items()} | \
             {i: token for token, i in self.special.items()}
         self.labels = np.array([labels.get(i, "") for i in range(max(labels) + 1)], dtype=object)
 
     def _chunk(self, chunk: str) -> bytes:
         """Token ids of the text between two spaces, which no token reaches over."""
-        return b"".join(map(self.spelled.__getitem__, self.words.findall(chunk)))
+        words = self.words.findall(chunk)
+        return self._word(chunk) if words == [chunk] else b"".join(map(self.chunks.__getitem__, words))
 
     def _word(self, word: str) -> bytes:
         """Token ids of one pre-split word."""
-        ids = self.automaton.encode("".join(self.symbols[b] for b in word.encode()))
-        return np.array(ids, dtype="<u4").tobytes()
+        ids = self.automaton.encode(word.encode().decode("latin-1").translate(self.symbols))
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
         """Token ids of a whole text as little-endian 32-bit numbers."""
