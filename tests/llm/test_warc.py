@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import tracemalloc
 import uuid
 
 import pytest
@@ -54,8 +55,21 @@ def test_foreign_archives():
     for archive, n in ((record, 1), (members, 2), (b"", 0)):
         found = list(warc.parse_records(archive))
         assert [(r["record_id"], r["payload"]) for r in found] == [("<a>", b"abc")] * n
-    with pytest.raises(ValueError):
-        list(warc.parse_records(record[:-6]))
+    for end in (-6, 30):
+        with pytest.raises(ValueError):
+            list(warc.parse_records(record[:end]))
+
+
+def test_archives_are_unpacked_in_pieces():
+    """A made-up archive of 60 MB of equal text needs little memory to read."""
+    page = b"x" * 100_000
+    record = b"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: 100000\r\n\r\n" + page + b"\r\n\r\n"
+    archive = gzip.compress(record * 600, 1)
+    tracemalloc.start()
+    assert sum(r["payload"] == page for r in warc.parse_records(archive)) == 600
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8_000_000
 
 
 def test_empty_table(spark, folder):

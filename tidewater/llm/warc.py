@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import io
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -83,20 +84,28 @@ def write_archives(pages: DataFrame, path: str) -> None:
 
 
 def parse_records(archive: bytes) -> Iterator[dict]:
-    """Records of one archive, gzipped or not, in the shape of :data:`RECORD_SCHEMA`."""
-    data = gzip.decompress(archive) if archive[:2] == b"\x1f\x8b" else archive
-    at = 0
-    while at < len(data):
-        end = data.index(b"\r\n\r\n", at)
-        lines = data[at:end].decode("utf-8", "replace").split("\r\n")
-        if not lines[0].startswith("WARC/"):
-            raise ValueError(f"no WARC record at byte {at}")
-        headers = {k.lower(): v.strip() for k, _, v in (line.partition(":") for line in lines[1:])}
+    """Records of one archive, gzipped or not, in the shape of :data:`RECORD_SCHEMA`.
+
+    The archive is unpacked record by record, never as a whole."""
+    data = io.BytesIO(archive)
+    if archive[:2] == b"\x1f\x8b":
+        data = io.BufferedReader(gzip.GzipFile(fileobj=data), 1 << 20)
+    number = 0
+    while first := data.readline():
+        number += 1
+        if not first.startswith(b"WARC/"):
+            raise ValueError(f"record {number} doesn't start as a WARC record does")
+        lines = []
+        while (line := data.readline()) != b"\r\n":
+            if not line:
+                raise ValueError(f"record {number} is cut off")
+            lines.append(line.decode("utf-8", "replace"))
+        headers = {k.lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
         size = int(headers["content-length"])
-        block = data[end + 4:end + 4 + size]
+        block = data.read(size)
         if len(block) < size:
-            raise ValueError(f"the record at byte {at} is cut off")
-        at = end + 4 + size + 4
+            raise ValueError(f"record {number} is cut off")
+        data.read(4)
         head, payload = b"", block
         if headers.get("content-type", "").startswith("application/http"):
             head, _, payload = block.partition(b"\r\n\r\n")
