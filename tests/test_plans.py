@@ -47,3 +47,12 @@ def test_scans_prune_columns_and_push_filters(spark, data_dir):
 def test_repeated_deliveries_are_dropped_without_sorting(spark, data_dir):
     for job in (sql_jobs.string_hash_udf, running.running_sum_level, running.sensor_level_profile):
         assert "SortAggregate(key=[seq" not in plan_text(job(spark, data_dir)).replace("#", "")
+
+
+def test_running_jobs_shuffle_the_readings_once(spark, data_dir):
+    for job in (running.running_sum_level, running.running_min_max_level, lateness.lateness_audit):
+        rows = job(spark, data_dir)
+        rows.collect()
+        text = plan_text(rows).split("== Initial Plan")[0]
+        shuffles = [line for line in text.splitlines() if "REPARTITION_BY_COL" in line and "Reused" not in line]
+        assert "_blk" in text and len(shuffles) == 1, shuffles

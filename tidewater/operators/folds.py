@@ -82,7 +82,8 @@ def fold_rows(df: DataFrame, keys: list[str], order: list[str], values: list[str
     """
     blocked = prefix.block(df, keys, order, dedup_on=dedup_on)
     part = blocked.part_cols
-    rows = blocked.df.sortWithinPartitions(*part, *order).select(*part, *values)
+    rows = blocked.df if blocked.shuffled else blocked.df.repartition(*part)
+    rows = rows.sortWithinPartitions(*part, *order).select(*part, *values)
     results = _merged(rows, part, fold, fold.one)
     if part == keys:
         return results

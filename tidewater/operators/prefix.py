@@ -100,12 +100,13 @@ def _combine(kind: str, local: Column, carry: Column) -> Column:
 
 @dataclass
 class Blocked:
-    """Rows cut into order blocks and hash-partitioned by ``keys + [block]``."""
+    """Rows cut into order blocks; ``shuffled`` if already hash-partitioned by :attr:`part_cols`."""
 
     df: DataFrame
     keys: list[str]
     order: list[str]
     nblocks: int
+    shuffled: bool = False
 
     @property
     def part_cols(self) -> list[str]:
@@ -129,15 +130,15 @@ def block(df: DataFrame, keys: list[str], order: list[str], *,
           rows_per_block: int | None = None,
           min_blocks: int | None = None,
           seed: int = 17) -> Blocked:
-    """Assign order blocks and shuffle rows by ``(keys, block)``.
+    """Assign order blocks; scans then shuffle the rows once, by ``(keys, block)``.
 
     Blocks are equi-depth ranges of ``order[0]`` (numeric), cut at approximate
     quantiles, so outlying values do not pull the rows into one block; the
     block number never decreases along a key's order.  Keys must be non-null.
     ``dedup_on`` removes repeated rows (identical copies sharing those columns)
-    inside the same shuffle.  Two small jobs size the blocks: count, min and
-    max of ``order[0]``, then its quantiles (a mergeable sketch; the driver
-    receives one boundary per block).
+    inside the same shuffle.  Two small jobs size the blocks: count, min and max
+    of ``order[0]``, then its quantiles (a mergeable sketch; the driver receives
+    one boundary per block).
     """
     first = order[0]
     grid = [i / QUANTILE_GRID for i in range(1, QUANTILE_GRID)]
@@ -173,12 +174,12 @@ def block(df: DataFrame, keys: list[str], order: list[str], *,
             out = (out.withColumn(BLOCK, F.floor(F.col(BLOCK) * kb / F.lit(nblocks)).cast("long"))
                    .withColumn(SPLIT, F.col("_kb") > 1).drop("_kb"))
     b = Blocked(out, list(keys), list(order), nblocks)
-    if b.part_cols:
-        out = out.repartition(*[F.col(c) for c in b.part_cols])
     if dedup_on:
+        b.shuffled = bool(b.part_cols)
+        if b.shuffled:
+            out = out.repartition(*[F.col(c) for c in b.part_cols])
         # identical copies fall together as whole rows, which needs no sort
-        out = out.distinct()
-    b.df = out
+        b.df = out.distinct()
     return b
 
 
@@ -218,10 +219,17 @@ def scan(b: Blocked, folds: dict[str, Fold], *, inclusive: bool = True) -> Block
     local = df.select("*", *[_AGG[folds[nm].kind](f"_v_{nm}").over(w).alias(f"_l_{nm}")
                              for nm in names])
     if b.nblocks > 1:
-        # keys kept in one block need no carry: summarise the split keys only
-        split = df.where(F.col(SPLIT)) if SPLIT in df.columns else df
-        summary = split.groupBy(*b.keys, BLOCK).agg(
-            *[_AGG[folds[nm].kind](f"_v_{nm}").alias(f"_s_{nm}") for nm in names])
+        # keys kept in one block need no carry: only the split keys are summarised
+        split = F.col(SPLIT) if b.keys else F.lit(True)
+        sums = [_AGG[folds[nm].kind](f"_v_{nm}").alias(f"_s_{nm}") for nm in names]
+        if b.shuffled:
+            # The rows' own shuffle serves here too if the same columns and rows
+            # are asked of it, so other keys go after the aggregation.  The count
+            # keeps Spark from leaving out the deduplication below a maximum.
+            summary = (df.groupBy(*b.keys, BLOCK).agg(*sums, F.max(split).alias(SPLIT), F.count(F.lit(1)).alias("_n"))
+                       .where(F.col(SPLIT) & (F.col("_n") > 0)))
+        else:
+            summary = df.where(split).groupBy(*b.keys, BLOCK).agg(*sums)
         wc = (Window.partitionBy(*b.keys).orderBy(BLOCK)
               .rowsBetween(Window.unboundedPreceding, -1))
         carry = summary.select(*b.keys, BLOCK, *[
@@ -237,7 +245,7 @@ def scan(b: Blocked, folds: dict[str, Fold], *, inclusive: bool = True) -> Block
         drop = []
     out = local.select("*", *result).drop(
         *drop, *[f"_l_{nm}" for nm in names], *[f"_v_{nm}" for nm in names])
-    return Blocked(out, b.keys, b.order, b.nblocks)
+    return Blocked(out, b.keys, b.order, b.nblocks, b.shuffled)
 
 
 def running(df: DataFrame, keys: list[str], order: list[str], folds: dict[str, Fold], *,
