@@ -5,7 +5,8 @@ import pytest
 import xxhash
 
 from tidewater.llm.graph import connected_components
-from tidewater.llm.simhash import close_pairs, fingerprint, keep_one_each, near_duplicates
+from tidewater.llm.simhash import (close_pairs, fingerprint, keep_one_each, linked_fingerprints, near_duplicates,
+                                   trie_runs)
 
 SCHEMA = "doc_id long, text string, fingerprint string"
 
@@ -109,3 +110,38 @@ def test_components_of_a_long_chain_and_a_star(spark):
     got = {r.node: r.component for r in
            connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {i: 0 for i in range(61)} | {i: 100 for i in range(100, 160)}
+
+
+def test_links_do_not_depend_on_the_number_of_runs(spark):
+    rng = np.random.default_rng(8)
+    centres = rng.integers(0, 2**63, 60, dtype=np.uint64) * np.uint64(2)
+    flips = np.uint64(1) << rng.integers(0, 64, (60, 5, 2)).astype(np.uint64)
+    prints = np.unique(np.bitwise_xor.reduce(flips, axis=2) ^ centres[:, None])
+    values = prints.view(np.int64).tolist()
+    table = spark.createDataFrame([(v,) for v in values], "fingerprint long")
+    close = [(a, b) for a in values for b in values if a < b and ((a ^ b) % 2**64).bit_count() <= 3]
+    want = components(close)
+    assert len(set(want.values())) > 20
+    for runs in (4, 5, 6):
+        got = [(r.a, r.b) for r in linked_fingerprints(table, 3, runs).collect()]
+        assert components(got) == want
+        assert all(((a ^ b) % 2**64).bit_count() <= 3 or want[a] == want[b] for a, b in got)
+
+
+def components(links):
+    """The smallest value that each linked value reaches."""
+    least = {v: v for link in links for v in link}
+    changed = True
+    while changed:
+        changed = False
+        for a, b in links:
+            low = min(least[a], least[b])
+            if (least[a], least[b]) != (low, low):
+                least[a] = least[b] = low
+                changed = True
+    return least
+
+
+def test_larger_tables_get_smaller_nodes():
+    assert [trie_runs(n, 3) for n in (0, 10**6, 10**9, 10**10, 10**12)] == [4, 4, 5, 5, 6]
+    assert trie_runs(10**12, 0) == 1

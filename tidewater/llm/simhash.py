@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -10,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.graph import connected_components, spanning_links
-from tidewater.llm.pairing import deal_pairs, meetings, pairs_of
+from tidewater.llm.pairing import BLOCK_ROWS, deal_pairs, meetings, pairs_of
 from tidewater.session import ensure_checkpoint_dir
 
 BITS = 64
@@ -88,32 +90,54 @@ def close_pairs(prints: np.ndarray, cell: np.ndarray, block: np.ndarray, budget:
     return np.concatenate([x[0] for x in found]), np.concatenate([x[1] for x in found])
 
 
-def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
+def trie_runs(rows: int, max_bits: int) -> int:
+    """Number of runs to cut the bits into, so that a node of the trie holds few of ``rows`` fingerprints."""
+    runs = max_bits + 1
+    while rows >> BITS // runs * (runs - max_bits) > BLOCK_ROWS and runs < BITS:
+        runs += 1
+    return runs
+
+
+def linked_fingerprints(prints: DataFrame, max_bits: int, runs: int | None = None) -> DataFrame:
     """Links ``(a, b)`` that connect all distinct fingerprints within ``max_bits`` bits.
 
-    Two such fingerprints agree in at least one of ``max_bits + 1`` runs of
-    bits.  The trie is therefore built once for each run, with that run's bits
-    turned to the top, and dealt out by its nodes at that depth: no walk has
-    to leave such a node.  Of the pairs found in a task only as many links are
-    returned as connect the same fingerprints.
+    With the bits cut into ``runs`` runs, two such fingerprints agree in all
+    but ``max_bits`` of them.  The trie is therefore built once for each choice
+    of the other runs, with their bits turned to the top, and dealt out by its
+    nodes at that depth: no walk has to leave such a node.  More runs give
+    more, smaller nodes; :func:`trie_runs` picks their number for the table's
+    size, and the links connect the same fingerprints with any.  Of the pairs
+    found in a task only as many links are returned as connect the same
+    fingerprints.
     """
-    runs = max_bits + 1
+    runs = runs or trie_runs(prints.count(), max_bits)
     width = BITS // runs
-    turned = (prints.select("fingerprint", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run"))
-              .withColumn("node", F.xxhash64("run", F.shiftrightunsigned(
-                  F.expr(f"shiftleft(fingerprint, run * {width}) | "
-                         f"IF(run = 0, 0L, shiftrightunsigned(fingerprint, {BITS} - run * {width}))"),
-                  BITS - width))))
+    parts = [(k * width, BITS if k == runs - 1 else (k + 1) * width) for k in range(runs)]
+    tops = list(combinations(range(runs), runs - max_bits))
+    masks = np.array([sum((1 << parts[k][1]) - (1 << parts[k][0]) for k in top) for top in tops], dtype=np.uint64)
+    tries = F.array(*(F.struct(F.lit(n).alias("trie"), F.lit(int(mask)).alias("mask"))
+                      for n, mask in enumerate(masks.view(np.int64))))
+    turned = prints.select("fingerprint", F.inline(tries)).select(
+        "fingerprint", "trie", F.xxhash64("trie", F.col("fingerprint").bitwiseAND(F.col("mask").cast("long")))
+        .alias("node"))
+
+    def turn(value: np.ndarray, top: tuple[int, ...]) -> np.ndarray:
+        """Fingerprints with the runs ``top`` moved before the others."""
+        moved, place = np.zeros_like(value), BITS
+        for k in (*top, *(k for k in range(runs) if k not in top)):
+            low, high = parts[k]
+            place -= high - low
+            moved |= (value >> np.uint64(low) & np.uint64((1 << high - low) - 1)) << np.uint64(place)
+        return moved
 
     def walk(table: pa.Table) -> pa.Table:
-        run = table["run"].to_numpy().astype(np.uint64)
-        value = table["fingerprint"].to_numpy().view(np.uint64)
-        turn = run * np.uint64(width)
-        top = (value << turn) | np.where(turn > 0, value >> ((np.uint64(BITS) - turn) % np.uint64(BITS)),
-                                         np.uint64(0))
+        trie, value = table["trie"].to_numpy(), table["fingerprint"].to_numpy().view(np.uint64)
+        turned = np.empty_like(value)
+        for n in np.unique(trie):
+            turned[trie == n] = turn(value[trie == n], tops[n])
         cell, block = table["cell"].to_numpy(), table["block"].to_numpy()
-        order = np.lexsort((top, block, cell))
-        i, j = close_pairs(top[order], cell[order], block[order], max_bits, width)
+        order = np.lexsort((turned, block, cell))
+        i, j = close_pairs(turned[order], cell[order], block[order], max_bits, width * (runs - max_bits))
         value = value[order].view(np.int64)
         label = spanning_links(i, j, len(value))
         moved = np.flatnonzero(label != np.arange(len(value)))

@@ -6,6 +6,7 @@ import gzip
 import hashlib
 import io
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 #: Payloads below this size are always stored in full.
 REVISIT_BYTES = 100
-#: Captures in one archive file at most, which bounds what a reader holds.
+#: Captures in one archive file at most; a file is read by one task.
 FILE_CAPTURES = 5_000
 _TEXT_COLUMNS = ("record_id", "type", "target_uri", "date", "concurrent_to", "refers_to", "head")
 RECORD_SCHEMA = (", ".join(f"{c} string" for c in _TEXT_COLUMNS)
@@ -83,12 +84,33 @@ def write_archives(pages: DataFrame, path: str) -> None:
      .option("maxRecordsPerFile", FILE_CAPTURES).text(path))
 
 
-def parse_records(archive: bytes) -> Iterator[dict]:
-    """Records of one archive, gzipped or not, in the shape of :data:`RECORD_SCHEMA`.
+class _Lines(io.RawIOBase):
+    """The text that batches of lines were cut from, as a stream."""
 
-    The archive is unpacked record by record, never as a whole."""
-    data = io.BytesIO(archive)
-    if archive[:2] == b"\x1f\x8b":
+    def __init__(self, batches: Iterator[pa.RecordBatch]):
+        self.batches, self.rest = batches, memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, room: memoryview) -> int:
+        while not self.rest:
+            batch = next(self.batches, None)
+            if batch is None:
+                return 0
+            self.rest = memoryview(b"\r\n".join([*batch[0].to_pylist(), b""]))
+        size = min(len(room), len(self.rest))
+        room[:size], self.rest = self.rest[:size], self.rest[size:]
+        return size
+
+
+def parse_records(archive: bytes | BinaryIO) -> Iterator[dict]:
+    """Records of one archive in the shape of :data:`RECORD_SCHEMA`.
+
+    The archive is an open stream, or bytes that may be gzipped.  It is
+    unpacked record by record, never as a whole."""
+    data = io.BytesIO(archive) if isinstance(archive, bytes) else archive
+    if isinstance(archive, bytes) and archive[:2] == b"\x1f\x8b":
         data = io.BufferedReader(gzip.GzipFile(fileobj=data), 1 << 20)
     number = 0
     while first := data.readline():
@@ -118,7 +140,10 @@ def parse_records(archive: bytes) -> Iterator[dict]:
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """All records of the archives in ``path``, one row each (see :data:`RECORD_SCHEMA`).
+    """All records of the gzipped archives in ``path``, one row each (see :data:`RECORD_SCHEMA`).
+
+    Spark unpacks them line by line, so archives may have any size; a task
+    holds some lines and records at a time.
 
     ``head`` holds the HTTP header; ``payload`` what follows it, or the whole
     block of other records.  Length and digest are those of the payload read.
@@ -127,18 +152,16 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                       ("payload_bytes", pa.int64()), ("payload_digest", pa.string())])
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for archive in batch["content"]:
-                found, size = [], 0
-                for record in parse_records(archive.as_py()):
-                    found.append(record)
-                    size += record["payload_bytes"]
-                    if size > 16_000_000:
-                        yield pa.RecordBatch.from_pylist(found, kind)
-                        found, size = [], 0
+        found, size = [], 0
+        for record in parse_records(io.BufferedReader(_Lines(batches), 1 << 20)):
+            found.append(record)
+            size += record["payload_bytes"] + 1_000
+            if size > 16_000_000:
                 yield pa.RecordBatch.from_pylist(found, kind)
+                found, size = [], 0
+        yield pa.RecordBatch.from_pylist(found, kind)
 
-    return (spark.read.format("binaryFile").load(path).select("content")
+    return (spark.read.option("lineSep", _LINE).text(path).select(F.col("value").cast("binary"))
             .mapInArrow(records, RECORD_SCHEMA))
 
 
