@@ -99,18 +99,19 @@ class MergeAutomaton:
 
     def _reach(self, word: str, end: int, stop: int | None, state: list[int], start: list[int]) -> None:
         """Finds the state in which the automaton has read the first ``end`` symbols."""
-        for symbols in (3, 2, 1):
-            for size in self.sizes.get(word[max(0, end - symbols):stop], ()) if symbols <= end else ():
+        vocabulary, sizes, arcs = self.vocabulary, self.sizes, self.arcs
+        for symbols in (3, 2, 1) if end > 2 else (2, 1) if end > 1 else (1,):
+            for size in sizes.get(word[end - symbols:stop], ()):
                 at = end - size
                 if at < 0:
                     continue
-                token = self.vocabulary[word[at:stop]] if size < 4 else self.vocabulary.get(word[at:stop])
+                token = vocabulary.get(word[at:stop])
                 if token is None:
                     continue
                 if at:
                     if state[at] < 0:
                         self._reach(word, at, at, state, start)
-                    known = self.arcs.get((state[at], token))
+                    known = arcs.get((state[at], token))
                     if not (self.follows(state[at], token) if known is None else known):
                         continue
                 state[end], start[end] = token, at
@@ -148,12 +149,16 @@ class WordTokenizer:
 
     def _chunk(self, chunk: str) -> bytes:
         """Token ids of the text between two spaces, which no token reaches over."""
+        if chunk.isascii() and chunk.isalpha():
+            return self._word(chunk)
         words = self.words.findall(chunk)
         return self._word(chunk) if words == [chunk] else b"".join(map(self.chunks.__getitem__, words))
 
     def _word(self, word: str) -> bytes:
         """Token ids of one pre-split word."""
-        ids = self.automaton.encode(word.encode().decode("latin-1").translate(self.symbols))
+        if not (word.isascii() and word.isprintable()):
+            word = word.encode().decode("latin-1").translate(self.symbols)
+        ids = self.automaton.encode(word)
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
