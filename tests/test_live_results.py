@@ -11,6 +11,7 @@ from tidewater.session import scratch_path
 from tidewater.sources.tables import SCHEMAS
 from tidewater.streaming import jobs
 from tidewater.streaming.runner import stream_path
+from tidewater.streaming.tables import path_exists
 
 
 def arrive(tmp_path, data_dir, table, order, newest_first=False):
@@ -48,6 +49,23 @@ def test_joins_whichever_side_comes_first(spark, tmp_path, data_dir, job, other,
     assert_same(result, duck(data_dir), sql)
 
 
+def test_joins_keep_their_rows_in_a_table(spark, tmp_path):
+    """Made-up readings: a copy, a late one and one without a sensor, each in a micro-batch of its own."""
+    for table, rows in (("sensor_readings", ["(2, 's1', 100, 5)", "(2, 's1', 100, 5)", "(6, 's1', 3, 7)", "(8, NULL, 3, 7)"]),
+                        ("flow_readings", ["(1, 's1', 102, 1)", "(3, 's1', 103, 2)", "(5, 's1', 4, 3)"])):
+        value = SCHEMAS[table].split(", ")[3].split()[0]
+        for row in rows:
+            (spark.sql(f"SELECT * FROM VALUES {row} AS t(seq, id, ts, {value})")
+             .selectExpr("bigint(seq)", "string(id)", "bigint(ts)", f"int({value})", "timestamp'2024-05-01' AS arrival_time")
+             .coalesce(1).write.mode("append").parquet(str(tmp_path / table)))
+    out = scratch_path(spark, "kept-rows")
+    streams = [stream_path(spark, str(tmp_path / t), SCHEMAS[t], max_files_per_trigger=1)
+               for t in ("sensor_readings", "flow_readings")]
+    pairs = jobs.interval_join_live(spark, *streams, out)
+    assert sorted((r.level_seq, r.flow_seq) for r in pairs.collect()) == [(2, 1), (6, 5)]
+    assert path_exists(spark, f"{out}/rows") and not path_exists(spark, f"{out}/checkpoint/state")
+
+
 def test_flow_by_level(spark, data_dir):
     assert_same(joins.flow_by_level(spark, data_dir), duck(data_dir), joins.FLOW_BY_LEVEL_SQL)
 

@@ -40,10 +40,13 @@ def _flow(flows: DataFrame) -> DataFrame:
             .select(F.col("seq").alias("flow_seq"), "id", F.col("ts").alias("flow_ts"), "n"))
 
 
-def window_pairs(readings: DataFrame, flows: DataFrame, size: int = 5) -> DataFrame:
-    """Level and flow readings of one sensor in the same window of ``size`` seconds."""
+def window_pairs(readings: DataFrame, flows: DataFrame, size: int = 5, repeats: bool = True) -> DataFrame:
+    """Level and flow readings of one sensor in the same window of ``size`` seconds.
+
+    Without ``repeats``, no delivery is repeated in the input."""
     out = joins.window_join(_level(readings), _flow(flows), "id", "level_ts", "flow_ts", size,
-                            left_dedup=["level_seq"], right_dedup=["flow_seq"])
+                            left_dedup=["level_seq"] if repeats else None,
+                              right_dedup=["flow_seq"] if repeats else None)
     return out.select("level_seq", "flow_seq", "id", "window_start", "level_ts", "flow_ts",
                       "vc", "n")
 
@@ -62,11 +65,13 @@ FROM l JOIN f ON l.id = f.id AND l.ts - ((l.ts % 5) + 5) % 5 = f.ts - ((f.ts % 5
 """
 
 
-def near_pairs(readings: DataFrame, flows: DataFrame, lower: int = -2, upper: int = 2) -> DataFrame:
+def near_pairs(readings: DataFrame, flows: DataFrame, lower: int = -2, upper: int = 2,
+               repeats: bool = True) -> DataFrame:
     """Each level reading with the same sensor's flow readings from ``lower`` to
-    ``upper`` seconds after it."""
+    ``upper`` seconds after it.  Without ``repeats``, no delivery is repeated in the input."""
     out = joins.interval_join(_level(readings), _flow(flows), "id", "level_ts", "flow_ts", lower, upper,
-                              left_dedup=["level_seq"], right_dedup=["flow_seq"])
+                              left_dedup=["level_seq"] if repeats else None,
+                              right_dedup=["flow_seq"] if repeats else None)
     return out.select(*_PAIR_COLUMNS)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from tidewater.sources.feed import split_parsed
 from tidewater.sources.tables import TOPIC_LOG_SCHEMA
 from tidewater.streaming import carried
 from tidewater.streaming import tables as versioned
-from tidewater.streaming.deliveries import batch_files, first_deliveries, read_batches
+from tidewater.streaming.deliveries import batch_files, both_sides, first_deliveries, read_batches
 from tidewater.streaming.runner import run_available, stream_path, stream_table
 from tidewater.streaming.state import Fold, State, newest, totals
 
@@ -359,7 +361,48 @@ def streaming_top3_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- joins of two live streams ---------------------------------------------------------
 
-def joined_streams(spark: SparkSession, pairs: DataFrame, out: str) -> DataFrame:
+def ddl(rows: DataFrame) -> str:
+    """The columns of ``rows`` and their types, as a schema to read them by."""
+    return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+
+
+def joined_streams(spark: SparkSession, left: DataFrame, right: DataFrame, join: Callable[[DataFrame, DataFrame], DataFrame],
+                   out: str, reach: int | None = None) -> DataFrame:
+    """Run an inner ``join`` of two streams into ``out`` and return its rows.
+
+    Each row counts once, and neither side is forgotten: new rows meet each
+    other and all rows that came before, which are kept in a stored table, so a
+    pair is found whichever row comes first and however late.  A micro-batch is
+    an ordinary join, which Spark can spill and split.  If the rows of a pair
+    are at most ``reach`` seconds of ``ts`` apart, only the kept rows around the
+    new ones are read.
+    """
+    rows = both_sides(left.where("id IS NOT NULL"), right.where("id IS NOT NULL"))
+    kept_rows, pairs = f"{out}/rows", f"{out}/pairs"
+
+    def sides(of: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return of.where("side = 'left'").select(*left.columns), of.where("side = 'right'").select(*right.columns)
+
+    def step(new: DataFrame, batch_id: int) -> None:
+        new_left, new_right = sides(new)
+        if versioned.path_exists(new.sparkSession, kept_rows):
+            held = new.sparkSession.read.schema(f"{ddl(rows)}, batch long").parquet(kept_rows).where(F.col("batch") < batch_id)
+            if reach is not None:
+                first, last = (F.lit(t).cast("long") for t in new.agg(F.min("ts"), F.max("ts")).first())
+                held = held.where(F.col("ts").between(first - reach, last + reach))
+            held_left, held_right = sides(held)
+            found = join(new_left, new_right.unionByName(held_right)).unionByName(join(held_left, new_right))
+        else:
+            found = join(new_left, new_right)
+        batch_files(pairs)(found, batch_id)
+        batch_files(kept_rows)(new, batch_id)
+
+    write = first_deliveries(f"{out}/seen", "delivery", "arrival_time", step)
+    run_available(rows.writeStream.foreachBatch(write), f"{out}/checkpoint")
+    return read_batches(spark, pairs, ddl(join(left, right)))
+
+
+def state_joined_streams(spark: SparkSession, pairs: DataFrame, out: str) -> DataFrame:
     """Run an inner join of two streams into ``out`` and return its rows.
 
     Without a watermark, Spark's join state forgets neither side, so a pair is
@@ -370,7 +413,7 @@ def joined_streams(spark: SparkSession, pairs: DataFrame, out: str) -> DataFrame
 
 def interval_join_live(spark: SparkSession, level: DataFrame, flow: DataFrame, out: str) -> DataFrame:
     """Level and flow readings of a sensor at most 2 seconds apart."""
-    return joined_streams(spark, near_pairs(level, flow), out)
+    return joined_streams(spark, level, flow, lambda a, b: near_pairs(a, b, repeats=False), out, reach=2)
 
 
 def streaming_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -381,7 +424,7 @@ def streaming_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_join_live(spark: SparkSession, level: DataFrame, flow: DataFrame, out: str) -> DataFrame:
     """Level and flow readings of a sensor in the same 5-second window."""
-    return joined_streams(spark, window_pairs(level, flow), out)
+    return state_joined_streams(spark, window_pairs(level, flow), out)
 
 
 def streaming_window_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -404,7 +447,7 @@ def registry_join_live(spark: SparkSession, readings: DataFrame, registry: DataF
     right = registry.where(known).select("reg_id", "id", "station").dropDuplicates(["reg_id"]).withColumn(
         "share", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(REGISTRY_SHARES - 1).cast("long"))))
     pairs = left.join(right, ["id", "share"]).select("seq", "reg_id", "id", "vc", "station")
-    return joined_streams(spark, pairs, out)
+    return state_joined_streams(spark, pairs, out)
 
 
 def streaming_registry_join(spark: SparkSession, data_dir: str) -> DataFrame:
