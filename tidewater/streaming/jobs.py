@@ -424,7 +424,7 @@ def streaming_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_join_live(spark: SparkSession, level: DataFrame, flow: DataFrame, out: str) -> DataFrame:
     """Level and flow readings of a sensor in the same 5-second window."""
-    return state_joined_streams(spark, window_pairs(level, flow), out)
+    return joined_streams(spark, level, flow, lambda a, b: window_pairs(a, b, repeats=False), out, reach=5)
 
 
 def streaming_window_join(spark: SparkSession, data_dir: str) -> DataFrame:
