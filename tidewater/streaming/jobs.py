@@ -402,15 +402,6 @@ def joined_streams(spark: SparkSession, left: DataFrame, right: DataFrame, join:
     return read_batches(spark, pairs, ddl(join(left, right)))
 
 
-def state_joined_streams(spark: SparkSession, pairs: DataFrame, out: str) -> DataFrame:
-    """Run an inner join of two streams into ``out`` and return its rows.
-
-    Without a watermark, Spark's join state forgets neither side, so a pair is
-    found whichever row comes first and however late."""
-    run_available(pairs.writeStream.format("parquet").option("path", f"{out}/pairs"), f"{out}/checkpoint")
-    return spark.read.schema(pairs.schema).parquet(f"{out}/pairs")
-
-
 def interval_join_live(spark: SparkSession, level: DataFrame, flow: DataFrame, out: str) -> DataFrame:
     """Level and flow readings of a sensor at most 2 seconds apart."""
     return joined_streams(spark, level, flow, lambda a, b: near_pairs(a, b, repeats=False), out, reach=2)
@@ -433,21 +424,17 @@ def streaming_window_join(spark: SparkSession, data_dir: str) -> DataFrame:
                             stream_table(spark, data_dir, "flow_readings"), scratch_path(spark, "window-pairs"))
 
 
-#: Shares into which the readings of each sensor are dealt for the join with its registrations.
-REGISTRY_SHARES = 16
+def registry_join_live(spark: SparkSession, readings: DataFrame, registry: DataFrame, out: str) -> DataFrame:
+    """Readings and registrations of the same sensor, whichever comes first."""
+    # few registrations, spread over years: their copies are looked for by year
+    registrations = registry.select(F.col("reg_id").alias("seq"), "id", "station",
+                                    F.date_trunc("year", "installed_at").alias("arrival_time"))
 
+    def join(left: DataFrame, right: DataFrame) -> DataFrame:
+        return (left.select("seq", "id", "vc").join(right.select(F.col("seq").alias("reg_id"), "id", "station"), "id")
+                .select("seq", "reg_id", "id", "vc", "station"))
 
-def registry_join_live(spark: SparkSession, readings: DataFrame, registry: DataFrame, out: str) -> DataFrame:
-    """Readings and registrations of the same sensor, whichever comes first.
-
-    A busy sensor's readings are dealt out, and its few registrations meet each share."""
-    known = F.col("id").isNotNull()
-    left = (readings.where(known).select("seq", "id", "vc").dropDuplicates(["seq"])
-            .withColumn("share", F.pmod(F.xxhash64("seq"), F.lit(REGISTRY_SHARES))))
-    right = registry.where(known).select("reg_id", "id", "station").dropDuplicates(["reg_id"]).withColumn(
-        "share", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(REGISTRY_SHARES - 1).cast("long"))))
-    pairs = left.join(right, ["id", "share"]).select("seq", "reg_id", "id", "vc", "station")
-    return state_joined_streams(spark, pairs, out)
+    return joined_streams(spark, readings.select("seq", "id", "vc", "arrival_time"), registrations, join, out)
 
 
 def streaming_registry_join(spark: SparkSession, data_dir: str) -> DataFrame:
