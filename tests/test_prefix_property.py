@@ -77,3 +77,13 @@ def test_running_top3_equals_brute_force(spark, values, per):
         seen[key].append(v)
         want[seq] = sorted(seen[key], reverse=True)[:3]
     assert got == want
+
+
+def test_tasks_follow_the_rows(spark):
+    """Ten times as many rows are dealt to more tasks, and none holds a large share."""
+    rows = spark.range(10_000_000).selectExpr("id AS seq", "id % 50000 AS key", "id % 7 AS v")
+    few = prefix.dealt(rows, 1000, "key").selectExpr("spark_partition_id() AS p").distinct().count()
+    assert few <= 8
+    sizes = prefix.dealt(rows, 10_000_000, "key").selectExpr("spark_partition_id() AS p").groupBy("p").count()
+    most = max(r["count"] for r in sizes.collect())
+    assert most < 2 * prefix.ROWS_PER_TASK

@@ -37,6 +37,8 @@ from pyspark.sql import functions as F
 #: rows of one block into a task.  Overridable per session with
 #: ``spark.tidewater.scan.rowsPerBlock``.
 DEFAULT_ROWS_PER_BLOCK = 1 << 20
+#: Rows of a task on average, once there are more tasks than cores.
+ROWS_PER_TASK = 1 << 18
 #: Largest carry table (global scans) that is broadcast instead of shuffled.
 MAX_BROADCAST_BLOCKS = 200_000
 #: Most keys split into several blocks (the broadcast hot-key table's bound).
@@ -125,6 +127,20 @@ def _rows_per_block(df: DataFrame, rows_per_block: int | None) -> int:
     return int(conf) if conf else DEFAULT_ROWS_PER_BLOCK
 
 
+def dealt(df: DataFrame, rows: int, *columns: str) -> DataFrame:
+    """Hash-partition ``df``, which has ``rows`` rows, by ``columns``.
+
+    The number of tasks follows the rows, so what a task holds in memory doesn't
+    grow with the table.  Adaptive execution sizes tasks by their compressed
+    bytes, and small rows pack so well that millions would share one.
+    """
+    spark = df.sparkSession
+    tasks = math.ceil(rows / ROWS_PER_TASK)
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return df.repartition(*columns)
+    return df.repartition(max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions"))), *columns)
+
+
 def block(df: DataFrame, keys: list[str], order: list[str], *,
           dedup_on: list[str] | None = None,
           rows_per_block: int | None = None,

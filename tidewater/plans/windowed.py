@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators import windows
+from tidewater.operators import prefix, windows
 from tidewater.plans._common import distinct_readings, kept
 from tidewater.sources import tables
 
@@ -37,7 +37,10 @@ FROM {_KEPT_SQL} GROUP BY 1, 2, 3
 
 def sliding_window_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor: readings and level total in 10-second windows sliding by 2."""
-    w = windows.window_sums(_kept(spark, data_dir), ["id"], "ts", "vc", 10, 2)
+    r = _kept_raw(spark, data_dir)
+    # each reading counts in five windows, so tasks are sized by readings
+    once = tables.once_per(prefix.dealt(r, r.count(), "seq"), "seq")
+    w = windows.window_sums(once, ["id"], "ts", "vc", 10, 2)
     return w.select("id", "window_start", "window_end", "n", "sum_vc")
 
 
