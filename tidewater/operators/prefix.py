@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 #: Upper bound of rows per block; a hot key never puts more than this many
 #: rows of one block into a task.  Overridable per session with
 #: ``spark.tidewater.scan.rowsPerBlock``.
-DEFAULT_ROWS_PER_BLOCK = 1 << 20
+DEFAULT_ROWS_PER_BLOCK = 1 << 18
 #: Rows of a task on average, once there are more tasks than cores.
 ROWS_PER_TASK = 1 << 18
 #: Largest carry table (global scans) that is broadcast instead of shuffled.
@@ -193,7 +193,7 @@ def block(df: DataFrame, keys: list[str], order: list[str], *,
     if dedup_on:
         b.shuffled = bool(b.part_cols)
         if b.shuffled:
-            out = out.repartition(*[F.col(c) for c in b.part_cols])
+            out = dealt(out, n, *b.part_cols)
         # identical copies fall together as whole rows, which needs no sort
         b.df = out.distinct()
     return b
