@@ -24,5 +24,5 @@ def test_late_rows_of_both_sides(spark, data_dir):
     pairs, level, flow = joins.interval_join_with_late_outputs(spark, data_dir, scratch_path(spark, "test-join"))
     assert_same(pairs, duck(data_dir), joins.INTERVAL_JOIN_WITH_LATE_SQL)
     marked = joins.late_marked_sides(spark, data_dir).where("late AND id IS NOT NULL")
-    assert level.count() == marked.where("side = 'L'").count() > 0
-    assert flow.count() == marked.where("side = 'R'").count() > 0
+    assert level.count() == marked.where("side = 'left'").count() > 0
+    assert flow.count() == marked.where("side = 'right'").count() > 0
