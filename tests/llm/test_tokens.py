@@ -46,6 +46,13 @@ def test_encoding_and_decoding(docs, texts):
         assert row.digest == hashlib.sha256(np.array(ids, dtype="<u4").tobytes()).hexdigest()
 
 
+def test_texts_are_encoded_once_for_all_columns(docs):
+    coded = docs.select(bpe.encode("text", WORDS).alias("ids"))
+    both = coded.select(bpe.decode("ids", WORDS), bpe.ids_digest("ids"))
+    plan = both._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ids(text#") == 1, plan
+
+
 def test_automaton_accepts_only_the_encoding():
     vocabulary = {t: i for i, t in enumerate(["a", "b", "aa", "ab", "aab", "ba"])}
     merges = [("a", "a"), ("a", "b"), ("a", "ab"), ("b", "a")]

@@ -18,7 +18,7 @@ from tidewater.llm.memory import BoundedMemory
 #: Arcs remembered in each worker at most; a full table starts anew.
 MEMORY = 200_000
 #: Bytes that the ids of chunks, single words among them, take in each worker at most.
-CHUNK_BYTES = 144 << 20
+CHUNK_BYTES = 80 << 20
 _NEVER = 1 << 40
 
 
@@ -143,9 +143,6 @@ class WordTokenizer:
         self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.symbols = dict(enumerate(byte_symbols()))
         self.chunks = BoundedMemory(self._chunk, CHUNK_BYTES)
-        labels = {i: token for token, i in model["vocab"].items()} | \
-            {i: token for token, i in self.special.items()}
-        self.labels = np.array([labels.get(i, "") for i in range(max(labels) + 1)], dtype=object)
 
     def _chunk(self, chunk: str) -> bytes:
         """Token ids of the text between two spaces, which no token reaches over."""
@@ -181,6 +178,15 @@ def tokenizer(data: bytes) -> WordTokenizer:
     return WordTokenizer(data)
 
 
+@lru_cache(maxsize=2)
+def token_labels(data: bytes) -> np.ndarray:
+    """Each token's own spelling in a tokenizer file, at its id; decoding needs nothing else of the file."""
+    spec = json.loads(data)
+    labels = {i: token for token, i in spec["model"]["vocab"].items()} | \
+        {t["id"]: t["content"] for t in spec["added_tokens"]}
+    return np.array([labels.get(i, "") for i in range(max(labels) + 1)], dtype=object)
+
+
 def _offsets(lengths: list[int]) -> np.ndarray:
     return np.cumsum([0, *lengths]).astype(np.int32)
 
@@ -202,7 +208,8 @@ def encode(text: Column | str, tokenizer_file: str) -> Column:
         values = np.frombuffer(b"".join(coded), dtype="<u4").astype(np.int32)
         return pa.ListArray.from_arrays(_offsets([len(c) // 4 for c in coded]), values)
 
-    return ids(text)
+    # otherwise Spark encodes the texts again for every column made from the ids
+    return ids.asNondeterministic()(text)
 
 
 def decode(ids: Column | str, tokenizer_file: str) -> Column:
@@ -216,7 +223,7 @@ def decode(ids: Column | str, tokenizer_file: str) -> Column:
 
     @F.arrow_udf("string")
     def texts(lists: pa.Array) -> pa.Array:
-        labels = tokenizer(data).labels
+        labels = token_labels(data)
         return pa.array([" ".join(labels[part]) for part in _parts(lists)], pa.string())
 
     return texts(ids)
